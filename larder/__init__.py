@@ -1,7 +1,7 @@
 """Larder: import, profile and analyse food product catalogs with Spark."""
 
-from larder.errors import DumpError, LayoutError, TrainingError
+from larder.errors import DumpError, LayoutError, MissingTableError, TrainingError
 from larder.layout import Layout
 from larder.session import build_session
 
-__all__ = ["DumpError", "Layout", "LayoutError", "TrainingError", "build_session"]
+__all__ = ["DumpError", "Layout", "LayoutError", "MissingTableError", "TrainingError", "build_session"]

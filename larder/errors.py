@@ -9,5 +9,9 @@ class LayoutError(ValueError):
     """A table layout is malformed or does not fit the dump."""
 
 
+class MissingTableError(KeyError):
+    """A catalog lacks a table that a job reads."""
+
+
 class TrainingError(ValueError):
     """The data cannot support the requested model."""

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.concurrency import for_each
+from larder.errors import MissingTableError
 from larder.functions.sql import identifier
 from larder.session import apply_defaults
 from larder.sources import filesystem
@@ -61,7 +62,7 @@ class FolderStore(TableStore):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name not in self:
-                raise KeyError(f"there is no table {name} in {self.root}")
+                raise MissingTableError(f"there is no table {name} in {self.root}")
             self._opened[name] = self.spark.read.parquet(self.path(name))
         return self._opened[name]
 
@@ -107,7 +108,7 @@ class NamedStore(TableStore):
 
     def __getitem__(self, name: str) -> DataFrame:
         if not self.spark.catalog.tableExists(self.qualified_name(name)):
-            raise KeyError(f"there is no table {self.qualified_name(name)}")
+            raise MissingTableError(f"there is no table {self.qualified_name(name)}")
         return self.spark.table(self.qualified_name(name))
 
     def replace_table(self, name: str, df: DataFrame) -> DataFrame:
