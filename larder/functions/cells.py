@@ -21,7 +21,7 @@ TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\dZ"
 
 def replace_quotes(text: str) -> str:
     """A field as it is read: each double quote becomes an underscore, and an empty field is null."""
-    return f"""CASE WHEN contains({text}, '"') THEN replace({text}, '"', '_') WHEN {text} <> '' THEN {text} END"""
+    return f"""if({text} <> '', replace({text}, '"', '_'), NULL)"""
 
 
 def normalize_header(name: str) -> str:

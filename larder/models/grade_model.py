@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import TrainingError
-from larder.functions.sql import array_of, literal
+from larder.functions.sql import array_of, identifier, literal, number
 from larder.models.features import LABEL, impute_means
-from larder.models.linear import covariance_matrix, linear_combination
+from larder.models.linear import linear_combination
 from larder.sources.literals import literal_table
 
 PREDICTION = "predicted_nutriscore_grade"
@@ -22,8 +22,8 @@ INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "grade string, feature string, weight double, fill_mean double, training_rows bigint"
 
 MAX_ITERATIONS = 1000
-# The fit stops once its objective improves by less than this share.
-TOLERANCE = 1e-6
+# The fit stops once the gradient, or the recent progress, is this small relative to the objective.
+TOLERANCE = 1e-4
 # Along an axis whose squared deviations add up to less than this, the penalty holds every weight at zero.
 _NEGLIGIBLE_SPREAD = 1e-6
 
@@ -91,16 +91,13 @@ def fit_grade_model(
     if unknown:
         raise TrainingError(f"no graded product has a value for {', '.join(unknown)}")
     filled = impute_means(train.select(LABEL, *features), fill_means)
-    summary = filled.selectExpr("count(*)", f"sort_array(collect_set({LABEL}))", covariance_matrix(features))
-    rows, grades, covariance = summary.first()
-    if not rows:
-        raise TrainingError("there is no graded product to train on")
+    rows, grades, scatter = _summarise(filled, fill_means)
 
     if len(grades) == 1:
         weights, intercepts = np.zeros((1, len(features))), np.zeros(1)
     else:
-        variances, axes = np.linalg.eigh(covariance)
-        axes = (axes * (np.abs(variances) * rows >= _NEGLIGIBLE_SPREAD)).T
+        spreads, axes = np.linalg.eigh(scatter)
+        axes = (axes * (np.abs(spreads) >= _NEGLIGIBLE_SPREAD)).T
         fitted = LogisticRegression(
             family="multinomial", regParam=penalty / rows, standardization=False, maxIter=max_iterations, tol=TOLERANCE
         ).fit(_as_vectors(filled, grades, features, axes))
@@ -111,6 +108,19 @@ def fit_grade_model(
     return GradeModel(by_grade, dict(fill_means), rows)
 
 
+def _summarise(filled: DataFrame, means: Mapping[str, float]) -> tuple[int, list[str], np.ndarray]:
+    """The number of rows, the grades that occur, and the features' summed products of deviations."""
+    terms = ["1D", *(f"({identifier(feature)} - {number(mean)})" for feature, mean in means.items())]
+    sums = array_of(array_of(f"sum({min(x, y)} * {max(x, y)})" for y in terms) for x in terms)
+    by_grade = dict(filled.groupBy(LABEL).agg(F.expr(sums).alias("sums")).collect())
+    if not by_grade:
+        raise TrainingError("there is no graded product to train on")
+    grades = sorted(by_grade)
+    total = np.sum([by_grade[grade] for grade in grades], axis=0)
+    rows, offsets = round(total[0, 0]), total[0, 1:]
+    return rows, grades, total[1:, 1:] - np.outer(offsets, offsets) / rows
+
+
 def _as_vectors(filled: DataFrame, grades: Sequence[str], features: Sequence[str], axes: np.ndarray) -> DataFrame:
     label = F.expr(f"DOUBLE(array_position({array_of(map(literal, grades))}, {LABEL}) - 1)")
     rotated = F.expr(array_of(linear_combination(features, axis) for axis in axes))

@@ -20,12 +20,6 @@ def linear_combination(columns: Sequence[str], weights: Sequence[float], constan
     return " + ".join([number(constant), *terms])
 
 
-def covariance_matrix(columns: Sequence[str]) -> str:
-    """The SQL aggregate for the population covariances of columns without nulls, as an array of arrays."""
-    names = [identifier(column) for column in columns]
-    return array_of(array_of(f"covar_pop({min(x, y)}, {max(x, y)})" for y in names) for x in names)
-
-
 @dataclass(frozen=True)
 class LeastSquaresFit:
     """A linear fit over `rows` rows. The rest is `None` if the fit is not unique or the response is constant."""
@@ -41,14 +35,13 @@ def least_squares(df: DataFrame, response: str, predictors: Sequence[str]) -> Le
 
     MLlib would silently pick one of many solutions for collinear predictors; the covariances reveal that case.
     """
-    columns = [*predictors, response]
-    names = [identifier(column) for column in columns]
+    names = [identifier(column) for column in (*predictors, response)]
     complete = df.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
     rows, all_vary, means, covariance = complete.selectExpr(
         "count(*)",
         " AND ".join(f"min({name}) < max({name})" for name in names),
         array_of(f"avg({name})" for name in names),
-        covariance_matrix(columns),
+        array_of(array_of(f"covar_pop({min(x, y)}, {max(x, y)})" for y in names) for x in names),
     ).first()
     if not all_vary:
         return LeastSquaresFit(rows)

@@ -17,7 +17,6 @@ from larder.functions.sql import identifier, literal
 from larder.layout import STANDARD_LAYOUT, Kind, Layout, require_columns
 from larder.operators.cleaning import list_items, trim_cell
 from larder.operators.numbering import assign_row_ids
-from larder.operators.reshape import project_columns
 
 PARSERS = {Kind.NUMBER: cells.parse_number, Kind.INTEGER: cells.parse_integer, Kind.TIME: cells.parse_time}
 
@@ -25,7 +24,11 @@ PARSERS = {Kind.NUMBER: cells.parse_number, Kind.INTEGER: cells.parse_integer, K
 def as_read(dump: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The chosen columns with empty fields as null and double quotes as underscores."""
     require_columns(dump.columns, columns)
-    return dump.selectExpr(*(f"{cells.replace_quotes(name)} AS {name}" for name in map(identifier, columns)))
+    return dump.selectExpr(*_read_expressions(columns))
+
+
+def _read_expressions(columns: Sequence[str]) -> list[str]:
+    return [f"{cells.replace_quotes(name)} AS {name}" for name in map(identifier, columns)]
 
 
 def has_barcode() -> Column:
@@ -44,9 +47,8 @@ def number_dump(dump: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = list(columns or dump.columns)
     require_columns(dump.columns, ["code", *columns])
     order = ["code", *(column for column in dump.columns if column != "code")]
-    order = order[: max(map(order.index, columns)) + 1]
-    numbered = assign_row_ids(as_read(dump, order), "code", order[1:])
-    return numbered if columns == order else project_columns(numbered, columns)
+    code, *tiebreak = (cells.replace_quotes(identifier(name)) for name in order[: max(map(order.index, columns)) + 1])
+    return assign_row_ids(dump, code, tiebreak, columns=_read_expressions(columns))
 
 
 def clean_value(column: str, layout: Layout) -> str:

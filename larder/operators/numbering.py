@@ -31,42 +31,45 @@ CROWDING_FACTOR = 2
 _POSITION_MASK = (1 << 33) - 1
 
 
-def assign_row_ids(df: DataFrame, order_by: str = "code", tiebreak: Sequence[str] = (), name: str = "id") -> DataFrame:
-    """Put a column `name` first that numbers the rows from 1 by `order_by` and then `tiebreak`.
-
-    The order is ascending with nulls last, and `order_by` is a text or number column. Rows that tie on every
-    key get consecutive numbers. `df` is read more than once, so it must give the same rows each time.
+def assign_row_ids(
+    df: DataFrame, order_by: str, tiebreak: Sequence[str] = (), name: str = "id", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows' numbers from 1 in a column `name`, followed by `columns` (by default all).
+
+    Keys and columns are SQL expressions. The order is ascending with nulls last, by the text or number `order_by`
+    and then by `tiebreak`, which is only evaluated for ties. Rows that tie on every key get consecutive numbers.
+    `df` is read more than once, so it must give the same rows each time.
     """
-    leading = df.select(F.col(identifier(order_by)))
-    rows = leading.count()
+    keys = df.selectExpr(f"{order_by} AS key")
+    rows = keys.count()
     ranges = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
     fair_share = math.ceil(rows / ranges)
 
-    boundaries = _sample_boundaries(leading, rows, ranges)
-    key_range = _range_of(F.col(identifier(order_by)), boundaries, leading.dtypes[0][1])
-    sizes = _count_by(leading, key_range, len(boundaries) + 1) if boundaries else [rows]
-
-    order = [F.asc_nulls_last(identifier(key)) for key in (order_by, *tiebreak)]
+    boundaries, key_type = _sample_boundaries(keys, rows, ranges), keys.dtypes[0][1]
+    sizes = _count_by(keys, _range_of("key", boundaries, key_type), len(boundaries) + 1) if boundaries else [rows]
     crowded = [size > CROWDING_FACTOR * fair_share for size in sizes]
-    if not any(crowded):
-        return _number_by_range(df, key_range, sizes, order, name)
 
+    key_range = _range_of(order_by, boundaries, key_type)
     is_crowded = _constant_array(crowded, "boolean")[key_range]
-    ordinary_sizes = [0 if is_full else size for size, is_full in zip(sizes, crowded)]
-    ordinary = _number_by_range(df.where(~is_crowded), key_range, sizes, order, name)
-    tasks = 2 * math.ceil((rows - sum(ordinary_sizes)) / fair_share)
-    among_crowded = _number_by_full_sort(df.where(is_crowded), tasks, order, name)
-    return ordinary.union(among_crowded.withColumn(name, F.col(name) + _rows_before(ordinary_sizes)[key_range]))
+    order = [F.expr(key).asc_nulls_last() for key in (order_by, *tiebreak)]
+    outputs = [F.expr(column) for column in columns or map(identifier, df.columns)]
 
-
-def _number_by_range(df: DataFrame, key_range: Column, sizes: list[int], order: list[Column], name: str) -> DataFrame:
-    """Number the rows with one task per range. A retried task gets the same rows, so the same numbers."""
+    # A retried task gets the same range, and so gives its rows the same numbers.
+    in_ranges = (df.where(~is_crowded) if any(crowded) else df).repartitionById(len(sizes), key_range)
     number = _rows_before(sizes)[F.spark_partition_id()] + _place_in_partition()
-    return df.repartitionById(len(sizes), key_range).sortWithinPartitions(order).select(number.alias(name), "*")
+    numbered = in_ranges.sortWithinPartitions(order).select(number.alias(name), *outputs)
+    if not any(crowded):
+        return numbered
+
+    ordinary_sizes = [0 if is_full else size for size, is_full in zip(sizes, crowded)]
+    tasks = 2 * math.ceil((rows - sum(ordinary_sizes)) / fair_share)
+    spread, place_among_crowded = _sort_by_all_keys(df.where(is_crowded), tasks, order)
+    number = _rows_before(ordinary_sizes)[key_range] + place_among_crowded
+    return numbered.union(spread.select(number, *outputs))
 
 
-def _number_by_full_sort(df: DataFrame, tasks: int, order: list[Column], name: str) -> DataFrame:
-    """Number the rows with Spark's own range partitioning, stored because its cuts differ from run to run."""
+def _sort_by_all_keys(df: DataFrame, tasks: int, order: list[Column]) -> tuple[DataFrame, Column]:
+    """The rows and their numbers by Spark's own range partitioning, stored since its cuts vary from run to run."""
     placed = stage(
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(tasks, *order, "_origin")
@@ -75,8 +78,7 @@ def _number_by_full_sort(df: DataFrame, tasks: int, order: list[Column], name: s
         "sorted_rows",
     )
     partition = F.col("_partition")
-    number = _rows_before(_count_by(placed, partition, tasks))[partition] + F.col("_place")
-    return placed.select(number.alias(name), "*").drop("_origin", "_partition", "_place")
+    return placed, _rows_before(_count_by(placed, partition, tasks))[partition] + F.col("_place")
 
 
 def _range_count(rows: int, parallelism: int) -> int:
@@ -96,15 +98,15 @@ def _sample_boundaries(keys: DataFrame, rows: int, ranges: int) -> list:
     return sorted({known[cut] for cut in cuts if cut < len(known)})
 
 
-def _range_of(key: Column, boundaries: list, key_type: str) -> Column:
+def _range_of(key: str, boundaries: list, key_type: str) -> Column:
     """How many boundaries lie at or below the key, found by binary search. Null lies above them all."""
     bounds = _constant_array(boundaries, key_type)
     steps = _constant_array([1 << bit for bit in reversed(range(len(boundaries).bit_length()))], "int")
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(key >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+        return F.when(F.expr(key) >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
 
-    return F.when(key.isNull(), len(boundaries)).otherwise(F.aggregate(steps, F.lit(0), advance))
+    return F.when(F.expr(key).isNull(), len(boundaries)).otherwise(F.aggregate(steps, F.lit(0), advance))
 
 
 def _count_by(df: DataFrame, slot: Column, slots: int) -> list[int]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql import array_of, identifier, literal
+from larder.sources.literals import literal_table
 
 # Spark gives up vectorised reads and compiled stages on very wide scans; this many columns keep both.
 COLUMNS_PER_SCAN = 24
@@ -29,6 +30,11 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "table_name") ->
     return union_all(df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in tables.items())
 
 
+def with_placeholders(df: DataFrame, key: str, names: Iterable[str]) -> DataFrame:
+    """`df` plus an otherwise null row for each name in `key`, so that grouping by `key` leaves none of them out."""
+    return union_all([df, literal_table(df.sparkSession, ([name] for name in names), f"{key} string")])
+
+
 def project_columns(df: DataFrame, columns: Iterable[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
     """`id` and the chosen columns, renamed where `aliases` has a new name."""
     aliases = aliases or {}

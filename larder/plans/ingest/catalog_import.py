@@ -33,7 +33,7 @@ def import_tables(
     version = dump_version(spark, source)
 
     if not (resume and raw.is_sealed(NUMBERED_TABLE, version)):
-        dump = open_dump(spark, source)
+        dump = open_dump(spark, source, columnar=False)
         require_columns(dump.columns, layout.columns)
         raw.replace_table(NUMBERED_TABLE, number_dump(dump))
         raw.seal(NUMBERED_TABLE, version)

@@ -70,8 +70,8 @@ def import_dump_files(
     stored_as = _storage_names(columns)
     # The lines are numbered while they are still one text each, which is far cheaper to shuffle than their fields.
     coded = split_fields(files.aligned_lines(sound, columns), ["code"], ["file_id", "line_no", "line_text", "places"])
-    numbered = assign_row_ids(stage(coded, "sound_lines"), "code", ["file_id", "line_no"])
-    filled_fields = "size(array_remove(fields, '')) AS filled_fields"
+    numbered = assign_row_ids(coded, "code", ["file_id", "line_no"])
+    filled_fields = "size(array_compact(fields)) AS filled_fields"
     table = split_fields(numbered, list(stored_as.values()), ["id", "file_id", "line_no", filled_fields])
     return store.replace_table("raw_products", table).select(
         "id", "file_id", "line_no", *(identifier(stored_as[column]) for column in shown), "filled_fields"

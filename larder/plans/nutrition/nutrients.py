@@ -12,7 +12,7 @@ from larder.models.linear import least_squares
 from larder.nutrients import ENERGY, MACRONUTRIENTS, NUTRIENTS, SUGARS, short_name
 from larder.operators.correlation import correlation_matrix, pairwise_correlations
 from larder.operators.quantiles import QUARTILES, describe_values
-from larder.operators.reshape import scan_cells
+from larder.operators.reshape import scan_cells, with_placeholders
 from larder.sources.literals import literal_table
 from larder.sources.stores import CatalogSource, open_catalog
 
@@ -38,10 +38,8 @@ def nutrient_distributions(
 ) -> DataFrame:
     """Describe every nutrient's coverage, mean, range and exact quartiles."""
     amounts = _amounts(spark, source)
-    # Most cells are null, so they are not counted one by one. A single null keeps each nutrient in the result.
-    known = scan_cells(amounts, nutrients).where("value IS NOT NULL")
-    placeholders = literal_table(spark, ((name, None) for name in nutrients), "column_name string, value double")
-    return describe_values(known.union(placeholders), ["column_name"], QUARTILES).selectExpr(
+    known = with_placeholders(scan_cells(amounts, nutrients).where("value IS NOT NULL"), "column_name", nutrients)
+    return describe_values(known, ["column_name"], QUARTILES).selectExpr(
         "column_name AS nutrient",
         "known_count",
         f"{amounts.count()} - known_count AS missing_count",

@@ -111,4 +111,7 @@ def explore_dump(
 
 
 def _export(profile: DataFrame, name: str, target: str | None) -> DataFrame:
-    return export_csv(profile, f"{output_path(profile.sparkSession, target)}/{PROFILE_FOLDERS[name]}")
+    """Compute a profile once, for both its export and the caller."""
+    stored = stage(profile, name)
+    export_csv(stored, f"{output_path(profile.sparkSession, target)}/{PROFILE_FOLDERS[name]}")
+    return stored

@@ -11,9 +11,8 @@ from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Kind, Layout
 from larder.operators.cleaning import explode_tags, raw_cells
 from larder.operators.normalize import PARSERS, as_read, has_barcode
 from larder.operators.profiling import value_counts
-from larder.operators.reshape import column_groups, union_all
+from larder.operators.reshape import column_groups, union_all, with_placeholders
 from larder.sources.dump import DumpSource, open_dump
-from larder.sources.literals import literal_table
 
 # Sketches of 2^14 registers have a standard error below 1%.
 SKETCH_BITS = 14
@@ -25,14 +24,15 @@ def profile_column_summary(spark: SparkSession, source: DumpSource) -> DataFrame
     The line holds its filled and null cells, distinct values, longest value and most frequent value.
     """
     dump = open_dump(spark, source)
-    counts = union_all([value_counts(raw_cells(dump, dump.columns)), _one_row_each(spark, dump.columns)])
+    known = raw_cells(dump, dump.columns).where("value IS NOT NULL")
+    counts = with_placeholders(value_counts(known), "column_name", dump.columns)
     return counts.groupBy("column_name").agg(
-        F.expr("sum(if(value IS NULL, 0, count)) AS filled_count"),
-        F.expr("coalesce(sum(if(value IS NULL, count, 0)), 0) AS null_count"),
+        F.expr("coalesce(sum(count), 0) AS filled_count"),
+        F.expr(f"{dump.count()} - coalesce(sum(count), 0) AS null_count"),
         F.expr("count(value) AS distinct_count"),
         F.expr("max(char_length(value)) AS max_length"),
         F.expr("min(if(value IS NULL, NULL, struct(-count AS rarity, value))).value AS top_value"),
-        F.expr("max(if(value IS NULL, NULL, count)) AS top_count"),
+        F.expr("max(count) AS top_count"),
     )
 
 
@@ -73,7 +73,7 @@ def profile_cleaning_effect(spark: SparkSession, source: DumpSource, *, language
         .drop("trimmed")
     )
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_trimmed_value.columns[1:])
-    return union_all([per_trimmed_value, _one_row_each(spark, texts + lists)]).groupBy("column_name").agg(*totals)
+    return with_placeholders(per_trimmed_value, "column_name", texts + lists).groupBy("column_name").agg(*totals)
 
 
 def profile_malformed_values(spark: SparkSession, source: DumpSource) -> DataFrame:
@@ -93,10 +93,11 @@ def repeated_barcodes(spark: SparkSession, source: DumpSource) -> DataFrame:
     Rows are compared by their SHA-256 digest, so that their columns need not be shuffled.
     """
     dump = open_dump(spark, source)
-    entries = as_read(dump.where(has_barcode()), dump.columns).selectExpr(
-        f"{cells.trim_punctuation('code')} AS code",
-        f"{cells.trim_punctuation('product_name')} AS name",
-        "unhex(sha2(to_json(struct(*)), 256)) AS digest",
+    fields = f"transform({array_of(map(identifier, dump.columns))}, field -> {cells.replace_quotes('field')})"
+    entries = dump.where(has_barcode()).selectExpr(
+        f"{cells.trim_punctuation(cells.replace_quotes('code'))} AS code",
+        f"{cells.trim_punctuation(cells.replace_quotes('product_name'))} AS name",
+        f"unhex(sha2(to_json({fields}), 256)) AS digest",
     )
     per_row = entries.groupBy("code", "name", "digest").count()
     per_name = per_row.groupBy("code", "name").agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
@@ -106,8 +107,3 @@ def repeated_barcodes(spark: SparkSession, source: DumpSource) -> DataFrame:
         F.expr("count_if(name <> '') AS distinct_names"),
     )
     return per_code.where("row_count > 1")
-
-
-def _one_row_each(spark: SparkSession, columns: list[str]) -> DataFrame:
-    """Rows that keep a column in a report even if it has no values."""
-    return literal_table(spark, ([column] for column in columns), "column_name string")

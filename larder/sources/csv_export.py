@@ -39,6 +39,9 @@ def export_tables(spark: SparkSession, tables: Catalog, folder: str) -> dict[str
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back with its table's types."""
+    """Read an export back with its table's types.
+
+    The files hold every character, but Spark's CSV reader can drop a NUL character inside a quoted field.
+    """
     # Spark reads `""` as null unless the null marker is some other text, so it gets one that no value holds.
     return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, schema=schema)

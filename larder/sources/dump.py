@@ -39,17 +39,21 @@ def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
     return split_fields(files.aligned_lines(report, columns), columns)
 
 
-def open_dump(spark: SparkSession, source: DumpSource) -> DataFrame:
-    """The dump that a job reads, in columnar form.
+def open_dump(spark: SparkSession, source: DumpSource, columnar: bool = True) -> DataFrame:
+    """The dump that a job reads.
 
     `source` is a DataFrame, a folder with a table `product_dump`, a path ending in `.parquet`, or the path of
-    tab-separated files. Those are parsed once, since jobs read a dump several times, a few columns at a time.
+    tab-separated files. Most jobs read a dump several times, a few columns at a time, so text is converted to
+    columnar form once unless `columnar` is off.
     """
     apply_defaults(spark)
     if isinstance(source, DataFrame):
         return source
     path = _locate(spark, source, DUMP_TABLE)
-    return spark.read.parquet(path) if path.endswith(".parquet") else stage(scan_tsv(spark, path), DUMP_TABLE)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    dump = scan_tsv(spark, path)
+    return stage(dump, DUMP_TABLE) if columnar else dump
 
 
 def open_dump_lines(spark: SparkSession, source: DumpSource) -> DataFrame:

@@ -19,6 +19,7 @@ from larder.sources.scratch import stage
 
 FIELDS = r"split(line_text, '\t')"
 NAMES = f"transform({FIELDS}, name -> {cells.normalize_header('name')})"
+_FIELDS_AS_READ = f"transform({FIELDS}, field -> {cells.replace_quotes('field')})"
 FIELD_COUNT = r"octet_length(line_text) - octet_length(replace(line_text, '\t', '')) + 1"
 
 LINES_PER_SLICE = 100_000
@@ -138,6 +139,12 @@ def split_fields(aligned: DataFrame, names: Sequence[str], keep: Sequence[str] =
     Double quotes become underscores. An empty field is null, and so is a column that a file lacks. The `keep`
     expressions come first, and may refer to the array `fields`.
     """
-    unquoted = aligned.withColumn("line_text", F.expr(f"coalesce({cells.replace_quotes('line_text')}, '')"))
-    columns = (f"nullif(get(fields, places[{index}]), '') AS {identifier(name)}" for index, name in enumerate(names))
-    return unquoted.selectExpr("*", f"{FIELDS} AS fields").selectExpr(*keep, *columns)
+
+    def field(name: str, place: str) -> str:
+        if name != "code":
+            return f"get(fields, {place})"
+        # Numbering reads the barcode alone, so it is cut out without splitting the rest of the line.
+        return cells.replace_quotes(rf"substring_index(substring_index(line_text, '\t', {place} + 1), '\t', -1)")
+
+    columns = (f"{field(name, f'get(places, {index})')} AS {identifier(name)}" for index, name in enumerate(names))
+    return aligned.selectExpr("*", f"{_FIELDS_AS_READ} AS fields").selectExpr(*keep, *columns)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Small row groups let many tasks read back what few tasks have written.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,5 +46,5 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     columns they need.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

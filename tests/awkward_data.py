@@ -24,14 +24,14 @@ DUMP_COLUMNS = list(
 
 TEXTS = [
     *(None, "", " ", "???", "-", "null", "\\N", "NULL", '""', '"', "_", '"Bio"', "_Bio_", 'x,"y', "#1", "\\", 'a\\"'),
-    *("Jus (bio)", " (Choco).", "\\Thé\\", "Thé", "a ", "a", "A", " a ", "ｚ", "🍎", "﻿a", "it's"),
-    *("a\tb", "two\nlines", "cr\rlf\r\n", "\r", "\n", "nul\0", "\0", "line sep", "long " * 3000),
+    *("Jus (bio)", " (Choco).", "\\Thé\\", "The\u0301", "a\u00a0", "a", "A", " a ", "ｚ", "🍎", "\ufeffa", "it's"),
+    *("a\tb", "two\nlines", "cr\rlf\r\n", "\r", "\n", "nul\0", "\0", "line\u2028sep", "long " * 3000),
 ]
 CODES = [None, "", "?", "0012", "12", " 12", "12.", "1,2", "1,1", '1"', "1_", "ｚ1", "🍎", *map(str, range(100, 130))]
 NUMBERS = [
     *(None, "", " ", "0", "-0", "-5", "+3", ".5", "5.", "1e-05", "1E3", " 7 ", "007", "12.25", "1e-999"),
     *("1e999", "-1e999", "NaN", "Infinity", "n/a", "12,5", "<3", "1d", "1f", "0x10", ".", "-", "1e", "5\n", "5\t"),
-    *("５", "5 ", "1_000", "- 5", '"5"'),
+    *("５", "5\u00a0", "1_000", "- 5", '"5"'),
 ]
 INTEGERS = [None, "", "1", " 4 ", "+2", "-3", "004", "4.0", "1e0", "2147483647", "2147483648", "-2147483648", "x", "4\n"]
 TIMES = [
@@ -40,8 +40,8 @@ TIMES = [
     *("2021-03-04T24:00:00Z", "2016-12-31T23:59:60Z", "2021-3-4T5:6:7Z", "2021-03-04 05:06:07Z", "1614834367"),
     *("2021-03-04T05:06:07", "2021-03-04T05:06:07+01:00", "2021-03-04t05:06:07z", "2021-03-04T05:06:07Z\n"),
 ]
-OTHER_GRADES = [None, None, None, "", "?", "unknown", "not-applicable", "B", "a ", "(b)"]
-TAGS = [None, "", "en:salt", "en:Salt", "en:salt ", "é", "é", "ｚ", "🍎", *(f"en:tag-{n}" for n in range(12))]
+OTHER_GRADES = [None, None, None, "", "?", "unknown", "not-applicable", "B", "a\u00a0", "(b)"]
+TAGS = [None, "", "en:salt", "en:Salt", "en:salt\u00a0", "é", "e\u0301", "ｚ", "🍎", *(f"en:tag-{n}" for n in range(12))]
 CHOSEN_TAGS = {
     "brands_infos": ["tavrelune", "ozkaret", "Ozkaret", *(f"brand-{n}" for n in range(60))],
     "origins": ["en:france", "en:italy", "en:european-union", "en:France"],

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import ChainMap
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -10,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from larder.sources.literals import literal_table
+from larder.sources.stores import FolderStore
 from larder.statements import load_statements
 
 STATEMENTS = load_statements()
@@ -36,6 +39,24 @@ def text_table(spark, columns: str, *rows) -> DataFrame:
     return literal_table(spark, rows, ", ".join(f"{column} string" for column in columns.split()))
 
 
+def with_tables(spark, folder: str, **replacements: DataFrame) -> ChainMap:
+    """The folder's catalog with some tables replaced."""
+    return ChainMap(replacements, FolderStore(spark, folder))
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows in their delivered order, with times in UTC."""
 
