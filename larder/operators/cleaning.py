@@ -12,9 +12,13 @@ from larder.layout import STANDARD_LAYOUT, TYPED_KINDS, Kind, Layout
 from larder.operators.reshape import scan_cells, union_all
 
 
-def raw_cells(dump: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell as it is read, nulls included: the `keep` columns, `column_name` and `value`."""
-    return scan_cells(dump, columns, keep).selectExpr(*keep, "column_name", f"{cells.replace_quotes('value')} AS value")
+def raw_cells(dump: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), nulls: bool = False) -> DataFrame:
+    """One row per cell as it is read: the `keep` columns, `column_name` and `value`.
+
+    Most cells of a dump are null, and they are left out unless `nulls` is on.
+    """
+    found = scan_cells(dump, columns, keep)
+    return _with_value(found if nulls else found.where("value <> ''"), cells.replace_quotes("value"))
 
 
 def list_items(text: str, layout: Layout) -> str:
@@ -29,9 +33,8 @@ def trim_cell(text: str, kind: Kind, layout: Layout) -> str:
 
 
 def explode_tags(lists: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """One row per untrimmed item of the lists in `value`. A null list gives no row."""
-    others = [column for column in lists.columns if column != "value"]
-    return lists.selectExpr(*others, f"explode({list_items('value', layout)}) AS value")
+    """One row per item, still to be trimmed, of the lists in `value`. A null list gives no row."""
+    return _with_value(lists, f"explode({list_items('value', layout)})")
 
 
 def clean_columns(
@@ -39,11 +42,12 @@ def clean_columns(
     layout: Layout = STANDARD_LAYOUT,
     columns: Sequence[str] | None = None,
     keep: Sequence[str] = (),
+    nulls: bool = True,
 ) -> DataFrame:
     """The cleaned text of `columns` as rows of the `keep` columns, `column_name` and `value`.
 
-    A list gives one row per item. Any other cell gives one row, even if it is null. By default, every column
-    that is not kept is cleaned. No shuffle is involved, so `dump` may be a stream.
+    A list gives one row per item. Any other cell gives one row, unless it is null and `nulls` is off. By default,
+    every column that is not kept is cleaned. No shuffle is involved, so `dump` may be a stream.
     """
     if columns is None:
         columns = [column for column in dump.columns if column not in keep]
@@ -52,11 +56,12 @@ def clean_columns(
         chosen = layout.of_kind(columns, *kinds)
         if not chosen:
             continue
-        part = raw_cells(dump, chosen, keep)
         if Kind.LIST in kinds:
-            part = explode_tags(part, layout)
-        part = part.selectExpr(*keep, "column_name", f"{trim_cell('value', kinds[0], layout)} AS value")
-        parts.append(_fill_emptied(part, {name: layout.fill_tokens[name] for name in chosen if name in layout.fill_tokens}))
+            part = explode_tags(raw_cells(dump, chosen, keep), layout)
+        else:
+            part = raw_cells(dump, chosen, keep, nulls)
+        tokens = {column: layout.fill_tokens[column] for column in chosen if column in layout.fill_tokens}
+        parts.append(_fill_emptied(_with_value(part, trim_cell("value", kinds[0], layout)), tokens))
     return union_all(parts)
 
 
@@ -64,5 +69,8 @@ def _fill_emptied(trimmed: DataFrame, tokens: dict[str, str]) -> DataFrame:
     if not tokens:
         return trimmed
     cases = " ".join(f"WHEN {literal(column)} THEN {literal(token)}" for column, token in tokens.items())
-    filled = cells.fill_empty("value", f"CASE column_name {cases} END")
-    return trimmed.selectExpr(*trimmed.columns[:-1], f"{filled} AS value")
+    return _with_value(trimmed, cells.fill_empty("value", f"CASE column_name {cases} END"))
+
+
+def _with_value(long: DataFrame, expression: str) -> DataFrame:
+    return long.selectExpr(*(column for column in long.columns if column != "value"), f"{expression} AS value")

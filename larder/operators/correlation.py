@@ -40,7 +40,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str], min_rows: int)
     and tasks, and not on the number of rows. `r` is null if either column is constant over the pair's rows.
     """
     names = sorted(columns)
-    amounts = df.selectExpr(*(f"DOUBLE({name}) AS {name}" for name in map(identifier, names)))
+    amounts = df.selectExpr(f"CAST({array_of(map(identifier, names))} AS ARRAY<DOUBLE>) AS amounts")
     pair = "OVER (PARTITION BY x, y)"
     parts = amounts.mapInArrow(pair_moments.summarise, pair_moments.SCHEMA).selectExpr(
         "*", *(f"mean_{side} - sum(rows * mean_{side}) {pair} / sum(rows) {pair} AS offset_{side}" for side in "xy")

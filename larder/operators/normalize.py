@@ -47,8 +47,9 @@ def number_dump(dump: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = list(columns or dump.columns)
     require_columns(dump.columns, ["code", *columns])
     order = ["code", *(column for column in dump.columns if column != "code")]
-    code, *tiebreak = (cells.replace_quotes(identifier(name)) for name in order[: max(map(order.index, columns)) + 1])
-    return assign_row_ids(dump, code, tiebreak, columns=_read_expressions(columns))
+    names = [identifier(name) for name in order[: max(map(order.index, columns)) + 1]]
+    code, *tiebreak = map(cells.replace_quotes, names)
+    return assign_row_ids(dump.selectExpr(*names), code, tiebreak, columns=_read_expressions(columns))
 
 
 def clean_value(column: str, layout: Layout) -> str:

@@ -1,10 +1,10 @@
 """Gap-free row numbers in a global order, without sending the rows through one task.
 
-The leading sort key is cut into ranges at sampled boundaries. Counting the rows of each range reads only that key
+The first sort key is cut into ranges at sampled boundaries. Counting the rows of each range reads only that key,
 and gives the first number of every range. The rows themselves are then read and shuffled once, one range per task.
 
-A range cannot be cut inside a key. Where a key is so frequent that its range is crowded, those rows are spread by
-all sort keys instead, and identical rows by the partition that they come from.
+If a frequent value crowds a range, the ranges are cut by the first few keys instead. Rows that crowd a range even
+then are spread by all keys, and identical rows by the partition that they come from.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -27,86 +28,102 @@ SAMPLES_PER_RANGE = 30
 MIN_SAMPLES = 2_000
 # A range is crowded once it holds this many times its fair share.
 CROWDING_FACTOR = 2
+# How many leading keys the ranges are cut by, at the first and at the second attempt.
+KEY_DEPTHS = (1, 3)
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
+@dataclass(frozen=True)
+class _Ranges:
+    of_row: Column
+    sizes: list[int]
+
+
 def assign_row_ids(
     df: DataFrame, order_by: str, tiebreak: Sequence[str] = (), name: str = "id", columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows' numbers from 1 in a column `name`, followed by `columns` (by default all).
 
-    Keys and columns are SQL expressions. The order is ascending with nulls last, by the text or number `order_by`
-    and then by `tiebreak`, which is only evaluated for ties. Rows that tie on every key get consecutive numbers.
-    `df` is read more than once, so it must give the same rows each time.
+    Keys and columns are SQL expressions, and keys are texts or numbers. The order is ascending with nulls last, by
+    `order_by` and then by `tiebreak`. Rows that tie on every key get consecutive numbers. `df` is read more than
+    once, so it must give the same rows each time.
     """
-    keys = df.selectExpr(f"{order_by} AS key")
-    rows = keys.count()
-    ranges = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
-    fair_share = math.ceil(rows / ranges)
-
-    boundaries, key_type = _sample_boundaries(keys, rows, ranges), keys.dtypes[0][1]
-    sizes = _count_by(keys, _range_of("key", boundaries, key_type), len(boundaries) + 1) if boundaries else [rows]
-    crowded = [size > CROWDING_FACTOR * fair_share for size in sizes]
-
-    key_range = _range_of(order_by, boundaries, key_type)
-    is_crowded = _constant_array(crowded, "boolean")[key_range]
-    order = [F.expr(key).asc_nulls_last() for key in (order_by, *tiebreak)]
+    keys = [order_by, *tiebreak]
+    order = [F.expr(key).asc_nulls_last() for key in keys]
     outputs = [F.expr(column) for column in columns or map(identifier, df.columns)]
 
-    # A retried task gets the same range, and so gives its rows the same numbers.
-    in_ranges = (df.where(~is_crowded) if any(crowded) else df).repartitionById(len(sizes), key_range)
-    number = _rows_before(sizes)[F.spark_partition_id()] + _place_in_partition()
-    numbered = in_ranges.sortWithinPartitions(order).select(number.alias(name), *outputs)
-    if not any(crowded):
-        return numbered
-
-    ordinary_sizes = [0 if is_full else size for size, is_full in zip(sizes, crowded)]
-    tasks = 2 * math.ceil((rows - sum(ordinary_sizes)) / fair_share)
-    spread, place_among_crowded = _sort_by_all_keys(df.where(is_crowded), tasks, order)
-    number = _rows_before(ordinary_sizes)[key_range] + place_among_crowded
-    return numbered.union(spread.select(number, *outputs))
-
-
-def _sort_by_all_keys(df: DataFrame, tasks: int, order: list[Column]) -> tuple[DataFrame, Column]:
-    """The rows and their numbers by Spark's own range partitioning, stored since its cuts vary from run to run."""
-    placed = stage(
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks, *order, "_origin")
-        .sortWithinPartitions(order)
-        .withColumns({"_partition": F.spark_partition_id(), "_place": _place_in_partition()}),
-        "sorted_rows",
+    rows = df.count()
+    tasks = _task_count(rows, df.sparkSession.sparkContext.defaultParallelism)
+    fair_share = math.ceil(rows / tasks)
+    for depth in KEY_DEPTHS:
+        ranges = _cut_into_ranges(df, keys[:depth], rows, tasks)
+        crowded = [size > CROWDING_FACTOR * fair_share for size in ranges.sizes]
+        if not any(crowded):
+            ordered, number = _sort_by_range(df, ranges, order)
+            return ordered.select(number.alias(name), *outputs)
+
+    is_crowded = _constant_array(crowded, "boolean")[ranges.of_row]
+    ordinary_sizes = [0 if is_full else size for size, is_full in zip(ranges.sizes, crowded)]
+    crowded_tasks = CROWDING_FACTOR * math.ceil((rows - sum(ordinary_sizes)) / fair_share)
+    ordinary, number = _sort_by_range(df.where(~is_crowded), ranges, order)
+    spread, number_among_crowded = _sort_by_all_keys(df.where(is_crowded), crowded_tasks, order)
+    ordinary_rows_before = _rows_before(ordinary_sizes)[ranges.of_row]
+    return ordinary.select(number.alias(name), *outputs).union(
+        spread.select(ordinary_rows_before + number_among_crowded, *outputs)
     )
-    partition = F.col("_partition")
-    return placed, _rows_before(_count_by(placed, partition, tasks))[partition] + F.col("_place")
 
 
-def _range_count(rows: int, parallelism: int) -> int:
+def _task_count(rows: int, parallelism: int) -> int:
     to_fill_cluster = min(parallelism, rows // MIN_ROWS_PER_RANGE)
     to_fit_memory = math.ceil(rows / MAX_ROWS_PER_RANGE)
     return min(MAX_RANGES, max(1, to_fill_cluster, to_fit_memory))
 
 
-def _sample_boundaries(keys: DataFrame, rows: int, ranges: int) -> list:
-    """Distinct keys that cut the rows into about equal ranges. The sample size depends on `ranges` alone."""
-    if ranges == 1:
-        return []
-    fraction = min(1.0, max(MIN_SAMPLES, ranges * SAMPLES_PER_RANGE) / rows)
-    sample = [key for (key,) in keys.sample(fraction, seed=0).collect()]
-    known = sorted(key for key in sample if key is not None)
-    cuts = (len(sample) * cut // ranges for cut in range(1, ranges))
-    return sorted({known[cut] for cut in cuts if cut < len(known)})
+def _cut_into_ranges(df: DataFrame, keys: Sequence[str], rows: int, tasks: int) -> _Ranges:
+    """Up to `tasks` ranges of about equal size. The size of the sample depends on `tasks` alone."""
+    if tasks == 1:
+        return _Ranges(F.lit(0), [rows])
+    key = F.expr(f"struct({', '.join(f'{key} IS NULL AS null_{n}, {key} AS key_{n}' for n, key in enumerate(keys))})")
+    sampled = df.select(key).sample(min(1.0, max(MIN_SAMPLES, tasks * SAMPLES_PER_RANGE) / rows), seed=0)
+    sample = sorted(row[0] for row in sampled.collect())
+    boundaries = sorted({sample[len(sample) * cut // tasks] for cut in range(1, tasks)})
+    of_row = _count_at_most(key, [boundary.asDict() for boundary in boundaries], sampled.dtypes[0][1])
+    return _Ranges(of_row, _count_by(df, of_row, len(boundaries) + 1))
 
 
-def _range_of(key: str, boundaries: list, key_type: str) -> Column:
-    """How many boundaries lie at or below the key, found by binary search. Null lies above them all."""
+def _count_at_most(key: Column, boundaries: list, key_type: str) -> Column:
+    """How many of the sorted boundaries lie at or below the key, found by binary search."""
     bounds = _constant_array(boundaries, key_type)
     steps = _constant_array([1 << bit for bit in reversed(range(len(boundaries).bit_length()))], "int")
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.expr(key) >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+    def search(value: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(value >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.when(F.expr(key).isNull(), len(boundaries)).otherwise(F.aggregate(steps, F.lit(0), advance))
+    # Passing the key through a one-element array evaluates it once, and not at every step.
+    return F.transform(F.array(key), search)[0]
+
+
+def _sort_by_range(df: DataFrame, ranges: _Ranges, order: list[Column]) -> tuple[DataFrame, Column]:
+    """The rows and their numbers, with one task per range. A retried task gives the same rows the same numbers."""
+    ordered = df.repartitionById(len(ranges.sizes), ranges.of_row).sortWithinPartitions(order)
+    return ordered, _rows_before(ranges.sizes)[F.spark_partition_id()] + _place_in_partition()
+
+
+def _sort_by_all_keys(df: DataFrame, tasks: int, order: list[Column]) -> tuple[DataFrame, Column]:
+    """The rows and their numbers by Spark's own range partitioning, stored since its cuts vary from run to run."""
+    placed = stage(
+        df.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(tasks, *order, "_origin")
+        .sortWithinPartitions(order)
+        .withColumns({"_partition": F.spark_partition_id(), "_place": _place_in_partition()}),
+        "sorted_rows",
+    )
+    partition = F.col("_partition")
+    return placed, _rows_before(_count_by(placed, partition, tasks))[partition] + F.col("_place")
 
 
 def _count_by(df: DataFrame, slot: Column, slots: int) -> list[int]:

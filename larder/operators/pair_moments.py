@@ -64,10 +64,11 @@ class PairMoments:
 
 
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce all batches of a task to one row per pair of columns."""
+    """Reduce a task's rows, each an array of amounts, to one row per pair of places in that array."""
     moments = None
     for batch in batches:
-        moments = moments or PairMoments(batch.num_columns)
-        moments.add(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T
+        moments = moments or PairMoments(len(values))
+        moments.add(np.ascontiguousarray(values))
     if moments:
         yield moments.to_arrow()

@@ -1,4 +1,7 @@
-"""Counts that describe the values of a dump and the tables of a catalog."""
+"""Counts that describe the values of a dump and the tables of a catalog.
+
+The profiles of a dump are stored as they are computed, so they can be both exported and queried at no further cost.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +13,10 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from larder.functions.sql import array_of, identifier, literal
 from larder.layout import STANDARD_LAYOUT, Kind, Layout
-from larder.operators.cleaning import list_items
-from larder.operators.reshape import stack_columns, stack_tables, with_placeholders
+from larder.operators.cleaning import clean_columns, list_items, raw_cells
+from larder.operators.reshape import stack_columns, stack_tables, union_all, with_placeholders
 from larder.sources.literals import literal_table
+from larder.sources.scratch import stage
 from larder.sources.stores import Catalog
 
 
@@ -21,6 +25,27 @@ def value_counts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("column_name", "value").count()
 
 
+def raw_value_profile(dump: DataFrame) -> DataFrame:
+    """The `value_counts` of every column as it is read."""
+    return _stored_with_nulls(raw_cells(dump, dump.columns), dump.columns, dump.count())
+
+
+def clean_value_profile(dump: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """The `value_counts` of every column once cleaned. Lists count their single items, and so have no null."""
+    single_valued = [column for column in dump.columns if layout.kind(column) is not Kind.LIST]
+    return _stored_with_nulls(clean_columns(dump, layout, nulls=False), single_valued, dump.count())
+
+
+def _stored_with_nulls(known_cells: DataFrame, single_valued: Sequence[str], rows: int) -> DataFrame:
+    """A column's nulls are the rows that its values leave over. Not counting them one by one halves the work."""
+    known = stage(value_counts(known_cells), "value_counts")
+    filled = with_placeholders(known, "column_name", single_valued).where(
+        f"array_contains({array_of(map(literal, single_valued))}, column_name)"
+    )
+    nulls = filled.groupBy("column_name").agg(F.expr(f"{rows} - coalesce(sum(count), 0) AS count"))
+    return union_all([known, nulls.where("count > 0")])
+
+
 def multivalued_ids(numbered: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Each `column_name` and `id` whose list has several items, with their `count`."""
     lists = {column: [column] for column in layout.of_kind(numbered.columns, Kind.LIST)}
@@ -41,7 +66,7 @@ def _several_rows(numbered: DataFrame, lists: Mapping[str, Sequence[str]], layou
 
     counts = numbered.selectExpr("id", *(f"{row_count(lists[name])} AS {identifier(name)}" for name in lists))
     several = stack_columns(counts, list(lists), ["id"]).where("value > 1")
-    return several.selectExpr(f"column_name AS {label}", "id", "BIGINT(value) AS count")
+    return stage(several.selectExpr(f"column_name AS {label}", "id", "BIGINT(value) AS count"), "several_rows")
 
 
 def row_counts(tables: Catalog) -> DataFrame:

@@ -54,12 +54,8 @@ def scan_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
     Every column is still read once, and the result comes several times faster than from `unpivot`.
     """
-    return union_all(stack_columns(df, group, keep) for group in column_groups(columns))
-
-
-def column_groups(columns: Sequence[str]) -> list[Sequence[str]]:
-    """The columns in one or more groups that are each narrow enough for a fast scan."""
-    return [columns[start : start + COLUMNS_PER_SCAN] for start in range(0, max(len(columns), 1), COLUMNS_PER_SCAN)]
+    starts = range(0, max(len(columns), 1), COLUMNS_PER_SCAN)
+    return union_all(stack_columns(df, columns[start : start + COLUMNS_PER_SCAN], keep) for start in starts)
 
 
 def spread_columns(long: DataFrame, keys: Sequence[str], cells: Mapping[str, tuple[str, str]]) -> DataFrame:

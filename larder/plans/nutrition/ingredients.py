@@ -12,6 +12,9 @@ from larder.operators.joins import dedup_tags, join_tagged
 from larder.operators.ranking import top_k_per_group, top_values
 from larder.sources.stores import CatalogSource, open_catalog
 
+# The tasks' sketches are first merged in this many groups, so that no task receives them all.
+SKETCH_MERGERS = 256
+
 
 def top_additives(spark: SparkSession, source: CatalogSource, *, k: int = 10) -> DataFrame:
     """Find the `k` most mentioned additives."""
@@ -54,8 +57,12 @@ def approx_frequent_ingredients(
     # A sketch that tracks m items is off by less than 3/m of all mentions; this keeps that below half the error.
     tracked, cutoff = math.ceil(10 / error), share - error / 2
     mentions = open_catalog(spark, source)["ingredients"].where("ingredients_tags IS NOT NULL")
-    sketch = mentions.selectExpr(
-        f"approx_top_k(ingredients_tags, {math.ceil(2 / cutoff)}, {tracked}) AS top", "count(*) AS total_rows"
+    sketches = mentions.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))).agg(
+        F.expr(f"approx_top_k_accumulate(ingredients_tags, {tracked}) AS sketch"), F.count("*").alias("rows")
+    )
+    merged = sketches.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / cutoff)}) AS top",
+        "sum(rows) AS total_rows",
     )
-    estimates = sketch.selectExpr("inline(top) AS (ingredient, approx_count)", "total_rows")
+    estimates = merged.selectExpr("inline(top) AS (ingredient, approx_count)", "total_rows")
     return estimates.where(F.col("approx_count") >= cutoff * F.col("total_rows"))

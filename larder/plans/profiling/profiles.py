@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.concurrency import for_each
 from larder.layout import DEFAULT_LANGUAGE, Kind, Layout
-from larder.operators.cleaning import clean_columns, raw_cells
 from larder.operators.normalize import normalize_tables, number_dump
-from larder.operators.profiling import multivalued_ids, table_fanout, value_counts
+from larder.operators.profiling import clean_value_profile, multivalued_ids, raw_value_profile, table_fanout
 from larder.operators.reshape import stack_tables
 from larder.sources.csv_export import export_csv, export_tables
 from larder.sources.dump import DumpSource, open_dump
@@ -29,16 +29,14 @@ TABLES_FOLDER = "beta/tables"
 
 def profile_raw_values(spark: SparkSession, source: DumpSource, target: str | None = None) -> DataFrame:
     """Count every value of every column before cleaning, null included, and export the counts as CSV."""
-    dump = open_dump(spark, source)
-    return _export(value_counts(raw_cells(dump, dump.columns)), "raw_values", target)
+    return _export(raw_value_profile(open_dump(spark, source)), "raw_values", target)
 
 
 def profile_clean_values(
     spark: SparkSession, source: DumpSource, target: str | None = None, *, language: str = DEFAULT_LANGUAGE
 ) -> DataFrame:
     """Count every value and single tag of every column after cleaning, and export the counts as CSV."""
-    cells = clean_columns(open_dump(spark, source), Layout.standard(language))
-    return _export(value_counts(cells), "clean_values", target)
+    return _export(clean_value_profile(open_dump(spark, source), Layout.standard(language)), "clean_values", target)
 
 
 def profile_multivalued(
@@ -67,12 +65,13 @@ def profile_table_fanout(
 def profile_dump(numbered: DataFrame, layout: Layout) -> dict[str, DataFrame]:
     """All four profiles by name, from the stored result of `number_dump`."""
     dump = numbered.drop("id")
-    return {
-        "raw_values": value_counts(raw_cells(dump, dump.columns)),
-        "clean_values": value_counts(clean_columns(dump, layout)),
-        "multivalued": multivalued_ids(numbered, layout),
-        "table_fanout": table_fanout(numbered, layout),
+    profiles = {
+        "raw_values": partial(raw_value_profile, dump),
+        "clean_values": partial(clean_value_profile, dump, layout),
+        "multivalued": partial(multivalued_ids, numbered, layout),
+        "table_fanout": partial(table_fanout, numbered, layout),
     }
+    return for_each(numbered.sparkSession, profiles, lambda name: profiles[name]())
 
 
 def explore_dump(
@@ -92,9 +91,9 @@ def explore_dump(
     layout = replace(Layout.resolve(layout, language), cast_types=False)
     dump = open_dump(spark, source)
     numbered = stage(number_dump(dump), "numbered_dump")
-    profiles, tables = profile_dump(numbered, layout), normalize_tables(numbered, layout)
+    tables, profiles = normalize_tables(numbered, layout), profile_dump(numbered, layout)
 
-    exported = for_each(spark, profiles, lambda name: _export(profiles[name], name, target))
+    for_each(spark, profiles, lambda name: _export(profiles[name], name, target))
     export_tables(spark, tables, f"{target}/{TABLES_FOLDER}")
 
     subjects = {name: layout.tables if name == "table_fanout" else dump.columns for name in profiles}
@@ -105,13 +104,11 @@ def explore_dump(
     )
     entries = {
         name: profile.selectExpr(f"{profile.columns[0]} AS subject", "1L AS entries", "count AS total")
-        for name, profile in exported.items()
+        for name, profile in profiles.items()
     }
     return zeros.union(stack_tables(entries, "profile")).groupBy("profile", "subject").sum().toDF(*zeros.columns)
 
 
 def _export(profile: DataFrame, name: str, target: str | None) -> DataFrame:
-    """Compute a profile once, for both its export and the caller."""
-    stored = stage(profile, name)
-    export_csv(stored, f"{output_path(profile.sparkSession, target)}/{PROFILE_FOLDERS[name]}")
-    return stored
+    export_csv(profile, f"{output_path(profile.sparkSession, target)}/{PROFILE_FOLDERS[name]}")
+    return profile

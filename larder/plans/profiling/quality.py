@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import cells
-from larder.functions.sql import array_of, identifier, literal
+from larder.functions.sql import array_of, identifier
 from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Kind, Layout
 from larder.operators.cleaning import explode_tags, raw_cells
-from larder.operators.normalize import PARSERS, as_read, has_barcode
+from larder.operators.normalize import PARSERS, has_barcode
 from larder.operators.profiling import value_counts
-from larder.operators.reshape import column_groups, union_all, with_placeholders
+from larder.operators.reshape import union_all, with_placeholders
 from larder.sources.dump import DumpSource, open_dump
 
 # Sketches of 2^14 registers have a standard error below 1%.
@@ -24,8 +24,7 @@ def profile_column_summary(spark: SparkSession, source: DumpSource) -> DataFrame
     The line holds its filled and null cells, distinct values, longest value and most frequent value.
     """
     dump = open_dump(spark, source)
-    known = raw_cells(dump, dump.columns).where("value IS NOT NULL")
-    counts = with_placeholders(value_counts(known), "column_name", dump.columns)
+    counts = with_placeholders(value_counts(raw_cells(dump, dump.columns)), "column_name", dump.columns)
     return counts.groupBy("column_name").agg(
         F.expr("coalesce(sum(count), 0) AS filled_count"),
         F.expr(f"{dump.count()} - coalesce(sum(count), 0) AS null_count"),
@@ -39,26 +38,18 @@ def profile_column_summary(spark: SparkSession, source: DumpSource) -> DataFrame
 def approx_column_cardinality(spark: SparkSession, source: DumpSource) -> DataFrame:
     """Estimate each raw column's distinct values from one scan that shuffles only a small sketch per column."""
     dump = open_dump(spark, source)
-
-    def estimate(column: str) -> str:
-        name = identifier(column)
-        return f"""struct(
-            {literal(column)} AS column_name,
-            count({name}) AS filled_count,
-            hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS approx_distinct)"""
-
-    estimates = union_all(
-        as_read(dump, group).selectExpr(f"{array_of(map(estimate, group))} AS estimates")
-        for group in column_groups(dump.columns)
+    values = with_placeholders(raw_cells(dump, dump.columns), "column_name", dump.columns)
+    return values.groupBy("column_name").agg(
+        F.count("value").alias("filled_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("approx_distinct"),
     )
-    return estimates.selectExpr("inline(estimates)")
 
 
 def profile_cleaning_effect(spark: SparkSession, source: DumpSource, *, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Count per text and list column the values that trimming changes, empties and merges."""
     dump, layout = open_dump(spark, source), Layout.standard(language)
     texts, lists = layout.of_kind(dump.columns, Kind.TEXT), layout.of_kind(dump.columns, Kind.LIST)
-    values = raw_cells(dump, texts).where("value IS NOT NULL").union(explode_tags(raw_cells(dump, lists), layout))
+    values = raw_cells(dump, texts).union(explode_tags(raw_cells(dump, lists), layout))
     per_trimmed_value = (
         value_counts(values)
         .selectExpr("*", f"{cells.trim_punctuation('value')} AS trimmed")
@@ -82,7 +73,7 @@ def profile_malformed_values(spark: SparkSession, source: DumpSource) -> DataFra
 
     def malformed(kind: Kind) -> DataFrame:
         values = raw_cells(dump, STANDARD_LAYOUT.of_kind(dump.columns, kind))
-        return values.where(f"value IS NOT NULL AND {PARSERS[kind]('value')} IS NULL")
+        return values.where(f"{PARSERS[kind]('value')} IS NULL")
 
     return value_counts(union_all(map(malformed, PARSERS)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,16 @@ class Arrivals:
     """A folder in which dump files keep arriving, all with the same columns.
 
     Attributes:
-        path: The folder. It must hold a file when a stream starts, from which the columns are learned.
+        path: The folder.
         format: `parquet`, or `tsv` for headed, tab-separated text, plain or gzipped.
+        columns: The columns of Parquet files. Without them, the folder must already hold a file to learn them from.
         files_per_batch: The most files that one batch takes.
         every: How often to look for new files, such as `5 minutes`. Without it, a job catches up and returns.
     """
 
     path: str
     format: str = "parquet"
+    columns: Sequence[str] | None = None
     files_per_batch: int = 10_000
     every: str | None = None
 
@@ -48,7 +50,8 @@ class Arrivals:
         apply_defaults(spark)
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.format == "parquet":
-            return reader.schema(spark.read.parquet(self.path).schema).parquet(self.path)
+            columns = self.columns or spark.read.parquet(self.path).columns
+            return reader.schema(", ".join(f"{identifier(column)} STRING" for column in columns)).parquet(self.path)
         return _parse_lines(reader.text(self.path).toDF("line_text"), spark.read.text(self.path).toDF("line_text"))
 
     def run(self, writers: Mapping[str, DataStreamWriter], target: str) -> None:

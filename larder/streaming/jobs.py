@@ -49,12 +49,12 @@ def stream_value_profile(
     source: Arrivals | str,
     target: str | None = None,
     *,
-    columns: Sequence[str] = WATCHED_COLUMNS,
+    watched: Sequence[str] = WATCHED_COLUMNS,
     language: str = DEFAULT_LANGUAGE,
 ) -> DataFrame:
-    """Keep running counts of the clean values of `columns`, and publish those that changed after each batch."""
+    """Keep running counts of the `watched` columns' clean values, and publish those that changed after each batch."""
     arrivals, target = Arrivals.at(source), output_path(spark, target)
-    counts = value_counts(clean_columns(arrivals.read(spark), Layout.standard(language), columns))
+    counts = value_counts(clean_columns(arrivals.read(spark), Layout.standard(language), watched))
     # Running counts only grow, so the greatest one is the latest.
     table = KeyedTable(spark, f"{target}/value_counts", counts.schema, ["column_name", "value"])
     arrivals.run({"value_counts": counts.writeStream.outputMode("update").foreachBatch(table.upsert)}, target)

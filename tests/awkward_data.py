@@ -33,7 +33,7 @@ NUMBERS = [
     *("1e999", "-1e999", "NaN", "Infinity", "n/a", "12,5", "<3", "1d", "1f", "0x10", ".", "-", "1e", "5\n", "5\t"),
     *("５", "5\u00a0", "1_000", "- 5", '"5"'),
 ]
-INTEGERS = [None, "", "1", " 4 ", "+2", "-3", "004", "4.0", "1e0", "2147483647", "2147483648", "-2147483648", "x", "4\n"]
+INTEGERS = [None, "", "1", " 4 ", "+2", "-3", "004", "4.0", "1e0", *map(str, (2**31 - 1, 2**31, -(2**31))), "x", "4\n"]
 TIMES = [
     *(None, "", "2021-03-04T05:06:07Z", " 2021-03-04T05:06:07Z ", "2019-12-31T23:59:59Z", "2024-02-29T00:00:00Z"),
     *("2021-03-28T02:30:00Z", "1582-10-10T00:00:00Z", "2021-03-04", "2023-02-29T00:00:00Z", "2021-02-30T05:06:07Z"),
