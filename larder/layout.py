@@ -48,18 +48,8 @@ STANDARD_TABLES = {
 }
 
 # The tables that the studies and the grade model read.
-STUDY_TABLES = (
-    "product_infos",
-    "nutritional_infos",
-    "environmental_infos",
-    "nutritional_values",
-    "brands_infos",
-    "categories",
-    "origins",
-    "purchase_places",
-    "ingredients",
-    "additives",
-)
+STUDY_TAG_TABLES = ("brands_infos", "categories", "origins", "purchase_places", "ingredients", "additives")
+STUDY_TABLES = ("product_infos", "nutritional_infos", "environmental_infos", "nutritional_values", *STUDY_TAG_TABLES)
 
 # The dump columns that hold comma-separated lists, in column order.
 LIST_COLUMNS = """

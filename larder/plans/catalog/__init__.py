@@ -8,7 +8,7 @@ from larder.plans.catalog.access import (
     table_row_counts,
     user_sql_query,
 )
-from larder.plans.catalog.integrity import catalog_integrity, implausible_nutrients
+from larder.plans.catalog.integrity import catalog_integrity, implausible_nutrients, tag_spelling_variants
 
 __all__ = [
     "catalog_integrity",
@@ -18,5 +18,6 @@ __all__ = [
     "product_sheets",
     "recompose_tables",
     "table_row_counts",
+    "tag_spelling_variants",
     "user_sql_query",
 ]

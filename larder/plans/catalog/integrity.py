@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.concurrency import for_each
 from larder.functions.sql import array_of, literal
-from larder.layout import STUDY_TABLES
+from larder.layout import STUDY_TABLES, STUDY_TAG_TABLES
+from larder.operators.joins import tag_column
+from larder.operators.ranking import highest_first
+from larder.operators.reshape import stack_tables
 from larder.sources.literals import literal_table
-from larder.sources.stores import CatalogSource, open_catalog
+from larder.sources.stores import CatalogSource, open_catalog, open_tables
 
 # The largest amount that 100 g of food can hold: 100 g, or the 900 kcal of pure fat.
 MAX_AMOUNTS = {
@@ -53,6 +56,21 @@ def catalog_integrity(spark: SparkSession, source: CatalogSource, *, tables: Seq
     return literal_table(spark, checks.values(), _INTEGRITY_SCHEMA)
 
 
+def tag_spelling_variants(
+    spark: SparkSession, source: CatalogSource, *, tables: Sequence[str] = STUDY_TAG_TABLES
+) -> DataFrame:
+    """List the tags that are only another spelling of a more usual tag, and so split its counts.
+
+    Spellings are alike if they differ only in case, in how accents are encoded, or in spaces around them.
+    """
+    tags = {name: df.select(tag_column(df)).toDF("tag") for name, df in open_tables(spark, source, tables).items()}
+    spellings = stack_tables(tags).dropna().groupBy("table_name", "tag").agg(F.count("*").alias("mentions"))
+    folded = F.collate(F.btrim("tag", F.lit(" \N{NO-BREAK SPACE}")), "UNICODE_CI")
+    alike = Window.partitionBy("table_name", folded).orderBy(highest_first("mentions", "tag"))
+    usual = {f"usual_{column}": F.first(column).over(alike) for column in ("tag", "mentions")}
+    return spellings.withColumns(usual).where("tag <> usual_tag")
+
+
 def implausible_nutrients(spark: SparkSession, source: CatalogSource) -> DataFrame:
     """Flag impossible amounts, with one row per product, nutrient and broken rule.
 

@@ -8,6 +8,7 @@ from larder.plans.grading.prediction import (
     grade_validation_report,
     predict_missing_grades,
     predicted_grade_counts,
+    validate_model_on_dump,
 )
 from larder.plans.grading.preparation import (
     baseline_classification_report,
@@ -30,4 +31,5 @@ __all__ = [
     "predict_missing_grades",
     "predicted_grade_counts",
     "train_validation_split",
+    "validate_model_on_dump",
 ]

@@ -22,8 +22,8 @@ from larder.models.features import (
 )
 from larder.models.grade_model import PREDICTION, GradeModel, fit_grade_model
 from larder.models.metrics import classification_report
-from larder.operators.normalize import build_table, number_dump
-from larder.sources.dump import DumpSource, open_dump
+from larder.operators.normalize import build_table, clean_rows, number_dump
+from larder.sources.dump import DumpSource, dump_beside, open_dump
 from larder.sources.literals import literal_table
 from larder.sources.scratch import stage
 from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
@@ -136,6 +136,21 @@ def grade_confusion_matrix(
     return held_out.groupBy(LABEL, PREDICTION).agg(F.count("*").alias("products"))
 
 
+def validate_model_on_dump(
+    spark: SparkSession, source: CatalogSource, *, dump: DumpSource | None = None, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Report how well the catalog's model grades a newer dump, to tell when it has to be fitted again.
+
+    Only graded rows whose barcode the catalog does not know are used. `dump` defaults to the table `product_dump`
+    of `source`.
+    """
+    catalog = open_catalog(spark, source)
+    model, _ = fit_and_predict(_staged_products(spark, catalog, features), features)
+    graded = clean_rows(dump_beside(spark, catalog, dump), ["code", LABEL, *features]).where(is_labelled())
+    unseen = graded.join(catalog["product_infos"].select("code").distinct(), "code", "left_anti")
+    return classification_report(model.predict(unseen), LABEL, PREDICTION)
+
+
 def predicted_grade_counts(
     spark: SparkSession, source: CatalogSource, *, features: Sequence[str] = FEATURES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from larder.layout import STANDARD_TABLES
 from larder.operators.normalize import clean_rows, has_barcode
 from larder.operators.numbering import assign_row_ids
 from larder.operators.ranking import greatest_per_key
-from larder.sources.dump import DUMP_TABLE, DumpSource, open_dump
+from larder.sources.dump import DumpSource, dump_beside
 from larder.sources.scratch import stage
 from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
 
@@ -29,7 +29,7 @@ def merge_dump_updates(
     rows without a barcode to `rows_without_barcode`. The input is never changed, so a rerun gives the same table.
     """
     catalog = open_catalog(spark, source)
-    rows = catalog[DUMP_TABLE] if dump is None else open_dump(spark, dump)
+    rows = dump_beside(spark, catalog, dump)
     edits = clean_rows(rows.where(has_barcode()), ["code", _EDIT_TIME, *_DETAILS])
     latest = stage(greatest_per_key(edits, ["code"]).drop(_EDIT_TIME), "latest_edits")
     outputs = {

@@ -54,15 +54,13 @@ def approx_frequent_ingredients(
     """
     if not 0 < error < share:
         raise ValueError("the error must lie between 0 and the share")
-    # A sketch that tracks m items is off by less than 3/m of all mentions; this keeps that below half the error.
-    tracked, cutoff = math.ceil(10 / error), share - error / 2
+    # A sketch of m items misjudges or omits less than 6/m of its mentions; this keeps that below half the error.
+    tracked, cutoff = math.ceil(12 / error), share - error / 2
     mentions = open_catalog(spark, source)["ingredients"].where("ingredients_tags IS NOT NULL")
-    sketches = mentions.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))).agg(
-        F.expr(f"approx_top_k_accumulate(ingredients_tags, {tracked}) AS sketch"), F.count("*").alias("rows")
+    total = mentions.count()
+    summaries = mentions.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))).agg(
+        F.expr(f"approx_top_k(ingredients_tags, {tracked}, {tracked}) AS leaders")
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / cutoff)}) AS top",
-        "sum(rows) AS total_rows",
-    )
-    estimates = merged.selectExpr("inline(top) AS (ingredient, approx_count)", "total_rows")
-    return estimates.where(F.col("approx_count") >= cutoff * F.col("total_rows"))
+    estimates = summaries.selectExpr("inline(leaders) AS (ingredient, count)").groupBy("ingredient").sum("count")
+    frequent = estimates.toDF("ingredient", "approx_count").where(F.col("approx_count") >= cutoff * total)
+    return frequent.withColumn("total_rows", F.lit(total).cast("bigint"))

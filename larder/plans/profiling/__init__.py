@@ -1,5 +1,6 @@
 """Jobs that describe a dump before it is imported."""
 
+from larder.plans.profiling.contents import grades_by_processing, nutrient_drift, top_tags
 from larder.plans.profiling.profiles import (
     explore_dump,
     profile_clean_values,
@@ -18,6 +19,8 @@ from larder.plans.profiling.quality import (
 __all__ = [
     "approx_column_cardinality",
     "explore_dump",
+    "grades_by_processing",
+    "nutrient_drift",
     "profile_clean_values",
     "profile_cleaning_effect",
     "profile_column_summary",
@@ -26,4 +29,5 @@ __all__ = [
     "profile_raw_values",
     "profile_table_fanout",
     "repeated_barcodes",
+    "top_tags",
 ]

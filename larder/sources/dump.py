@@ -11,7 +11,7 @@ from larder.session import apply_defaults
 from larder.sources import filesystem
 from larder.sources.dump_lines import DumpFiles, column_names, scan_lines, split_fields
 from larder.sources.scratch import stage
-from larder.sources.stores import FolderStore
+from larder.sources.stores import Catalog, FolderStore
 
 DUMP_TABLE = "product_dump"
 LINES_TABLE = "dump_lines"
@@ -56,6 +56,11 @@ def open_dump(spark: SparkSession, source: DumpSource, columnar: bool = True) ->
     return stage(dump, DUMP_TABLE) if columnar else dump
 
 
+def dump_beside(spark: SparkSession, catalog: Catalog, source: DumpSource | None) -> DataFrame:
+    """The dump of a job that also reads a catalog: `source`, or else the catalog's own table `product_dump`."""
+    return catalog[DUMP_TABLE] if source is None else open_dump(spark, source)
+
+
 def open_dump_lines(spark: SparkSession, source: DumpSource) -> DataFrame:
     """The unparsed lines that a job reads: a DataFrame, a folder with a table `dump_lines`, or text files."""
     apply_defaults(spark)
