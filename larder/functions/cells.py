@@ -24,6 +24,11 @@ def replace_quotes(text: str) -> str:
     return f"""if({text} <> '', replace({text}, '"', '_'), NULL)"""
 
 
+def read_fields(fields: str) -> str:
+    """`replace_quotes` for every element of an array."""
+    return f"transform({fields}, field -> {replace_quotes('field')})"
+
+
 def normalize_header(name: str) -> str:
     """A header field as a column name: quotes and hyphens become underscores, ASCII letters lower case."""
     return f"""translate({name}, '"-{string.ascii_uppercase}', '__{string.ascii_lowercase}')"""

@@ -49,8 +49,8 @@ class Lookup:
     rows are copied to each slice of their key, and the join is spread over key and slice.
     """
 
-    def __init__(self, table: DataFrame, key: str):
-        self.key = key
+    def __init__(self, table: DataFrame, *key: str):
+        self.key = list(key)
         self.table = stage(table, "lookup")
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         self.fits_broadcast = (size or 0) <= MAX_BROADCAST_BYTES
@@ -60,5 +60,5 @@ class Lookup:
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key)
         sliced = rows.withColumn("_slice", slice_of_row)
-        copies = sliced.select(self.key, "_slice").distinct().join(self.table.hint("merge"), self.key)
-        return sliced.join(copies.hint("merge"), [self.key, "_slice"]).drop("_slice")
+        copies = sliced.select(*self.key, "_slice").distinct().join(self.table.hint("merge"), self.key)
+        return sliced.join(copies.hint("merge"), [*self.key, "_slice"]).drop("_slice")

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import DumpError
-from larder.functions import cells
-from larder.functions.sql import identifier, literal
+from larder.functions import cells, lines
+from larder.functions.sql import array_of, identifier, literal
 from larder.layout import STANDARD_LAYOUT, Kind, Layout, require_columns
 from larder.operators.cleaning import list_items, trim_cell
-from larder.operators.numbering import assign_row_ids
+from larder.operators.numbering import KEY_DEPTHS, assign_row_ids
+from larder.sources.text_dump import TextDump, split_fields
 
 PARSERS = {Kind.NUMBER: cells.parse_number, Kind.INTEGER: cells.parse_integer, Kind.TIME: cells.parse_time}
 
@@ -36,7 +37,7 @@ def has_barcode() -> Column:
     return F.expr(f"code IS NOT NULL AND {cells.trim_punctuation('code')} <> ''")
 
 
-def number_dump(dump: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def number_dump(dump: DataFrame | TextDump, columns: Sequence[str] | None = None) -> DataFrame:
     """`id` and the chosen columns (by default all) as they are read.
 
     Ids run from 1 in order of `code` and then of the other columns, so the same dump always gets the same ids.
@@ -47,11 +48,25 @@ def number_dump(dump: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = list(columns or dump.columns)
     require_columns(dump.columns, ["code", *columns])
     order = ["code", *(column for column in dump.columns if column != "code")]
-    names = [identifier(name) for name in order[: max(map(order.index, columns)) + 1]]
-    code, *tiebreak = map(cells.replace_quotes, names)
+    order = order[: max(map(order.index, columns)) + 1]
+    if isinstance(dump, TextDump):
+        # Lines are far cheaper to shuffle than their fields, so they are split only once they are numbered.
+        places = {name: place for place, name in enumerate(dump.columns)}
+        code, *tiebreak = _sort_keys([lines.field_at(places[name]) for name in order], lines.FIELDS_AS_READ)
+        numbered = assign_row_ids(dump.lines, code, tiebreak)
+        return split_fields(numbered, {name: places[name] for name in columns}, keep=["id"])
+    names = [identifier(name) for name in order]
+    code, *tiebreak = _sort_keys(list(map(cells.replace_quotes, names)), cells.read_fields(array_of(names)))
     return assign_row_ids(dump.selectExpr(*names), code, tiebreak, columns=_read_expressions(columns))
 
 
+def _sort_keys(fields: list[str], all_fields: str) -> list[str]:
+    """The first few fields settle nearly every comparison. The rest share one key, which keeps the plan small."""
+    leading = fields[: max(KEY_DEPTHS)]
+    nulls_last = f"transform({all_fields}, text -> struct(text IS NULL AS is_null, text))"
+    return leading if leading == fields else [*leading, nulls_last]
+
+
 def clean_value(column: str, layout: Layout) -> str:
     """The SQL expression that trims, fills and types one cell or list item of `column`."""
     kind = layout.kind(column)

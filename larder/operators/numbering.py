@@ -45,9 +45,9 @@ def assign_row_ids(
 ) -> DataFrame:
     """The rows' numbers from 1 in a column `name`, followed by `columns` (by default all).
 
-    Keys and columns are SQL expressions, and keys are texts or numbers. The order is ascending with nulls last, by
-    `order_by` and then by `tiebreak`. Rows that tie on every key get consecutive numbers. `df` is read more than
-    once, so it must give the same rows each time.
+    Keys and columns are SQL expressions, and the leading keys are texts or numbers. The order is ascending with
+    nulls last, by `order_by` and then by `tiebreak`. Rows that tie on every key get consecutive numbers. `df` is
+    read more than once, so it must give the same rows each time.
     """
     keys = [order_by, *tiebreak]
     order = [F.expr(key).asc_nulls_last() for key in keys]

@@ -5,17 +5,18 @@ The profiles of a dump are stored as they are computed, so they can be both expo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from larder.concurrency import for_each
 from larder.functions.sql import array_of, identifier, literal
 from larder.layout import STANDARD_LAYOUT, Kind, Layout
 from larder.operators.cleaning import clean_columns, list_items, raw_cells
 from larder.operators.reshape import stack_columns, stack_tables, union_all, with_placeholders
-from larder.sources.literals import literal_table
 from larder.sources.scratch import stage
 from larder.sources.stores import Catalog
 
@@ -71,68 +72,47 @@ def _several_rows(numbered: DataFrame, lists: Mapping[str, Sequence[str]], layou
 
 def row_counts(tables: Catalog) -> DataFrame:
     """The `row_count` of each `table_name`."""
-    rows = stack_tables({name: df.selectExpr("1L AS rows") for name, df in tables.items()})
-    return _per_table(rows, tables).agg(F.count("rows").alias("row_count"))
+    rows = stack_tables({name: df.selectExpr("1 AS row") for name, df in tables.items()})
+    return with_placeholders(rows, "table_name", tables).groupBy("table_name").agg(F.count("row").alias("row_count"))
 
 
-def id_statistics(tables: Catalog) -> DataFrame:
-    """Per `table_name`: `row_count`, `product_count` (distinct ids) and the checksum `id_sum`, 0 if it is empty.
+def id_statistics(table: DataFrame) -> DataFrame:
+    """One row of `row_count`, `product_count` (distinct ids) and the checksum `id_sum`, all 0 for an empty table.
 
     The checksum is null if it exceeds 64 bits.
     """
-    ids = stack_tables({name: df.select("id") for name, df in tables.items()})
-    return _per_table(ids.groupBy("table_name", "id").count(), tables).agg(
-        F.expr("coalesce(sum(count), 0) AS row_count"),
-        F.expr("count(id) AS product_count"),
-        F.expr("try_sum(coalesce(id * count, 0)) AS id_sum"),
+    per_product = table.groupBy("id").count()
+    return per_product.selectExpr(
+        "coalesce(sum(count), 0) AS row_count",
+        "count(*) AS product_count",
+        "if(count(*) = 0, 0, try_sum(id * count)) AS id_sum",
     )
 
 
-def _per_table(rows: DataFrame, tables: Catalog) -> GroupedData:
-    return with_placeholders(rows, "table_name", tables).groupBy("table_name")
-
-
-def column_statistics(tables: Catalog) -> DataFrame:
-    """One row per `table_name` and `column_name` other than `id`, from one pass over each table.
+def column_statistics(table: DataFrame) -> DataFrame:
+    """One row per `column_name` other than `id`, from one pass over the table.
 
     It holds `row_count`, `filled_count`, the `empty_count` and `char_count` of texts, and `max_number`.
     """
 
-    def measures(name: str) -> DataFrame:
-        return tables[name].selectExpr(f"{array_of(map(_measure, tables[name].schema))} AS measures")
+    def statistics(field: StructField) -> str:
+        name = identifier(field.name)
+        is_text = isinstance(field.dataType, StringType)
+        empty_count = f"count_if({name} = '')" if is_text else "0L"
+        char_count = f"coalesce(sum(char_length({name})), 0)" if is_text else "0L"
+        max_number = f"max({name})" if isinstance(field.dataType, NumericType) else "NULL"
+        return f"""struct(
+            {literal(field.name)} AS column_name, count({name}) AS filled_count, {empty_count} AS empty_count,
+            {char_count} AS char_count, DOUBLE({max_number}) AS max_number)"""
+
+    columns = array_of(statistics(field) for field in table.schema if field.name != "id")
+    return table.selectExpr("count(*) AS row_count", f"{columns} AS columns").selectExpr("row_count", "inline(columns)")
 
-    rows = stack_tables({name: measures(name) for name in tables})
-    cells = rows.selectExpr("table_name", "posexplode(measures) AS (place, measure)").where("measure IS NOT NULL")
-    totals = cells.groupBy("table_name", "place").agg(
-        F.expr("count(*) AS filled"),
-        F.expr("count_if(measure = 0) AS zeros"),
-        F.expr("sum(measure) AS total"),
-        F.expr("max(measure) AS largest"),
-    )
-    columns = literal_table(
-        cells.sparkSession,
-        (
-            (name, place, field.name, isinstance(field.dataType, StringType), isinstance(field.dataType, NumericType))
-            for name in tables
-            for place, field in enumerate(tables[name].schema)
-        ),
-        "table_name string, place int, column_name string, is_text boolean, is_number boolean",
-    )
-    statistics = columns.join(totals, ["table_name", "place"], "left").selectExpr(
-        "table_name",
-        "column_name",
-        "max(if(column_name = 'id' AND filled > 0, filled, 0)) OVER (PARTITION BY table_name) AS row_count",
-        "coalesce(filled, 0) AS filled_count",
-        "if(is_text AND filled > 0, zeros, 0) AS empty_count",
-        "if(is_text AND filled > 0, BIGINT(total), 0) AS char_count",
-        "if(is_number, largest, NULL) AS max_number",
-    )
-    return statistics.where("column_name <> 'id'")
 
+def summarise_tables(spark: SparkSession, tables: Catalog, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The few rows of each table's `summary` after its `table_name`.
 
-def _measure(field: StructField) -> str:
-    """A number for any non-null cell: a text's length or a number's value."""
-    name = identifier(field.name)
-    if isinstance(field.dataType, NumericType):
-        return f"DOUBLE({name})"
-    return f"DOUBLE(char_length({name}))" if isinstance(field.dataType, StringType) else f"nvl2({name}, 0D, NULL)"
+    The summaries run as separate jobs side by side. In one plan, every task would carry the scans of all tables.
+    """
+    parts = for_each(spark, tables, lambda name: stack_tables({name: summary(tables[name])}).toArrow())
+    return spark.createDataFrame(pa.concat_tables(parts.values(), promote_options="default"))

@@ -13,7 +13,7 @@ from larder.concurrency import for_each
 from larder.functions.sql import array_of, identifier, literal
 from larder.layout import STANDARD_TABLES, STUDY_TABLES
 from larder.operators.joins import recompose, tag_column
-from larder.operators.profiling import column_statistics, row_counts
+from larder.operators.profiling import column_statistics, row_counts, summarise_tables
 from larder.operators.ranking import preview
 from larder.operators.reshape import project_columns, stack_tables
 from larder.sources.csv_export import export_tables
@@ -134,7 +134,7 @@ def export_tables_csv(
     Returns statistics per column of what reads back from the files, to check against the tables.
     """
     exports = export_tables(spark, open_tables(spark, source, tables), output_path(spark, target))
-    return column_statistics(exports).selectExpr(
+    return summarise_tables(spark, exports, column_statistics).selectExpr(
         "table_name",
         "column_name",
         "row_count",

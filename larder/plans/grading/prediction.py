@@ -23,7 +23,7 @@ from larder.models.features import (
 from larder.models.grade_model import PREDICTION, GradeModel, fit_grade_model
 from larder.models.metrics import classification_report
 from larder.operators.normalize import build_table, clean_rows, number_dump
-from larder.sources.dump import DumpSource, dump_beside, open_dump
+from larder.sources.dump import DumpSource, dump_beside, open_dump_as_stored
 from larder.sources.literals import literal_table
 from larder.sources.scratch import stage
 from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
@@ -185,6 +185,6 @@ def dump_to_predicted_grades(
 ) -> DataFrame:
     """Train on a dump's graded rows and predict its ungraded ones, with the ids that an import would give."""
     columns = ["product_name", LABEL, *features]
-    products = stage(build_table(number_dump(open_dump(spark, source), columns), columns), "products")
+    products = stage(build_table(number_dump(open_dump_as_stored(spark, source), columns), columns), "products")
     _, predicted = fit_and_predict(products, features)
     return predicted.select("id", "product_name", PREDICTION)

@@ -8,10 +8,10 @@ from larder.concurrency import for_each
 from larder.functions.sql import identifier
 from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Layout, require_columns
 from larder.operators.normalize import build_table, clean_value, normalize_tables, number_dump
-from larder.operators.profiling import column_statistics, id_statistics, row_counts
+from larder.operators.profiling import column_statistics, id_statistics, row_counts, summarise_tables
 from larder.operators.reshape import scan_cells, stack_tables
 from larder.sources.csv_export import export_tables
-from larder.sources.dump import DumpSource, dump_version, open_dump
+from larder.sources.dump import DumpSource, dump_version, open_dump_as_stored
 from larder.sources.literals import literal_table
 from larder.sources.scratch import output_path, stage
 from larder.sources.stores import TABLE_PREFIX, FolderStore, NamedStore, table_names
@@ -33,7 +33,7 @@ def import_tables(
     version = dump_version(spark, source)
 
     if not (resume and raw.is_sealed(NUMBERED_TABLE, version)):
-        dump = open_dump(spark, source, columnar=False)
+        dump = open_dump_as_stored(spark, source)
         require_columns(dump.columns, layout.columns)
         raw.replace_table(NUMBERED_TABLE, number_dump(dump))
         raw.seal(NUMBERED_TABLE, version)
@@ -69,12 +69,9 @@ def import_catalog(
     target = output_path(spark, target)
     tables = import_tables(spark, source, target, Layout.resolve(layout, language), resume)
     export_tables(spark, tables, f"{target}/{EXPORT_FOLDER}")
-    products = id_statistics(tables).select("table_name", "product_count")
-    return (
-        column_statistics(tables)
-        .join(products, "table_name")
-        .select("table_name", "column_name", "row_count", "product_count", "filled_count", "char_count")
-    )
+    products = summarise_tables(spark, tables, id_statistics).select("table_name", "product_count")
+    inventory = summarise_tables(spark, tables, column_statistics).join(products, "table_name")
+    return inventory.select("table_name", "column_name", "row_count", "product_count", "filled_count", "char_count")
 
 
 def import_catalog_text(
@@ -111,7 +108,7 @@ def import_catalog_restart(
     """
     target, layout = output_path(spark, target), Layout.resolve(layout, language)
     import_tables(spark, source, target, layout.only(*list(layout.tables)[:stop_after]))
-    return id_statistics(import_tables(spark, source, target, layout, resume=True))
+    return summarise_tables(spark, import_tables(spark, source, target, layout, resume=True), id_statistics)
 
 
 def drop_catalog(spark: SparkSession, database: str, *, prefix: str = TABLE_PREFIX) -> DataFrame:
@@ -137,7 +134,7 @@ def reload_catalog(
     """
     layout = Layout.resolve(layout, language)
     store = NamedStore(spark, database, prefix, buckets)
-    numbered = stage(number_dump(open_dump(spark, source), layout.columns), NUMBERED_TABLE)
+    numbered = stage(number_dump(open_dump_as_stored(spark, source), layout.columns), NUMBERED_TABLE)
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
     before = _count_tables(spark, database)

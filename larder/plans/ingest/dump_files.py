@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions import cells
+from larder.functions.lines import FIELDS, field_at
 from larder.functions.sql import array_of, identifier, literal
 from larder.layout import DEFAULT_LANGUAGE, Layout
 from larder.operators.numbering import assign_row_ids
 from larder.sources.dump import DumpSource, open_dump_lines
-from larder.sources.dump_lines import FIELDS, DumpFiles, column_names, read_headers, split_fields
+from larder.sources.dump_lines import DumpFiles, column_names, read_headers
 from larder.sources.scratch import stage
 from larder.sources.stores import Target, open_target
+from larder.sources.text_dump import split_fields
 
 SHOWN_COLUMNS = ("code", "product_name", "brands_tags", "energy_kcal_100g")
 _BOOKKEEPING = ("id", "file_id", "line_no", "filled_fields")
@@ -68,11 +70,10 @@ def import_dump_files(
     sound = report.where("problem IS NULL")
     columns = list(dict.fromkeys(["code", *column_names(sound), *shown]))
     stored_as = _storage_names(columns)
-    # The lines are numbered while they are still one text each, which is far cheaper to shuffle than their fields.
-    coded = split_fields(files.aligned_lines(sound, columns), ["code"], ["file_id", "line_no", "line_text", "places"])
-    numbered = assign_row_ids(coded, "code", ["file_id", "line_no"])
+    numbered = assign_row_ids(files.aligned_lines(sound, columns), field_at(0), ["file_id", "line_no"])
+    places = {stored_as[column]: place for place, column in enumerate(columns)}
     filled_fields = "size(array_compact(fields)) AS filled_fields"
-    table = split_fields(numbered, list(stored_as.values()), ["id", "file_id", "line_no", filled_fields])
+    table = split_fields(numbered, places, ["id", "file_id", "line_no", filled_fields])
     return store.replace_table("raw_products", table).select(
         "id", "file_id", "line_no", *(identifier(stored_as[column]) for column in shown), "filled_fields"
     )

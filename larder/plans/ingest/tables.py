@@ -9,7 +9,7 @@ from larder.operators.cleaning import clean_columns, explode_tags
 from larder.operators.normalize import build_table, normalize_tables, number_dump
 from larder.operators.reshape import stack_columns, stack_tables
 from larder.plans.ingest.catalog_import import NUMBERED_TABLE
-from larder.sources.dump import DumpSource, open_dump
+from larder.sources.dump import DumpSource, open_dump_as_stored
 from larder.sources.scratch import stage
 from larder.sources.stores import Target, open_target
 
@@ -22,7 +22,7 @@ def load_tables(spark: SparkSession, source: DumpSource, target: Target, layout:
 
     Unlike a full import, this reads only the dump columns that the tables and their ids depend on.
     """
-    numbered = number_dump(open_dump(spark, source), layout.columns)
+    numbered = number_dump(open_dump_as_stored(spark, source), layout.columns)
     if len(layout.tables) > 1:
         numbered = stage(numbered, NUMBERED_TABLE)
     return open_target(spark, target).replace_tables(normalize_tables(numbered, layout))
@@ -37,13 +37,14 @@ def number_products(spark: SparkSession, source: DumpSource, target: Target = No
 
     Returns each id with the columns that identify its row.
     """
-    numbered = open_target(spark, target).replace_table(NUMBERED_TABLE, number_dump(open_dump(spark, source)))
-    return numbered.select("id", "code", "url", "product_name", "last_modified_datetime")
+    numbered = number_dump(open_dump_as_stored(spark, source))
+    stored = open_target(spark, target).replace_table(NUMBERED_TABLE, numbered)
+    return stored.select("id", "code", "url", "product_name", "last_modified_datetime")
 
 
 def clean_cells(spark: SparkSession, source: DumpSource, *, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Clean every dump column into one long, all-text table of `id`, `column_name` and `value`."""
-    numbered = stage(number_dump(open_dump(spark, source)), NUMBERED_TABLE)
+    numbered = stage(number_dump(open_dump_as_stored(spark, source)), NUMBERED_TABLE)
     return clean_columns(numbered, Layout.standard(language), keep=["id"])
 
 
@@ -70,7 +71,7 @@ def load_nutritional_values(spark: SparkSession, source: DumpSource, target: Tar
 def load_score_tables(spark: SparkSession, source: DumpSource, target: Target = None) -> DataFrame:
     """Write the tables of processing, environmental and nutrition scores. Returns their columns side by side."""
     layout = STANDARD_LAYOUT.only(*SCORE_TABLES)
-    numbered = stage(number_dump(open_dump(spark, source), layout.columns), NUMBERED_TABLE)
+    numbered = stage(number_dump(open_dump_as_stored(spark, source), layout.columns), NUMBERED_TABLE)
     open_target(spark, target).replace_tables(normalize_tables(numbered, layout))
     return build_table(numbered, layout.columns, layout)
 
@@ -106,5 +107,5 @@ def load_tidy_tags(spark: SparkSession, source: DumpSource, *, language: str = D
     """List the catalog's tags without empty or repeated ones, so that counting a tag's rows counts products."""
     layout = Layout.standard(language, tidy_tags=True)
     lists = layout.of_kind(layout.columns, Kind.LIST)
-    numbered = number_dump(open_dump(spark, source), lists)
+    numbered = number_dump(open_dump_as_stored(spark, source), lists)
     return explode_tags(stack_columns(numbered, lists, ["id"]), layout).withColumnRenamed("value", "tag")

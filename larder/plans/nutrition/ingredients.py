@@ -54,7 +54,7 @@ def approx_frequent_ingredients(
     """
     if not 0 < error < share:
         raise ValueError("the error must lie between 0 and the share")
-    # A sketch of m items misjudges or omits less than 6/m of its mentions; this keeps that below half the error.
+    # A sketch of m items miscounts or omits less than 6/m of its mentions; this keeps that below half the error.
     tracked, cutoff = math.ceil(12 / error), share - error / 2
     mentions = open_catalog(spark, source)["ingredients"].where("ingredients_tags IS NOT NULL")
     total = mentions.count()

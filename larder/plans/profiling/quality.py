@@ -84,7 +84,7 @@ def repeated_barcodes(spark: SparkSession, source: DumpSource) -> DataFrame:
     Rows are compared by their SHA-256 digest, so that their columns need not be shuffled.
     """
     dump = open_dump(spark, source)
-    fields = f"transform({array_of(map(identifier, dump.columns))}, field -> {cells.replace_quotes('field')})"
+    fields = cells.read_fields(array_of(map(identifier, dump.columns)))
     entries = dump.where(has_barcode()).selectExpr(
         f"{cells.trim_punctuation(cells.replace_quotes('code'))} AS code",
         f"{cells.trim_punctuation(cells.replace_quotes('product_name'))} AS name",

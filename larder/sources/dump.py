@@ -6,12 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.errors import DumpError
 from larder.session import apply_defaults
 from larder.sources import filesystem
-from larder.sources.dump_lines import DumpFiles, column_names, scan_lines, split_fields
+from larder.sources.dump_lines import number_lines, store_lines
 from larder.sources.scratch import stage
 from larder.sources.stores import Catalog, FolderStore
+from larder.sources.text_dump import TextDump, scan_tsv
 
 DUMP_TABLE = "product_dump"
 LINES_TABLE = "dump_lines"
@@ -19,41 +19,23 @@ LINES_TABLE = "dump_lines"
 DumpSource = str | DataFrame
 
 
-def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed, tab-separated files, plain or gzipped, with every column as text.
+def open_dump(spark: SparkSession, source: DumpSource) -> DataFrame:
+    """The dump that a job reads, in columnar form.
 
-    Columns are named by the headers, with hyphens as underscores and in lower case, and are matched by name
-    across files.
-
-    Raises:
-        DumpError: If names clash, `code` is missing, or a line has too few or too many fields.
+    `source` is a DataFrame, a folder with a table `product_dump`, a path ending in `.parquet`, or the path of
+    tab-separated files. Those are converted once, since jobs read a dump several times, a few columns at a time.
     """
-    files = DumpFiles(scan_lines(spark, path))
-    report = stage(files.report(), "file_report")
-    damaged = report.where("problem IS NOT NULL").select("file_id", "problem").orderBy("file_id").first()
-    if damaged:
-        raise DumpError(f"cannot load {damaged.file_id}: {damaged.problem}")
-    columns = column_names(report)
-    if not columns:
-        raise DumpError(f"cannot load {path}: there is no header")
-    return split_fields(files.aligned_lines(report, columns), columns)
-
+    dump = open_dump_as_stored(spark, source)
+    return stage(dump.to_columns(), DUMP_TABLE) if isinstance(dump, TextDump) else dump
 
-def open_dump(spark: SparkSession, source: DumpSource, columnar: bool = True) -> DataFrame:
-    """The dump that a job reads.
 
-    `source` is a DataFrame, a folder with a table `product_dump`, a path ending in `.parquet`, or the path of
-    tab-separated files. Most jobs read a dump several times, a few columns at a time, so text is converted to
-    columnar form once unless `columnar` is off.
-    """
+def open_dump_as_stored(spark: SparkSession, source: DumpSource) -> DataFrame | TextDump:
+    """`open_dump` without converting text, for a job that only numbers the rows."""
     apply_defaults(spark)
     if isinstance(source, DataFrame):
         return source
     path = _locate(spark, source, DUMP_TABLE)
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    dump = scan_tsv(spark, path)
-    return stage(dump, DUMP_TABLE) if columnar else dump
+    return spark.read.parquet(path) if path.endswith(".parquet") else scan_tsv(spark, path)
 
 
 def dump_beside(spark: SparkSession, catalog: Catalog, source: DumpSource | None) -> DataFrame:
@@ -67,7 +49,7 @@ def open_dump_lines(spark: SparkSession, source: DumpSource) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     path = _locate(spark, source, LINES_TABLE)
-    return spark.read.parquet(path) if path.endswith(".parquet") else scan_lines(spark, path)
+    return spark.read.parquet(path) if path.endswith(".parquet") else number_lines(store_lines(spark, path))
 
 
 def dump_version(spark: SparkSession, source: DumpSource) -> str:

@@ -12,43 +12,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.errors import DumpError
-from larder.functions import cells
-from larder.functions.sql import array_of, identifier, literal
+from larder.functions.lines import FIELD_COUNT, FIELDS, NAMES
+from larder.functions.sql import array_of, literal
 from larder.operators.joins import Lookup
 from larder.sources.scratch import stage
 
-FIELDS = r"split(line_text, '\t')"
-NAMES = f"transform({FIELDS}, name -> {cells.normalize_header('name')})"
-_FIELDS_AS_READ = f"transform({FIELDS}, field -> {cells.replace_quotes('field')})"
-FIELD_COUNT = r"octet_length(line_text) - octet_length(replace(line_text, '\t', '')) + 1"
-
 LINES_PER_SLICE = 100_000
 # More distinct header names than this mean that the files are not dumps of one kind.
 MAX_COLUMNS = 10_000
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of plain or compressed text files, numbered from 1 in each file. `file_id` is the file's path.
+def store_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of plain or compressed files, with their file's path, their `block` in it and a rising `position`.
 
     A gzipped file can only be unpacked by one task. The lines are therefore stored as they come, and all further
     work, including any retry, reads them in parallel.
     """
-    stored = stage(
-        spark.read.text(path).selectExpr(
-            "struct(_metadata.file_path, _metadata.file_block_start) AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
-        ),
-        "lines",
-    )
-    blocks = stored.groupBy("block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-    lines_through = F.sum("lines").over(Window.partitionBy("block.file_path").orderBy("block.file_block_start"))
-    shifts = blocks.select("block", (lines_through - F.col("lines") - F.col("first") + 1).alias("shift"))
-    return (
-        Lookup(shifts, "block")
-        .attach(stored, F.expr(f"position DIV {LINES_PER_SLICE}"))
-        .selectExpr("block.file_path AS file_id", "position + shift AS line_no", "line_text")
+    located = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
+    return stage(located, "lines")
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """The result of `store_lines` as a table of lines, numbered from 1 in each file."""
+    blocks = stored.groupBy("file_id", "block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = blocks.select("file_id", "block", (lines_through - F.col("lines") - F.col("first") + 1).alias("shift"))
+    shifted = Lookup(shifts, "file_id", "block").attach(stored, F.expr(f"position DIV {LINES_PER_SLICE}"))
+    return shifted.selectExpr("file_id", "position + shift AS line_no", "line_text")
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -110,10 +105,16 @@ class DumpFiles:
         )
 
     def aligned_lines(self, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The data lines of `files` (rows of `report`), with the `places` that `columns` have in their file."""
-        places = f"transform({array_of(map(literal, columns))}, name -> CAST(array_position(names, name) - 1 AS INT))"
+        """The data lines of `files` (rows of `report`), stored with their fields rearranged to be `columns`.
+
+        A column that a file lacks is an empty field.
+        """
+        places = f"transform({array_of(map(literal, columns))}, name -> INT(array_position(names, name)) - 1)"
         layouts = Lookup(files.selectExpr("file_id", "header_line_no", f"{places} AS places"), "file_id")
-        return self._below_header(layouts).select("file_id", "line_no", "line_text", "places")
+        # Passing the fields through a one-element array splits a line once, and not once per column.
+        rearranged = f"transform(array({FIELDS}), fields -> transform(places, place -> get(fields, place)))[0]"
+        aligned = rf"array_join({rearranged}, '\t', '') AS line_text"
+        return stage(self._below_header(layouts).selectExpr("file_id", "line_no", aligned), "aligned_lines")
 
     def _below_header(self, files: Lookup) -> DataFrame:
         return files.attach(self._lines, F.expr(f"line_no DIV {LINES_PER_SLICE}")).where("line_no > header_line_no")
@@ -131,20 +132,3 @@ def column_names(files: DataFrame) -> list[str]:
     if len(names) > MAX_COLUMNS:
         raise DumpError(f"the files' headers name more than {MAX_COLUMNS} different columns")
     return [row.name for row in names]
-
-
-def split_fields(aligned: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The result of `aligned_lines` with its fields in columns, named by `names` in the order of `places`.
-
-    Double quotes become underscores. An empty field is null, and so is a column that a file lacks. The `keep`
-    expressions come first, and may refer to the array `fields`.
-    """
-
-    def field(name: str, place: str) -> str:
-        if name != "code":
-            return f"get(fields, {place})"
-        # Numbering reads the barcode alone, so it is cut out without splitting the rest of the line.
-        return cells.replace_quotes(rf"substring_index(substring_index(line_text, '\t', {place} + 1), '\t', -1)")
-
-    columns = (f"{field(name, f'get(places, {index})')} AS {identifier(name)}" for index, name in enumerate(names))
-    return aligned.selectExpr("*", f"{_FIELDS_AS_READ} AS fields").selectExpr(*keep, *columns)

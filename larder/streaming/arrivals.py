@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.errors import DumpError
+from larder.functions.lines import FIELD_COUNT, NAMES
 from larder.functions.sql import identifier
 from larder.session import apply_defaults
-from larder.sources.dump_lines import FIELDS, NAMES
+from larder.sources.text_dump import TextDump
 
 CHECKPOINT_FOLDER = "checkpoints"
 _POLL_SECONDS = 1
@@ -82,10 +83,6 @@ def _parse_lines(lines: DataFrame, present: DataFrame) -> DataFrame:
     if header is None or len(set(header.names)) < len(header.names):
         raise DumpError("the arriving files need a header whose names do not clash")
     width = len(header.names)
-    checked = f"if(size(fields) = {width}, fields, raise_error('an arriving line does not have {width} fields'))"
-    return (
-        lines.where(F.col("line_text") != header.line_text)
-        .selectExpr(f"{FIELDS} AS fields")
-        .selectExpr(f"{checked} AS fields")
-        .selectExpr(*(f"fields[{place}] AS {identifier(name)}" for place, name in enumerate(header.names)))
-    )
+    checked = f"if({FIELD_COUNT} = {width}, line_text, raise_error('an arriving line does not have {width} fields'))"
+    data_lines = lines.where(F.col("line_text") != header.line_text).selectExpr(f"{checked} AS line_text")
+    return TextDump(data_lines, header.names).to_columns()
