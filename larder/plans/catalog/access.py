@@ -53,10 +53,17 @@ FIBER_BY_GRADE_PARAMETERS = {"country": "France", "min_fiber": 3}
 def query_tables(
     spark: SparkSession, tables: Catalog, sql: str, parameters: Mapping | None = None, prefix: str = TABLE_PREFIX
 ) -> DataFrame:
-    """Run a statement with named parameters, after offering each table to it as the view `<prefix><name>`."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(identifier(prefix + name))
-    return spark.sql(sql, dict(parameters or {}))
+    """Run a statement with named parameters, offering each table to it as the view `<prefix><name>`.
+
+    The views go once the statement is resolved, so that a later statement cannot read the wrong catalog.
+    """
+    try:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(identifier(prefix + name))
+        return spark.sql(sql, dict(parameters or {}))
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(prefix + name)
 
 
 def user_sql_query(

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.errors import MissingTableError
 from larder.session import apply_defaults
 from larder.sources import filesystem
 from larder.sources.dump_lines import number_lines, store_lines
@@ -61,4 +62,8 @@ def dump_version(spark: SparkSession, source: DumpSource) -> str:
 
 def _locate(spark: SparkSession, source: str, table: str) -> str:
     folder = FolderStore(spark, source)
-    return folder.path(table) if table in folder else folder.root
+    if table in folder:
+        return folder.path(table)
+    if not folder.root.endswith(".parquet") and filesystem.listing(spark, folder.path("*")):
+        raise MissingTableError(f"{folder.root} holds Parquet data, but no table {table}")
+    return folder.root
