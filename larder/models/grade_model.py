@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import TrainingError
-from larder.functions.sql import array_of, identifier, literal, number
+from larder.functions.sql import array_of, literal
 from larder.models.features import LABEL, impute_means
 from larder.models.linear import linear_combination
+from larder.models.logistic import fit_logistic
 from larder.sources.literals import literal_table
 
 PREDICTION = "predicted_nutriscore_grade"
@@ -22,10 +20,6 @@ INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "grade string, feature string, weight double, fill_mean double, training_rows bigint"
 
 MAX_ITERATIONS = 1000
-# The fit stops once the gradient, or the recent progress, is this small relative to the objective.
-TOLERANCE = 1e-4
-# Along an axis whose squared deviations add up to less than this, the penalty holds every weight at zero.
-_NEGLIGIBLE_SPREAD = 1e-6
 
 
 @dataclass(frozen=True)
@@ -79,9 +73,7 @@ def fit_grade_model(
 ) -> GradeModel:
     """Minimise the summed log-loss plus `penalty` times half the sum of squared weights; intercepts go free.
 
-    The features are the keys of `fill_means`. Nutrients are strongly correlated, which costs the optimiser many
-    passes over the data, so the fit runs on their principal axes. A rotation changes neither the loss nor the
-    penalty: turning the weights back gives the very same model.
+    The features are the keys of `fill_means`, and the model knows the grades that occur in `train`.
 
     Raises:
         TrainingError: If there are no rows, or a feature has no mean.
@@ -90,38 +82,12 @@ def fit_grade_model(
     unknown = [feature for feature in features if fill_means[feature] is None]
     if unknown:
         raise TrainingError(f"no graded product has a value for {', '.join(unknown)}")
-    filled = impute_means(train.select(LABEL, *features), fill_means)
-    rows, grades, scatter = _summarise(filled, fill_means)
-
-    if len(grades) == 1:
-        weights, intercepts = np.zeros((1, len(features))), np.zeros(1)
-    else:
-        spreads, axes = np.linalg.eigh(scatter)
-        axes = (axes * (np.abs(spreads) >= _NEGLIGIBLE_SPREAD)).T
-        fitted = LogisticRegression(
-            family="multinomial", regParam=penalty / rows, standardization=False, maxIter=max_iterations, tol=TOLERANCE
-        ).fit(_as_vectors(filled, grades, features, axes))
-        weights, intercepts = fitted.coefficientMatrix.toArray() @ axes, fitted.interceptVector.toArray()
-
-    terms = np.column_stack([weights, intercepts]).tolist()
-    by_grade = {grade: dict(zip([*features, INTERCEPT], row)) for grade, row in zip(grades, terms)}
-    return GradeModel(by_grade, dict(fill_means), rows)
-
-
-def _summarise(filled: DataFrame, means: Mapping[str, float]) -> tuple[int, list[str], np.ndarray]:
-    """The number of rows, the grades that occur, and the features' summed products of deviations."""
-    terms = ["1D", *(f"({identifier(feature)} - {number(mean)})" for feature, mean in means.items())]
-    sums = array_of(array_of(f"sum({min(x, y)} * {max(x, y)})" for y in terms) for x in terms)
-    by_grade = dict(filled.groupBy(LABEL).agg(F.expr(sums).alias("sums")).collect())
-    if not by_grade:
+    sizes = dict(sorted(train.groupBy(LABEL).count().collect()))
+    if not sizes:
         raise TrainingError("there is no graded product to train on")
-    grades = sorted(by_grade)
-    total = np.sum([by_grade[grade] for grade in grades], axis=0)
-    rows, offsets = round(total[0, 0]), total[0, 1:]
-    return rows, grades, total[1:, 1:] - np.outer(offsets, offsets) / rows
 
-
-def _as_vectors(filled: DataFrame, grades: Sequence[str], features: Sequence[str], axes: np.ndarray) -> DataFrame:
-    label = F.expr(f"DOUBLE(array_position({array_of(map(literal, grades))}, {LABEL}) - 1)")
-    rotated = F.expr(array_of(linear_combination(features, axis) for axis in axes))
-    return filled.select(label.alias("label"), array_to_vector(rotated).alias("features"))
+    label = f"INT(array_position({array_of(map(literal, sizes))}, {LABEL})) - 1 AS label"
+    filled = impute_means(train.selectExpr(label, *features), fill_means)
+    weights = fit_logistic(filled, len(sizes), penalty, max_iterations)
+    by_grade = {grade: dict(zip([*features, INTERCEPT], row)) for grade, row in zip(sizes, weights.tolist())}
+    return GradeModel(by_grade, dict(fill_means), sum(sizes.values()))

@@ -15,6 +15,13 @@ PERFORMANCE_DEFAULTS = {
     "spark.sql.codegen.maxFields": "32",
 }
 
+# For sessions that Larder starts itself.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # An import compiles a few hundred classes, and uses many of them again for the next table.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set each of `PERFORMANCE_DEFAULTS` unless the session already has a value for it."""
@@ -25,7 +32,7 @@ def apply_defaults(spark: SparkSession) -> None:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the cluster is whatever `spark-submit` chose."""
-    builder = SparkSession.builder.appName("larder").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("larder").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

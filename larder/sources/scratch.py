@@ -12,7 +12,7 @@ from larder.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks read back what few tasks have written.
-ROW_GROUP_BYTES = 8 * 1024 * 1024
+ROW_GROUP_LIMITS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.block.row.count.limit": 100_000}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,5 +46,5 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     columns they need.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    df.write.options(**ROW_GROUP_LIMITS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ class ExactModel:
         self._train = train
         self._truth = (train[LABEL].to_numpy()[:, None] == self.grades).astype(float)
         self.weights = np.zeros((len(self.grades), len(FEATURES) + 1))
-        for _ in range(30):
+        for _ in range(80):
             step = self._newton_step()
             while self.objective(self.weights - step) > self.objective(self.weights):
                 step /= 2
@@ -41,7 +41,8 @@ class ExactModel:
         gradient = (fitted - self._truth).T @ design + self.weights * penalised
         curvature = np.einsum("na,ab->nab", fitted, np.eye(len(self.grades))) - np.einsum("na,nb->nab", fitted, fitted)
         hessian = np.einsum("nab,ni,nj->aibj", curvature, design, design, optimize=True).reshape(gradient.size, -1)
-        step = np.linalg.lstsq(hessian + np.diag(penalised.ravel()), gradient.ravel(), rcond=1e-14)[0]
+        hessian += np.diag(penalised.ravel() + 1e-9 + 1e-13 * np.diag(hessian))
+        step = np.linalg.solve(hessian, gradient.ravel())
         return step.reshape(gradient.shape)
 
 
