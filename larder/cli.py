@@ -1,6 +1,6 @@
 """The command line: `python -m larder <job> <source> [<target>] [options]`.
 
-A job's parameters are its options, so `python -m larder <job> --help` always tells the truth.
+Commands, options and help texts are derived from the jobs' signatures and docstrings.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from larder import streaming
@@ -66,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
             for setting in _ARRIVAL_SETTINGS:
                 _add_option(command, setting.name, setting.type, setting.default)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-        command.add_argument("--csv", metavar="FOLDER", help="export the whole result there, replacing its contents")
+        command.add_argument("--csv", metavar="FOLDER", help="export the whole result to FOLDER/<job>")
     return parser
 
 
@@ -89,9 +90,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["source"] = Arrivals(arguments["source"], **settings)
     try:
         result = JOBS[name](build_session(), **arguments)
-    except (DumpError, LayoutError, MissingTableError, TrainingError) as error:
-        parser.exit(1, f"larder: {error.args[0]}\n")
+    except (AnalysisException, DumpError, LayoutError, MissingTableError, TrainingError) as error:
+        parser.exit(1, f"larder: {error}\n")
     if csv_folder:
-        export_csv(result, csv_folder)
+        export_csv(result, f"{csv_folder}/{name}")
     if rows_shown:
         result.show(rows_shown, truncate=60)

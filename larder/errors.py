@@ -12,6 +12,9 @@ class LayoutError(ValueError):
 class MissingTableError(KeyError):
     """A catalog lacks a table that a job reads."""
 
+    def __str__(self) -> str:
+        return str(self.args[0])
+
 
 class TrainingError(ValueError):
     """The data cannot support the requested model."""

@@ -15,6 +15,7 @@ from larder.operators.quantiles import QUARTILES, describe_columns, describe_val
 from larder.operators.ranking import top_k, top_k_per_group
 from larder.operators.reshape import spread_columns, stack_columns
 from larder.sources.dump import DumpSource, open_dump
+from larder.sources.scratch import stage
 from larder.sources.stores import CatalogSource, open_catalog
 
 MINERALS = ("iron_100g", "calcium_100g")
@@ -84,7 +85,8 @@ def nutrient_rich_products(
 
     The null category can take one of the places, but its products are not listed.
     """
-    rich = _categorised(spark, source).where(F.col(nutrient) > threshold)
+    products = _categorised(spark, source).select("id", "category", "product_name", nutrient)
+    rich = stage(products.where(F.col(nutrient) > threshold), "rich_products")
     leading = top_k(rich.groupBy("category").count(), "count", k, ["category"])
     listed = rich.join(leading, "category", "left_semi").orderBy("category", F.desc(nutrient), "id")
     return listed.select("category", "product_name", F.col(nutrient).alias(f"{short_name(nutrient)}_content"))

@@ -1,6 +1,7 @@
 """Headed CSV exports that read back without loss.
 
 Fields are quoted where needed and embedded quotes are doubled. Null is an empty field and empty text is `""`.
+Times are written as a dump gives them: in UTC, to the second.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
