@@ -13,3 +13,8 @@ NAMES = f"transform({FIELDS}, name -> {cells.normalize_header('name')})"
 def field_at(place: int) -> str:
     """One field as it is read, counted from 0, cut out without splitting the rest of the line."""
     return cells.replace_quotes(rf"substring_index(substring_index(line_text, '\t', {place + 1}), '\t', -1)")
+
+
+def first_fields(count: int) -> str:
+    """The array of the first `count` fields as they are read."""
+    return cells.read_fields(rf"split(substring_index(line_text, '\t', {count}), '\t')")

@@ -6,7 +6,7 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from larder.sources.text_dump import TextDump, split_fields
 
 PARSERS = {Kind.NUMBER: cells.parse_number, Kind.INTEGER: cells.parse_integer, Kind.TIME: cells.parse_time}
 
+# A dump starts with names, contributors and edit times.
+FIELDS_THAT_TELL_EDITS_APART = 16
+
 
 def as_read(dump: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The chosen columns with empty fields as null and double quotes as underscores."""
@@ -49,22 +52,32 @@ def number_dump(dump: DataFrame | TextDump, columns: Sequence[str] | None = None
     require_columns(dump.columns, ["code", *columns])
     order = ["code", *(column for column in dump.columns if column != "code")]
     order = order[: max(map(order.index, columns)) + 1]
-    if isinstance(dump, TextDump):
-        # Lines are far cheaper to shuffle than their fields, so they are split only once they are numbered.
-        places = {name: place for place, name in enumerate(dump.columns)}
-        code, *tiebreak = _sort_keys([lines.field_at(places[name]) for name in order], lines.FIELDS_AS_READ)
-        numbered = assign_row_ids(dump.lines, code, tiebreak)
-        return split_fields(numbered, {name: places[name] for name in columns}, keep=["id"])
+    return (_number_lines if isinstance(dump, TextDump) else _number_rows)(dump, order, columns)
+
+
+def _number_rows(dump: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     names = [identifier(name) for name in order]
-    code, *tiebreak = _sort_keys(list(map(cells.replace_quotes, names)), cells.read_fields(array_of(names)))
+    fields = [cells.replace_quotes(name) for name in names]
+    code, *tiebreak = _sort_keys(fields, lambda count: cells.read_fields(array_of(names[:count])))
     return assign_row_ids(dump.selectExpr(*names), code, tiebreak, columns=_read_expressions(columns))
 
 
-def _sort_keys(fields: list[str], all_fields: str) -> list[str]:
-    """The first few fields settle nearly every comparison. The rest share one key, which keeps the plan small."""
+def _number_lines(dump: TextDump, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Lines are far cheaper to shuffle than their fields, so they are split only once they are numbered."""
+    places = {name: place for place, name in enumerate(dump.columns)}
+    code, *tiebreak = _sort_keys([lines.field_at(places[name]) for name in order], lines.first_fields)
+    numbered = assign_row_ids(dump.lines, code, tiebreak)
+    return split_fields(numbered, {name: places[name] for name in columns}, keep=["id"])
+
+
+def _sort_keys(fields: list[str], first_fields: Callable[[int], str]) -> list[str]:
+    """Keys that order rows by all `fields`: the leading ones singly, then two arrays, which keeps the plan small.
+
+    A sort evaluates a key only where the earlier ones tie, so the array of all fields is built only for near copies.
+    """
     leading = fields[: max(KEY_DEPTHS)]
-    nulls_last = f"transform({all_fields}, text -> struct(text IS NULL AS is_null, text))"
-    return leading if leading == fields else [*leading, nulls_last]
+    counts = sorted({min(len(fields), FIELDS_THAT_TELL_EDITS_APART), len(fields)} - {len(leading)})
+    return leading + [f"transform({first_fields(count)}, text -> struct(text IS NULL, text))" for count in counts]
 
 
 def clean_value(column: str, layout: Layout) -> str:

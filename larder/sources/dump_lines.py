@@ -47,19 +47,17 @@ def number_lines(stored: DataFrame) -> DataFrame:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: `header_line_no`, the header's `raw_names` and the column `names` that they give."""
+    """One row per file: `header_line_no`, the header's `raw_names` and the column `names` that they give.
+
+    The line numbers are looked at first, so that the scan of the texts can skip nearly all data lines.
+    """
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     latest_header = first_lines.agg(F.max("line_no")).first()[0]
     return (
         lines.where(F.col("line_no") <= F.lit(latest_header))
         .groupBy("file_id")
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("line_text"))
-        .selectExpr(
-            "file_id",
-            "header_line_no",
-            f"{FIELDS} AS raw_names",
-            f"{NAMES} AS names",
-        )
+        .selectExpr("file_id", "header_line_no", f"{FIELDS} AS raw_names", f"{NAMES} AS names")
     )
 
 
