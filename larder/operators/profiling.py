@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from larder.concurrency import for_each
 from larder.functions.sql import array_of, identifier, literal
 from larder.layout import STANDARD_LAYOUT, Kind, Layout
 from larder.operators.cleaning import clean_columns, list_items, raw_cells
 from larder.operators.reshape import stack_columns, stack_tables, union_all, with_placeholders
 from larder.sources.scratch import stage
-from larder.sources.stores import Catalog
+from larder.sources.stores import Catalog, map_tables
 
 
 def value_counts(cells: DataFrame) -> DataFrame:
@@ -114,5 +113,5 @@ def summarise_tables(spark: SparkSession, tables: Catalog, summary: Callable[[Da
 
     The summaries run as separate jobs side by side. In one plan, every task would carry the scans of all tables.
     """
-    parts = for_each(spark, tables, lambda name: stack_tables({name: summary(tables[name])}).toArrow())
+    parts = map_tables(spark, tables, lambda name, table: stack_tables({name: summary(table)}).toArrow())
     return spark.createDataFrame(pa.concat_tables(parts.values(), promote_options="default"))

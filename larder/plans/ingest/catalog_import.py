@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.concurrency import for_each
 from larder.functions.sql import identifier
 from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Layout, require_columns
-from larder.operators.normalize import build_table, clean_value, normalize_tables, number_dump
+from larder.operators.normalize import clean_value, normalize_tables, number_dump
 from larder.operators.profiling import column_statistics, id_statistics, row_counts, summarise_tables
 from larder.operators.reshape import scan_cells, stack_tables
 from larder.sources.csv_export import export_tables
 from larder.sources.dump import DumpSource, dump_version, open_dump_as_stored
 from larder.sources.literals import literal_table
 from larder.sources.scratch import output_path, stage
-from larder.sources.stores import TABLE_PREFIX, FolderStore, NamedStore, table_names
+from larder.sources.stores import TABLE_PREFIX, FolderStore, NamedStore, map_tables, table_names
 
 RAW_FOLDER = "raw"
 EXPORT_FOLDER = "export"
@@ -37,19 +36,16 @@ def import_tables(
         require_columns(dump.columns, layout.columns)
         raw.replace_table(NUMBERED_TABLE, number_dump(dump))
         raw.seal(NUMBERED_TABLE, version)
-    numbered = raw[NUMBERED_TABLE]
-    require_columns(numbered.columns, layout.columns)
 
-    def finish(name: str) -> DataFrame:
+    def finish(name: str, table: DataFrame) -> DataFrame:
         rules = [(layout.kind(column).value, clean_value(column, layout)) for column in layout.tables[name]]
         recipe = repr((version, rules, layout.tidy_tags))
         if not (resume and store.is_sealed(name, recipe)):
-            store.replace_table(name, build_table(numbered, layout.tables[name], layout))
+            store.replace_table(name, table)
             store.seal(name, recipe)
         return store[name]
 
-    widest_first = sorted(layout.tables, key=lambda name: -len(layout.tables[name]))
-    return for_each(spark, widest_first, finish)
+    return map_tables(spark, normalize_tables(raw[NUMBERED_TABLE], layout), finish)
 
 
 def import_catalog(

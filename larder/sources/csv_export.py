@@ -11,8 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larder.concurrency import for_each
-from larder.sources.stores import Catalog
+from larder.sources.stores import Catalog, map_tables
 
 _DIALECT = {
     "header": True,
@@ -37,7 +36,7 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> DataFra
 
 def export_tables(spark: SparkSession, tables: Catalog, folder: str) -> dict[str, DataFrame]:
     """Export each table to `<folder>/<name>` in id order, and return scans of the exports."""
-    return for_each(spark, tables, lambda name: export_csv(tables[name], f"{folder}/{name}", order_by="id"))
+    return map_tables(spark, tables, lambda name, table: export_csv(table, f"{folder}/{name}", order_by="id"))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

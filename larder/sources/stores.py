@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from abc import abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.concurrency import for_each
+from larder.concurrency import Result, for_each
 from larder.errors import MissingTableError
 from larder.functions.sql import identifier
 from larder.session import apply_defaults
@@ -22,6 +22,13 @@ Catalog = Mapping[str, DataFrame]
 CatalogSource = str | Catalog
 
 
+def map_tables(spark: SparkSession, tables: Catalog, action: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
+    """Run `action` on all tables side by side. The widest start first, so that none of them ends up running alone."""
+    widest_first = sorted(tables, key=lambda name: -len(tables[name].columns))
+    results = for_each(spark, widest_first, lambda name: action(name, tables[name]))
+    return {name: results[name] for name in tables}
+
+
 class TableStore(Mapping[str, DataFrame]):
     """A catalog whose tables can also be written."""
 
@@ -34,7 +41,7 @@ class TableStore(Mapping[str, DataFrame]):
 
     def replace_tables(self, tables: Catalog) -> dict[str, DataFrame]:
         """Store several tables side by side, and return the stored tables once every write has ended."""
-        return for_each(self.spark, tables, lambda name: self.replace_table(name, tables[name]))
+        return map_tables(self.spark, tables, self.replace_table)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
