@@ -47,10 +47,21 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. An existing folder is refused, never adopted."""
-    storage, location = _locate(spark, path)
-    if storage.exists(location):
-        raise FileExistsError(path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
+class OwnedFolder:
+    """A folder made by this object, and so the only kind that may be removed. An existing one is never adopted."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._storage, self._location = _locate(spark, path)
+        if self._storage.exists(self._location):
+            raise FileExistsError(path)
+        self._storage.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._storage.delete(self._location, True)
+        self._storage.cancelDeleteOnExit(self._location)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._storage.deleteOnExit(self._location)

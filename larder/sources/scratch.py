@@ -8,11 +8,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources import filesystem
+from larder.session import session_settings
+from larder.sources.filesystem import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks read back what few tasks have written.
 ROW_GROUP_LIMITS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.block.row.count.limit": 100_000}
+# For one step of a long computation: hot join keys are split, and shuffle files go once the step's table is written.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,11 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_folder(spark: SparkSession) -> OwnedFolder:
+    folder = OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/larder-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    return folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/larder-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return f"{folder}/{label}"
+    return f"{_scratch_folder(spark).path}/{label}"
 
 
 def output_path(spark: SparkSession, target: str | None) -> str:
@@ -45,6 +55,39 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, freezes anything that depends on partitioning, and lets later steps read only the
     columns they need.
     """
-    path = scratch_path(df.sparkSession, label)
+    return _write_and_read(df, scratch_path(df.sparkSession, label))
+
+
+class Workspace:
+    """The staged tables of one computation. They are removed when its `with` block ends, or sooner on request."""
+
+    def __init__(self) -> None:
+        self._tables: dict[int, tuple[DataFrame, OwnedFolder]] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*(table for table, _ in self._tables.values()))
+
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Compute `df` once and return it as a scan that is valid until it is released."""
+        folder = _scratch_folder(df.sparkSession)
+        with session_settings(df.sparkSession, STEP_SETTINGS):
+            table = _write_and_read(df, f"{folder.path}/{label}")
+        self._tables[id(table)] = table, folder
+        return table
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Stage the computation's result, which lasts until the application ends."""
+        return self._tables.pop(id(self.stage(df, label)))[0]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `stage` returned and that nothing will read again."""
+        for table in tables:
+            self._tables.pop(id(table))[1].remove()
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.options(**ROW_GROUP_LIMITS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
