@@ -7,6 +7,7 @@ ways give exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
 from __future__ import annotations
 
+import codecs
 import os
 from pathlib import Path
 
@@ -22,13 +23,18 @@ from larder.llm.arrays import binary_rows, blocks, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BLOCK_BYTES = 4 << 20
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_BYTES = 24 << 20
 
 _SPACES, _STOPS = " \n", ".,;:!?"
 # The last byte but one of every white-space character beyond ASCII.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # The library needs about a hundred bytes of memory per byte that it encodes.
-_LIBRARY_BYTES = 128 << 10
+_LIBRARY_BYTES = 32 << 10
+# Latin, Greek or Cyrillic letters after at most one space, which a byte-level tokenizer passes to its model in one go.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# Its vocabulary spells the bytes that are not printable in Latin-1 as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -64,14 +70,24 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words.cast(pa.string()))])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD).to_numpy(False)
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        learned = [self._encode_plain(plain), self._encode_each(other.cast(pa.string()))]
+        word_ids = pa.concat_arrays([self._word_ids, *learned])
         # Frequent words turn up early, so a full memory simply stops learning.
-        if len(self._words) < MAX_REMEMBERED_WORDS and self._words.nbytes < 32 * MAX_REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+        if self._words.nbytes + self._word_ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, plain, other]), word_ids
         return word_ids.take(places)
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Going straight to the model takes a quarter of the time of the tokenizer's whole pipeline."""
+        spelled, _ = codecs.charmap_decode(b"\0".join(words.to_numpy(False)), "strict", _BYTE_SPELLINGS)
+        tokenize, separator = self._tokenizer.model.tokenize, _BYTE_SPELLINGS[0]
+        ids = ([token.id for token in tokenize(word)] for word in spelled.split(separator) if word)
+        return pa.array(ids, self._word_ids.type)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._word_ids[:0]]
         for block in blocks(texts, _LIBRARY_BYTES):
@@ -83,11 +99,10 @@ class Encoder:
 def _respects_word_ends(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    reaches_across = any(
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(_SPACES + _STOPS)
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return is_plain and tokenizer.normalizer is None and not reaches_across
+    added = tokenizer.get_added_tokens_decoder().values()
+    reaches_out = any(token.lstrip or token.rstrip or token.single_word for token in added)
+    looks_like_text = any(token.content.isalpha() or set(token.content) & set(_SPACES + _STOPS) for token in added)
+    return is_plain and tokenizer.normalizer is None and not reaches_out and not looks_like_text
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
