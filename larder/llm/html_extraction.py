@@ -206,14 +206,19 @@ def _furniture(page: Page) -> set[Element]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements that hold most of the page's text and its first `<main>`, `<article>` or `<h1>`."""
+    """The elements that hold most of the page's text and its first `<main>`, `<article>` or `<h1>`.
+
+    A page without these can still lie almost wholly inside one form.
+    """
     chars = Counter()
     for block in page.blocks:
         chars[block[0][0].block] += sum(len(text) for _, text in block)
     _add_to_ancestors(page, chars)
     first_of = {element.tag: element for element in reversed(page.elements) if element.tag in _LANDMARK_TAGS}
-    around = {element for landmark in first_of.values() for element in _lineage(landmark)}
-    return {element for element in around if 2 * chars[element] > chars[page.elements[0]]}
+    total = chars[page.elements[0]]
+    if not first_of:
+        return {element for element in chars if element.tag == "form" and chars[element] > max(0.9 * total, 200)}
+    return {element for landmark in first_of.values() for element in _lineage(landmark) if 2 * chars[element] > total}
 
 
 def _may_wrap(element: Element, words: set[str]) -> bool:
