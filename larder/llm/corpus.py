@@ -40,9 +40,12 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def unwrap(attached: DataFrame, **results: Column) -> DataFrame:
     """The columns inside `row` and then `results`. A result takes the place of a column with its name."""
+    # Results are computed first. Beside the row's columns, Spark would let those shadow the names that lambdas use.
+    computed = attached.select("row", *(value.alias(name) for name, value in results.items()))
+    unplaced = {name: F.col(name) for name in results}
     names = attached.schema["row"].dataType.names
-    columns = [results.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
-    return attached.select(*columns, *(value.alias(name) for name, value in results.items()))
+    columns = [unplaced.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
+    return computed.select(*columns, *unplaced.values())
 
 
 def computed_once(value: Column) -> Column:
