@@ -7,8 +7,8 @@ import numpy as np
 from larder.llm.arrays import mix
 
 HASHED_DIMENSIONS = 256
-CURVE_DIMENSIONS = 6
-BITS_PER_DIMENSION = 10
+CURVE_DIMENSIONS = 10
+BITS_PER_DIMENSION = 6
 
 
 def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
