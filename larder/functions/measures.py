@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import math
+from fractions import Fraction
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ten decimal places, and room for any amount below 1e15.
-_EXACT_AMOUNT = "decimal(25, 10)"
+# Amounts are summed in bands of this many powers of ten. Scaled to its band, any double fits a decimal exactly.
+_BAND_DIGITS = 8
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:
@@ -16,32 +18,30 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def round_measure(measure: Column, scale: int = 2) -> Column:
-    """The measure as a double rounded to `scale` places, halves away from zero."""
-    return F.round(measure, scale).cast("double")
+def exact_means(df: DataFrame, key: str, amount: str, cap: float, scale: int = 2) -> DataFrame:
+    """Per `key`: its `mean` rounded to `scale` places, halves away from zero, and whether it is `within_cap` unrounded.
 
-
-class ExactMean:
-    """Aggregates over the mean of amounts that are each taken as a decimal with ten places.
-
-    A floating-point mean can land on either side of a threshold or of a rounding half, depending on
-    partitioning. These cannot. Only a group with an amount too large for a decimal falls back to floating point.
+    Each finite amount counts as a decimal with ten places, and keys without one are absent. A floating-point mean can
+    land on either side of the cap or of a rounding half, depending on partitioning. This one cannot, however large
+    the amounts are: Spark sums each band of magnitudes as decimals, and a key's few sums are combined as fractions.
     """
-
-    def __init__(self, amount: str):
-        exact = F.col(amount).try_cast(_EXACT_AMOUNT)
-        self._total = F.sum(exact)
-        self._count = F.count(amount)
-        self._is_exact = F.count(exact) == self._count
-        self._approximate = F.avg(amount)
-
-    def at_most(self, cap: float) -> Column:
-        """Whether the unrounded mean is at most `cap`; null for a group without amounts."""
-        within_cap = self._total <= self._count * F.lit(Decimal(str(cap)))
-        return F.when(self._is_exact, within_cap).otherwise(self._approximate <= cap)
-
-    def rounded(self) -> Column:
-        """The mean rounded to two places. Cutting it off after the third place first cannot change that."""
-        thousandth = F.lit(Decimal("0.001"))
-        truncated = F.call_function("div", self._total, self._count * thousandth) * thousandth
-        return F.when(self._is_exact, round_measure(truncated)).otherwise(round_measure(self._approximate))
+    exact_cap, band_size = Fraction(str(cap)), 10**_BAND_DIGITS
+
+    def judge(bands: list[dict]) -> tuple[float, bool]:
+        total = sum(Fraction(band["total"]) * band_size ** band["band"] for band in bands)
+        mean = total / sum(band["count"] for band in bands)
+        units = math.floor(abs(mean) * 10**scale + Fraction(1, 2))
+        return (units if mean >= 0 else -units) / 10**scale, mean <= exact_cap
+
+    @F.arrow_udf("mean double, within_cap boolean")
+    def combine(keys: pa.Array) -> pa.Array:
+        return pa.array(map(judge, keys.to_pylist()), pa.struct({"mean": pa.float64(), "within_cap": pa.bool_()}))
+
+    written = F.split(F.col(amount).cast("string"), "E")
+    exponent = F.coalesce(F.get(written, 1).cast("int"), F.lit(0))
+    band = F.greatest(F.floor(exponent / _BAND_DIGITS) - 1, F.lit(0))
+    scaled = F.concat_ws("E", written[0], exponent - band * _BAND_DIGITS).cast("decimal(38, 10)")
+    finite = df.where(F.abs(amount) < math.inf)
+    sums = finite.groupBy(key, band.alias("band")).agg(F.sum(scaled).alias("total"), F.count("*").alias("count"))
+    bands = sums.groupBy(key).agg(F.collect_list(F.struct("band", "total", "count")).alias("bands"))
+    return bands.select(key, F.inline(F.array(combine("bands"))))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.measures import ExactMean
+from larder.functions.measures import exact_means
 from larder.nutrients import SUGARS, short_name
 from larder.operators.joins import dedup_tags, join_tagged
 from larder.operators.ranking import top_k
@@ -19,10 +19,8 @@ BRANDS = ("tavrelune", "3-plomvik", "ozkaret")
 
 def _brands_within_cap(catalog: Catalog, nutrient: str, cap: float) -> DataFrame:
     """Each `brand` whose exact mean is at most `cap`, with that `mean` rounded to two places."""
-    mean = ExactMean(nutrient)
-    known = join_tagged(catalog, "brands_infos", "brand", "nutritional_values").where(F.col(nutrient).isNotNull())
-    brands = known.groupBy("brand").agg(mean.at_most(cap).alias("qualifies"), mean.rounded().alias("mean"))
-    return brands.where("qualifies").drop("qualifies")
+    amounts = join_tagged(catalog, "brands_infos", "brand", "nutritional_values")
+    return exact_means(amounts, "brand", nutrient, cap).where("within_cap").drop("within_cap")
 
 
 def brands_under_sugar_cap(
