@@ -8,21 +8,23 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder import streaming
-from larder.errors import DumpError, LayoutError, MissingTableError, TrainingError
+from larder.errors import LarderError
 from larder.plans import catalog, environment, full_study, grading, ingest, nutrition, profiling
 from larder.session import build_session
 from larder.sources.csv_export import export_csv
 from larder.streaming.arrivals import Arrivals
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name)
     for package in (ingest, profiling, catalog, nutrition, environment, grading, full_study, streaming)
     for name in package.__all__
@@ -49,11 +51,11 @@ _READERS = {
 _ARRIVAL_SETTINGS = [field for field in fields(Arrivals) if field.name != "path"]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="larder", description="Import, profile and analyse food product catalogs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -80,17 +82,17 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, de
     command.add_argument(f"--{name.replace('_', '-')}", **reader, **presence)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Jobs = JOBS) -> None:
+    """Run one job, in `spark` or else in a session of its own, and print the start of its result."""
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
     name, rows_shown, csv_folder = (arguments.pop(key) for key in ("job", "show", "csv"))
     if name in streaming.__all__:
         settings = {setting.name: arguments.pop(setting.name) for setting in _ARRIVAL_SETTINGS}
         arguments["source"] = Arrivals(arguments["source"], **settings)
     try:
-        result = JOBS[name](build_session(), **arguments)
-    except (AnalysisException, DumpError, LayoutError, MissingTableError, TrainingError) as error:
+        result = jobs[name](spark or build_session(), **arguments)
+    except (AnalysisException, LarderError) as error:
         parser.exit(1, f"larder: {error}\n")
     if csv_folder:
         export_csv(result, f"{csv_folder}/{name}")

@@ -1,20 +1,32 @@
 """Errors that tell a user what is wrong with their input."""
 
 
-class DumpError(ValueError):
+class LarderError(Exception):
+    """Anything that the user can mend. The command line reports it in one line."""
+
+
+class ChoiceError(LarderError, ValueError):
+    """An option names something that does not exist."""
+
+
+class DumpError(LarderError, ValueError):
     """A dump cannot be loaded as it is."""
 
 
-class LayoutError(ValueError):
+class LayoutError(LarderError, ValueError):
     """A table layout is malformed or does not fit the dump."""
 
 
-class MissingTableError(KeyError):
+class MissingTableError(LarderError, KeyError):
     """A catalog lacks a table that a job reads."""
 
     def __str__(self) -> str:
         return str(self.args[0])
 
 
-class TrainingError(ValueError):
+class MixedCatalogError(LarderError, ValueError):
+    """A job would read tables that come from different imports, in which the same id means different products."""
+
+
+class TrainingError(LarderError, ValueError):
     """The data cannot support the requested model."""

@@ -65,8 +65,9 @@ def _number_rows(dump: DataFrame, order: Sequence[str], columns: Sequence[str])
 def _number_lines(dump: TextDump, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Lines are far cheaper to shuffle than their fields, so they are split only once they are numbered."""
     places = {name: place for place, name in enumerate(dump.columns)}
-    code, *tiebreak = _sort_keys([lines.field_at(places[name]) for name in order], lines.first_fields)
-    numbered = assign_row_ids(dump.lines, code, tiebreak)
+    fields = ["code", *(lines.field_at(places[name]) for name in order[1:])]
+    code, *tiebreak = _sort_keys(fields, lines.first_fields)
+    numbered = assign_row_ids(dump.lines, code, tiebreak, columns=["line_text"])
     return split_fields(numbered, {name: places[name] for name in columns}, keep=["id"])
 
 

@@ -54,7 +54,7 @@ def assign_row_ids(
     outputs = [F.expr(column) for column in columns or map(identifier, df.columns)]
 
     rows = df.count()
-    tasks = _task_count(rows, df.sparkSession.sparkContext.defaultParallelism)
+    tasks = task_count(rows, df.sparkSession.sparkContext.defaultParallelism, MIN_ROWS_PER_RANGE)
     fair_share = math.ceil(rows / tasks)
     for depth in KEY_DEPTHS:
         ranges = _cut_into_ranges(df, keys[:depth], rows, tasks)
@@ -74,8 +74,9 @@ def assign_row_ids(
     )
 
 
-def _task_count(rows: int, parallelism: int) -> int:
-    to_fill_cluster = min(parallelism, rows // MIN_ROWS_PER_RANGE)
+def task_count(rows: int, parallelism: int, min_rows: int) -> int:
+    """Into how many ranges to cut so many dump rows: enough to fit in memory, and to fill the cluster if that pays."""
+    to_fill_cluster = min(parallelism, rows // min_rows)
     to_fit_memory = math.ceil(rows / MAX_ROWS_PER_RANGE)
     return min(MAX_RANGES, max(1, to_fill_cluster, to_fit_memory))
 

@@ -88,10 +88,11 @@ def id_statistics(table: DataFrame) -> DataFrame:
     )
 
 
-def column_statistics(table: DataFrame) -> DataFrame:
+def column_statistics(table: DataFrame, *totals: str) -> DataFrame:
     """One row per `column_name` other than `id`, from one pass over the table.
 
-    It holds `row_count`, `filled_count`, the `empty_count` and `char_count` of texts, and `max_number`.
+    It holds `row_count`, `filled_count`, the `empty_count` and `char_count` of texts, and `max_number`. `totals` are
+    further SQL aggregates to take in the same pass.
     """
 
     def statistics(field: StructField) -> str:
@@ -105,7 +106,8 @@ def column_statistics(table: DataFrame) -> DataFrame:
             {char_count} AS char_count, DOUBLE({max_number}) AS max_number)"""
 
     columns = array_of(statistics(field) for field in table.schema if field.name != "id")
-    return table.selectExpr("count(*) AS row_count", f"{columns} AS columns").selectExpr("row_count", "inline(columns)")
+    summary = table.selectExpr("count(*) AS row_count", *totals, f"{columns} AS columns")
+    return summary.selectExpr("* EXCEPT (columns)", "inline(columns)")
 
 
 def summarise_tables(spark: SparkSession, tables: Catalog, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:

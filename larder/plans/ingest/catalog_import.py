@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.sql import identifier
-from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Layout, require_columns
+from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Kind, Layout, require_columns
 from larder.operators.normalize import clean_value, normalize_tables, number_dump
 from larder.operators.profiling import column_statistics, id_statistics, row_counts, summarise_tables
 from larder.operators.reshape import scan_cells, stack_tables
 from larder.sources.csv_export import export_tables
 from larder.sources.dump import DumpSource, dump_version, open_dump_as_stored
 from larder.sources.literals import literal_table
-from larder.sources.scratch import output_path, stage
-from larder.sources.stores import TABLE_PREFIX, FolderStore, NamedStore, map_tables, table_names
+from larder.sources.scratch import Workspace, output_path
+from larder.sources.stores import TABLE_PREFIX, Catalog, FolderStore, NamedStore, map_tables, table_names
 
 RAW_FOLDER = "raw"
 EXPORT_FOLDER = "export"
@@ -26,26 +26,40 @@ def import_tables(
     """Store the numbered dump under `<target>/raw`, build the layout's tables from it, and return them.
 
     Each table is sealed once it is written. With `resume`, whatever an earlier run sealed for the same dump files
-    and the same cleaning rules is kept. Anything else, such as a half-written table, is written again.
+    and the same cleaning rules is kept. Anything else, such as a half-written table, is written again. Tables that a
+    stopped or narrower import leaves from another dump cannot be opened together with the new ones.
     """
-    raw, store = FolderStore(spark, f"{target}/{RAW_FOLDER}"), FolderStore(spark, target)
-    version = dump_version(spark, source)
-
-    if not (resume and raw.is_sealed(NUMBERED_TABLE, version)):
-        dump = open_dump_as_stored(spark, source)
-        require_columns(dump.columns, layout.columns)
-        raw.replace_table(NUMBERED_TABLE, number_dump(dump))
-        raw.seal(NUMBERED_TABLE, version)
+    store, version = FolderStore(spark, target), dump_version(spark, source)
 
     def finish(name: str, table: DataFrame) -> DataFrame:
         rules = [(layout.kind(column).value, clean_value(column, layout)) for column in layout.tables[name]]
         recipe = repr((version, rules, layout.tidy_tags))
-        if not (resume and store.is_sealed(name, recipe)):
-            store.replace_table(name, table)
+        if not (resume and store.is_sealed(name, recipe) and store.is_imported(name)):
+            store.import_table(name, table, version)
             store.seal(name, recipe)
         return store[name]
 
-    return map_tables(spark, normalize_tables(raw[NUMBERED_TABLE], layout), finish)
+    numbered = _store_numbered(spark, source, target, layout, version, resume)
+    return map_tables(spark, normalize_tables(numbered, layout), finish)
+
+
+def _store_numbered(
+    spark: SparkSession, source: DumpSource, target: str, layout: Layout, version: str, resume: bool
+) -> DataFrame:
+    raw = FolderStore(spark, f"{target}/{RAW_FOLDER}")
+    if not (resume and raw.is_sealed(NUMBERED_TABLE, version)):
+        with Workspace() as work:
+            dump = open_dump_as_stored(spark, source, work.stage)
+            require_columns(dump.columns, layout.columns)
+            raw.replace_table(NUMBERED_TABLE, number_dump(dump))
+        raw.seal(NUMBERED_TABLE, version)
+    return raw[NUMBERED_TABLE]
+
+
+def export_imported(spark: SparkSession, tables: Catalog, target: str, folder: str) -> dict[str, DataFrame]:
+    """Export the tables of the import into `target` to `folder`, cut by the ids that it gave."""
+    products = FolderStore(spark, f"{target}/{RAW_FOLDER}")[NUMBERED_TABLE].count()
+    return export_tables(spark, tables, folder, last_id=products)
 
 
 def import_catalog(
@@ -56,17 +70,32 @@ def import_catalog(
     layout: Layout | str | None = None,
     language: str = DEFAULT_LANGUAGE,
     resume: bool = False,
+    database: str | None = None,
+    prefix: str = TABLE_PREFIX,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load a dump into clean, typed tables linked by id, and export them as CSV under `<target>/export`.
 
-    A damaged dump is refused before anything in `target` is touched. Returns an inventory of the written tables
-    with one row per column: the table's rows and products, and the column's values and characters.
+    The tables go to `target`, or with `database` take the place of all its tables that bear `prefix`. Those can have
+    `buckets`, so that analyses join them without a shuffle. A damaged dump is refused before anything is touched.
+    Returns an inventory of the written tables with one row per column: the table's rows and products, and the column's
+    values and characters.
     """
-    target = output_path(spark, target)
-    tables = import_tables(spark, source, target, Layout.resolve(layout, language), resume)
-    export_tables(spark, tables, f"{target}/{EXPORT_FOLDER}")
-    products = summarise_tables(spark, tables, id_statistics).select("table_name", "product_count")
-    inventory = summarise_tables(spark, tables, column_statistics).join(products, "table_name")
+    if buckets and not database:
+        raise LayoutError("only the named tables of a database can have buckets")
+    target, layout = output_path(spark, target), Layout.resolve(layout, language)
+    if database:
+        numbered = _store_numbered(spark, source, target, layout, dump_version(spark, source), resume)
+        tables = NamedStore(spark, database, prefix, buckets).reload(normalize_tables(numbered, layout))
+    else:
+        tables = import_tables(spark, source, target, layout, resume)
+    export_imported(spark, tables, target, f"{target}/{EXPORT_FOLDER}")
+
+    def take_stock(table: DataFrame) -> DataFrame:
+        products = "count(DISTINCT id)" if layout.of_kind(table.columns, Kind.LIST) else "count(*)"
+        return column_statistics(table, f"{products} AS product_count")
+
+    inventory = summarise_tables(spark, tables, take_stock)
     return inventory.select("table_name", "column_name", "row_count", "product_count", "filled_count", "char_count")
 
 
@@ -130,12 +159,11 @@ def reload_catalog(
     """
     layout = Layout.resolve(layout, language)
     store = NamedStore(spark, database, prefix, buckets)
-    numbered = stage(number_dump(open_dump_as_stored(spark, source), layout.columns), NUMBERED_TABLE)
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
-    before = _count_tables(spark, database)
-    store.drop_all()
-    store.replace_tables(normalize_tables(numbered, layout))
+    with Workspace() as work:
+        dump = open_dump_as_stored(spark, source, work.stage)
+        numbered = work.stage(number_dump(dump, layout.columns), NUMBERED_TABLE)
+        before = _count_tables(spark, database)
+        store.reload(normalize_tables(numbered, layout))
     after = _count_tables(spark, database)
 
     rows = ((name.removeprefix(store.prefix), before.get(name), after.get(name)) for name in sorted(before | after))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These settings affect speed only, never results.
+# These settings affect speed only, never results. Only `build_session` sets them: no job changes its caller's session.
 PERFORMANCE_DEFAULTS = {
     # Catalog joins are chained on one key. Spark splits a hot key in such a chain only if it may add a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

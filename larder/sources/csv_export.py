@@ -6,13 +6,23 @@ Times are written as a dump gives them: in UTC, to the second.
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.sql import identifier
+from larder.operators.numbering import task_count
+from larder.sources.literals import literal_table
 from larder.sources.stores import Catalog, map_tables
 
+MIN_PRODUCTS_PER_FILE = 25_000
+ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -34,15 +44,63 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> DataFra
     return read_csv_export(df.sparkSession, path, df.schema)
 
 
-def export_tables(spark: SparkSession, tables: Catalog, folder: str) -> dict[str, DataFrame]:
-    """Export each table to `<folder>/<name>` in id order, and return scans of the exports."""
-    return map_tables(spark, tables, lambda name, table: export_csv(table, f"{folder}/{name}", order_by="id"))
+def export_tables(
+    spark: SparkSession, tables: Catalog, folder: str, last_id: int | None = None
+) -> dict[str, DataFrame]:
+    """Export each table to `<folder>/<name>` in id order, and return scans of the exports.
+
+    If ids are known to run from 1 to `last_id`, each file takes a fixed range of them, and no table has to be sampled.
+    """
 
+    def export(name: str, table: DataFrame) -> DataFrame:
+        if last_id is None:
+            return export_csv(table, f"{folder}/{name}", order_by="id")
+        n_files = task_count(last_id, spark.sparkContext.defaultParallelism, MIN_PRODUCTS_PER_FILE)
+        file_of_row = F.expr(f"INT((id - 1) DIV {last_id // n_files + 1})")
+        files = table.coalesce(1) if n_files == 1 else table.repartitionById(n_files, file_of_row)
+        return export_csv(files.sortWithinPartitions("id"), f"{folder}/{name}")
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back with its table's types.
+    return map_tables(spark, tables, export)
 
-    The files hold every character, but Spark's CSV reader can drop a NUL character inside a quoted field.
+
+def export_by_subject(
+    df: DataFrame, path: str, headers: Mapping[str, Sequence[str]], rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Export the rows of each `subject` to `<path>/subject=<subject>` under its own header, and return a scan of all.
+
+    One write makes all the exports, in place of any earlier ones. A large subject is spread over several files and
+    tasks, and one without rows gets a file with the header alone. The other columns are texts or numbers.
     """
-    # Spark reads `""` as null unless the null marker is some other text, so it gets one that no value holds.
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, schema=schema)
+    spark, columns = df.sparkSession, [identifier(name) for name in df.columns if name != "subject"]
+    sizes = dict(df.groupBy("subject").count().collect())
+    n_files = [max(1, math.ceil(sizes.get(subject, 0) / rows_per_file)) for subject in headers]
+    rows = zip(headers, map(list, headers.values()), accumulate(n_files, initial=0), n_files)
+    subjects = literal_table(spark, rows, "subject string, _header array<string>, _first_file int, _n_files int")
+
+    every_file = F.explode(F.sequence("_first_file", F.col("_first_file") + F.col("_n_files") - 1))
+    header_lines = subjects.select("subject", every_file, F.lit(False), _csv_line(F.col("_header")))
+    some_file = F.col("_first_file") + F.pmod(F.hash(*columns), "_n_files")
+    fields = F.array(*(F.col(name).cast("string") for name in columns))
+    data_lines = df.join(F.broadcast(subjects), "subject").select("subject", some_file, F.lit(True), _csv_line(fields))
+    # With at least as many tasks as any subject has files, no task gets two headers of one subject.
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // rows_per_file, *n_files)
+    lines = header_lines.union(data_lines).toDF("subject", "file", "is_data", "line")
+    lines = lines.repartitionById(n_tasks, F.col("file") % n_tasks).sortWithinPartitions("subject", "is_data")
+    lines.select("subject", "line").write.mode("overwrite").partitionBy("subject").text(path)
+    return read_csv_export(spark, path, df.schema)
+
+
+def _csv_line(fields: Column) -> Column:
+    def quoted_if_needed(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when((text == "") | text.rlike('[,"\r\n]'), quoted).otherwise(text)
+
+    return F.array_join(F.transform(fields, quoted_if_needed), ",", "")
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export back with its table's types."""
+    # Spark reads `""` as null unless the null marker is some other text, so it gets one that no value holds. It also
+    # takes NUL for the character that escapes an escape, and drops it, unless another one is named.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"')
+    return reader.csv(path, schema=schema)

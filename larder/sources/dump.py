@@ -7,10 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import MissingTableError
-from larder.session import apply_defaults
 from larder.sources import filesystem
 from larder.sources.dump_lines import number_lines, store_lines
-from larder.sources.scratch import stage
+from larder.sources.scratch import Stager, Workspace, stage
 from larder.sources.stores import Catalog, FolderStore
 from larder.sources.text_dump import TextDump, scan_tsv
 
@@ -26,17 +25,17 @@ def open_dump(spark: SparkSession, source: DumpSource) -> DataFrame:
     `source` is a DataFrame, a folder with a table `product_dump`, a path ending in `.parquet`, or the path of
     tab-separated files. Those are converted once, since jobs read a dump several times, a few columns at a time.
     """
-    dump = open_dump_as_stored(spark, source)
-    return stage(dump.to_columns(), DUMP_TABLE) if isinstance(dump, TextDump) else dump
+    with Workspace() as work:
+        dump = open_dump_as_stored(spark, source, work.stage)
+        return stage(dump.to_columns(), DUMP_TABLE) if isinstance(dump, TextDump) else dump
 
 
-def open_dump_as_stored(spark: SparkSession, source: DumpSource) -> DataFrame | TextDump:
-    """`open_dump` without converting text, for a job that only numbers the rows."""
-    apply_defaults(spark)
+def open_dump_as_stored(spark: SparkSession, source: DumpSource, store: Stager = stage) -> DataFrame | TextDump:
+    """`open_dump` without converting text, for a job that only numbers the rows. `store` keeps the unpacked lines."""
     if isinstance(source, DataFrame):
         return source
     path = _locate(spark, source, DUMP_TABLE)
-    return spark.read.parquet(path) if path.endswith(".parquet") else scan_tsv(spark, path)
+    return spark.read.parquet(path) if path.endswith(".parquet") else scan_tsv(spark, path, store)
 
 
 def dump_beside(spark: SparkSession, catalog: Catalog, source: DumpSource | None) -> DataFrame:
@@ -46,7 +45,6 @@ def dump_beside(spark: SparkSession, catalog: Catalog, source: DumpSource | None
 
 def open_dump_lines(spark: SparkSession, source: DumpSource) -> DataFrame:
     """The unparsed lines that a job reads: a DataFrame, a folder with a table `dump_lines`, or text files."""
-    apply_defaults(spark)
     if isinstance(source, DataFrame):
         return source
     path = _locate(spark, source, LINES_TABLE)

@@ -11,22 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.errors import DumpError
 from larder.functions.lines import FIELD_COUNT, FIELDS, NAMES
 from larder.functions.sql import array_of, literal
 from larder.operators.joins import Lookup
-from larder.sources.scratch import stage
+from larder.sources.scratch import Stager, stage
 
 LINES_PER_SLICE = 100_000
-# More distinct header names than this mean that the files are not dumps of one kind.
-MAX_COLUMNS = 10_000
 
 
-def store_lines(spark: SparkSession, path: str) -> DataFrame:
+def store_lines(spark: SparkSession, path: str, facts: Sequence[str] = (), store: Stager = stage) -> DataFrame:
     """The lines of plain or compressed files, with their file's path, their `block` in it and a rising `position`.
 
     A gzipped file can only be unpacked by one task. The lines are therefore stored as they come, and all further
-    work, including any retry, reads them in parallel.
+    work, including any retry, reads them in parallel. `facts` are expressions over `line_text` to store beside it, so
+    that passes which need only them never read the text.
     """
     located = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_id",
@@ -34,7 +32,7 @@ def store_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    return stage(located, "lines")
+    return store(located.selectExpr("*", *facts), "lines")
 
 
 def number_lines(stored: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ class DumpFiles:
             END AS problem""",
         )
 
-    def aligned_lines(self, files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def aligned_lines(self, files: DataFrame, columns: Sequence[str], store: Stager = stage) -> DataFrame:
         """The data lines of `files` (rows of `report`), stored with their fields rearranged to be `columns`.
 
         A column that a file lacks is an empty field.
@@ -112,7 +110,7 @@ class DumpFiles:
         # Passing the fields through a one-element array splits a line once, and not once per column.
         rearranged = f"transform(array({FIELDS}), fields -> transform(places, place -> get(fields, place)))[0]"
         aligned = rf"array_join({rearranged}, '\t', '') AS line_text"
-        return stage(self._below_header(layouts).selectExpr("file_id", "line_no", aligned), "aligned_lines")
+        return store(self._below_header(layouts).selectExpr("file_id", "line_no", aligned), "aligned_lines")
 
     def _below_header(self, files: Lookup) -> DataFrame:
         return files.attach(self._lines, F.expr(f"line_no DIV {LINES_PER_SLICE}")).where("line_no > header_line_no")
@@ -125,8 +123,6 @@ def column_names(files: DataFrame) -> list[str]:
         .groupBy("name")
         .agg(F.min(F.struct("file_id", "place")).alias("first_seen"))
         .orderBy("first_seen")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(names) > MAX_COLUMNS:
-        raise DumpError(f"the files' headers name more than {MAX_COLUMNS} different columns")
     return [row.name for row in names]

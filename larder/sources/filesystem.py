@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,22 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a file, in place of what it held."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file, or None if there is no such file."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return None
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class OwnedFolder:
     """A folder made by this object, and so the only kind that may be removed. An existing one is never adopted."""
 

@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.concurrency import Result, for_each
-from larder.errors import MissingTableError
+from larder.errors import MissingTableError, MixedCatalogError
 from larder.functions.sql import identifier
-from larder.session import apply_defaults
 from larder.sources import filesystem
 from larder.sources.scratch import output_path
 
 TABLE_PREFIX = "food_"
+# A source of the form `tables:<database>` or `tables:<database>.<prefix>` names a catalog of named tables.
+NAMED_TABLES = "tables:"
 _SUFFIX = ".parquet"
 
 Catalog = Mapping[str, DataFrame]
@@ -48,12 +49,17 @@ class TableStore(Mapping[str, DataFrame]):
 
 
 class FolderStore(TableStore):
-    """Tables kept as `<root>/<name>.parquet`, each a file or a folder of files."""
+    """Tables kept as `<root>/<name>.parquet`, each a file or a folder of files.
+
+    An import records under `<root>/_imports` which dump each table's ids come from. One store never opens two tables
+    whose records differ. Tables without a record go with any other.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = str(root).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._dump_versions: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """Where the table lies."""
@@ -70,6 +76,7 @@ class FolderStore(TableStore):
         if name not in self._opened:
             if name not in self:
                 raise MissingTableError(f"there is no table {name} in {self.root}")
+            self._check_import(name)
             self._opened[name] = self.spark.read.parquet(self.path(name))
         return self._opened[name]
 
@@ -78,6 +85,32 @@ class FolderStore(TableStore):
         self._opened[name] = self.spark.read.schema(df.schema).parquet(self.path(name))
         return self._opened[name]
 
+    def import_table(self, name: str, df: DataFrame, dump_version: str) -> DataFrame:
+        """`replace_table` for a table whose ids come from that version of a dump. Until it ends, none can open it."""
+        filesystem.write_note(self.spark, self._record_path(name), "")
+        table = self.replace_table(name, df)
+        filesystem.write_note(self.spark, self._record_path(name), hashlib.sha256(dump_version.encode()).hexdigest())
+        return table
+
+    def is_imported(self, name: str) -> bool:
+        """Whether the last `import_table` of this table ran to its end."""
+        return bool(filesystem.read_note(self.spark, self._record_path(name)))
+
+    def _record_path(self, name: str) -> str:
+        return f"{self.root}/_imports/{name}"
+
+    def _check_import(self, name: str) -> None:
+        version = filesystem.read_note(self.spark, self._record_path(name))
+        if version is None:
+            return
+        if not version:
+            raise MixedCatalogError(f"the import of {name} into {self.root} has not finished; resume it")
+        self._dump_versions[name] = version
+        for other, other_version in self._dump_versions.copy().items():
+            if other_version != version:
+                self._dump_versions.pop(name, None)
+                raise MixedCatalogError(f"{other} and {name} in {self.root} come from different dumps; import both")
+
     def seal(self, name: str, recipe: str) -> None:
         """Record that the table's present files are the finished result of `recipe`."""
         filesystem.touch(self.spark, self._seal_path(name, recipe))
@@ -125,6 +158,12 @@ class NamedStore(TableStore):
         writer.saveAsTable(self.qualified_name(name), format="parquet", mode="overwrite")
         return self[name]
 
+    def reload(self, tables: Catalog) -> dict[str, DataFrame]:
+        """Make `tables` the whole catalog. The old tables go first, so a stop leaves gaps but never a mixture."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)}")
+        self.drop_all()
+        return self.replace_tables(tables)
+
     def drop_all(self) -> list[str]:
         """Drop every table that bears the prefix, and return their names. An absent catalog is no error."""
         names = sorted(self)
@@ -145,9 +184,13 @@ def table_names(spark: SparkSession, database: str) -> list[str]:
 
 
 def open_catalog(spark: SparkSession, source: CatalogSource) -> Catalog:
-    """The tables that a job reads: those in a folder, or any mapping of names to DataFrames."""
-    apply_defaults(spark)
-    return source if isinstance(source, Mapping) else FolderStore(spark, source)
+    """The tables that a job reads: those in a folder, `NAMED_TABLES`, or any mapping of names to DataFrames."""
+    if isinstance(source, Mapping):
+        return source
+    if str(source).startswith(NAMED_TABLES):
+        database, _, prefix = source.removeprefix(NAMED_TABLES).partition(".")
+        return NamedStore(spark, database, prefix or TABLE_PREFIX)
+    return FolderStore(spark, source)
 
 
 def open_tables(spark: SparkSession, source: CatalogSource, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from larder.errors import DumpError
 from larder.functions import lines
-from larder.functions.sql import identifier
+from larder.functions.sql import identifier, literal
 from larder.sources.dump_lines import DumpFiles, column_names, number_lines, store_lines
-from larder.sources.scratch import stage
+from larder.sources.scratch import Stager, stage
 
 
 @dataclass(frozen=True)
 class TextDump:
-    """Checked data lines, in `line_text`, that each hold exactly the fields `columns`."""
+    """Checked data lines, in `line_text`, that each hold exactly the fields `columns`, beside their `code`."""
 
     lines: DataFrame
     columns: Sequence[str]
@@ -27,7 +27,7 @@ class TextDump:
         return split_fields(self.lines, {name: place for place, name in enumerate(self.columns)})
 
 
-def scan_tsv(spark: SparkSession, path: str) -> TextDump:
+def scan_tsv(spark: SparkSession, path: str, store: Stager = stage) -> TextDump:
     """Read and check dump files. Their headers name the columns, which are matched by name across files.
 
     Raises:
@@ -36,26 +36,31 @@ def scan_tsv(spark: SparkSession, path: str) -> TextDump:
     header = spark.read.text(path).toDF("line_text").selectExpr("line_text", f"{lines.NAMES} AS names").first()
     if header is None:
         raise DumpError(f"cannot load {path}: there is no header")
-    stored = store_lines(spark, path)
-    if _is_uniform_and_sound(stored, header.line_text, header.names):
-        return TextDump(stored.where(F.col("line_text") != header.line_text).select("line_text"), header.names)
+    names = header.names
+    is_usable = "code" in names and len(set(names)) == len(names)
+    facts = [f"line_text = {literal(header.line_text)} AS is_header", f"{lines.FIELD_COUNT} AS field_count"]
+    stored = store_lines(spark, path, [*facts, _code(names)] if is_usable else [], store)
+    if is_usable and _is_uniform_and_sound(stored, len(names)):
+        return TextDump(stored.where("NOT is_header").select("line_text", "code"), names)
 
     files = DumpFiles(number_lines(stored))
-    report = stage(files.report(), "file_report")
+    report = store(files.report(), "file_report")
     damaged = report.where("problem IS NOT NULL").select("file_id", "problem").orderBy("file_id").first()
     if damaged:
         raise DumpError(f"cannot load {damaged.file_id}: {damaged.problem}")
     columns = column_names(report)
-    return TextDump(files.aligned_lines(report, columns).select("line_text"), columns)
+    return TextDump(files.aligned_lines(report, columns, store).selectExpr("line_text", _code(columns)), columns)
 
 
-def _is_uniform_and_sound(stored: DataFrame, header: str, names: Sequence[str]) -> bool:
-    """The usual case, which needs no line numbers and no joins: every file has this header, once, and fits it."""
-    if "code" not in names or len(set(names)) < len(names):
-        return False
-    is_header, position = F.col("line_text") == header, F.col("position")
+def _code(names: Sequence[str]) -> str:
+    return f"{lines.field_at(names.index('code'))} AS code"
+
+
+def _is_uniform_and_sound(stored: DataFrame, width: int) -> bool:
+    """The usual case, which needs no line numbers and no joins: every file has the one header, once, and fits it."""
+    is_header, position = F.col("is_header"), F.col("position")
     starts_with_header = F.min(F.when(is_header, position)).eqNullSafe(F.min(F.when(F.col("block") == 0, position)))
-    is_sound = starts_with_header & (F.count_if(is_header) == 1) & F.every(F.expr(lines.FIELD_COUNT) == len(names))
+    is_sound = starts_with_header & (F.count_if(is_header) == 1) & F.every(F.col("field_count") == width)
     return stored.groupBy("file_id").agg(is_sound.alias("is_sound")).where("NOT is_sound").isEmpty()
 
 
