@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larder.operators.ranking import greatest_per_key
+from larder.sources.filesystem import OwnedFolder
 from larder.sources.stores import FolderStore
 
 
@@ -15,8 +16,9 @@ class KeyedTable:
     """One row per key: of all rows ever upserted, the greatest by the other columns in their order.
 
     A batch writes only its own keys, to a folder of its own, so its cost does not grow with the table. Readers
-    merge the folders. Every `snapshot_every` batches the merged table is written out whole; readers never look
-    further back than the newest snapshot, so older folders may be expired.
+    merge the folders. Every `snapshot_every` batches the merged table is written out whole, and readers never look
+    further back. The folders that this object wrote before the snapshot are then removed. Those of earlier runs are
+    left for the owner of the table to expire; `superseded` lists them.
     """
 
     def __init__(
@@ -26,27 +28,41 @@ class KeyedTable:
         self._schema = schema
         self._keys = keys
         self._snapshot_every = snapshot_every
+        self._written: dict[str, OwnedFolder] = {}
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, all at once. Suits `foreachBatch`: a replayed batch changes nothing."""
         self._publish(f"{batch_id:012d}_changes", greatest_per_key(batch, self._keys))
         if (batch_id + 1) % self._snapshot_every == 0:
             self._publish(f"{batch_id:012d}_snapshot", self.read())
+            for path in self._written.keys() & self.superseded():
+                self._written.pop(path).remove()
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        paths = []
+        """The table as of the last finished batch. The result can be read until the next snapshot is made."""
+        paths = map(self._parts.path, self._current_parts())
+        return greatest_per_key(self._parts.spark.read.schema(self._schema).parquet(*paths), self._keys)
+
+    def superseded(self) -> list[str]:
+        """The folders that a finished snapshot has replaced."""
+        oldest_needed = min(self._current_parts(), default="")
+        return [self._parts.path(name) for name in self._parts if name < oldest_needed]
+
+    def _current_parts(self) -> list[str]:
+        names = []
         for name in sorted(self._parts, reverse=True):
             if self._parts.is_sealed(name, name):
-                paths.append(self._parts.path(name))
+                names.append(name)
                 if name.endswith("_snapshot"):
                     break
-        return greatest_per_key(self._parts.spark.read.schema(self._schema).parquet(*paths), self._keys)
+        return names
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         if self._parts.is_sealed(name, name):
             # A stateful stream saves its state only if the batch is consumed.
             rows.write.format("noop").mode("overwrite").save()
         else:
+            if name not in self._parts:
+                self._written[self._parts.path(name)] = OwnedFolder(self._parts.spark, self._parts.path(name))
             self._parts.replace_table(name, rows)
             self._parts.seal(name, name)

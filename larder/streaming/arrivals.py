@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.errors import DumpError
 from larder.functions.lines import FIELD_COUNT, NAMES
-from larder.functions.sql import identifier
-from larder.session import apply_defaults
-from larder.sources.text_dump import TextDump
+from larder.functions.sql import array_of, identifier, literal
+from larder.sources import filesystem
+from larder.sources.text_dump import split_fields
 
 CHECKPOINT_FOLDER = "checkpoints"
 _POLL_SECONDS = 1
@@ -25,7 +26,8 @@ class Arrivals:
 
     Attributes:
         path: The folder.
-        format: `parquet`, or `tsv` for headed, tab-separated text, plain or gzipped.
+        format: `parquet`, or `tsv` for headed, tab-separated text, plain or gzipped. The oldest text file
+            names the columns, and a file with another header fails its batch.
         columns: The columns of Parquet files. Without them, the folder must already hold a file to learn them from.
         files_per_batch: The most files that one batch takes.
         every: How often to look for new files, such as `5 minutes`. Without it, a job catches up and returns.
@@ -48,12 +50,11 @@ class Arrivals:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The arriving rows as an all-text stream."""
-        apply_defaults(spark)
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.format == "parquet":
             columns = self.columns or spark.read.parquet(self.path).columns
             return reader.schema(", ".join(f"{identifier(column)} STRING" for column in columns)).parquet(self.path)
-        return _parse_lines(reader.text(self.path).toDF("line_text"), spark.read.text(self.path).toDF("line_text"))
+        return _parse_lines(reader.text(self.path), _oldest_header(spark, self.path))
 
     def run(self, writers: Mapping[str, DataStreamWriter], target: str) -> None:
         """Run streaming queries until they have caught up, or until one of them fails or is stopped.
@@ -77,12 +78,38 @@ class Arrivals:
                 query.stop()
 
 
-def _parse_lines(lines: DataFrame, present: DataFrame) -> DataFrame:
-    """Split a stream of lines by the header of the files already `present`. A ragged line fails its batch."""
-    header = present.selectExpr("line_text", f"{NAMES} AS names").first()
-    if header is None or len(set(header.names)) < len(header.names):
-        raise DumpError("the arriving files need a header whose names do not clash")
-    width = len(header.names)
-    checked = f"if({FIELD_COUNT} = {width}, line_text, raise_error('an arriving line does not have {width} fields'))"
-    data_lines = lines.where(F.col("line_text") != header.line_text).selectExpr(f"{checked} AS line_text")
-    return TextDump(data_lines, header.names).to_columns()
+def _oldest_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first file that arrived, which no later file can change, not even across a restart."""
+    for entry in sorted(filesystem.listing(spark, path), key=lambda entry: entry.modified):
+        header = spark.read.text(entry.path).selectExpr("value AS line_text").selectExpr(NAMES).first()
+        if header and len(set(header[0])) < len(header[0]):
+            raise DumpError(f"the header names of {entry.path} clash")
+        if header:
+            return header[0]
+    raise DumpError(f"no file with a header has arrived in {path} yet")
+
+
+def _parse_lines(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Split a stream of lines into `names`. Another header or a ragged line fails its batch, naming the file."""
+
+    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream's lines have no numbers, but a task gets each block of a file in order."""
+        last = pa.array([""])
+        for batch in filter(len, batches):
+            begun = pc.if_else(batch["in_first_block"], batch["file"], "")
+            is_header = pc.and_(batch["in_first_block"], pc.not_equal(begun, pa.concat_arrays([last, begun[:-1]])))
+            last = begun[-1:]
+            yield batch.select(["file", "line_text"]).append_column("is_header", is_header)
+
+    located = texts.selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start = 0 AS in_first_block", "value AS line_text"
+    )
+    is_sound_data = f"""CASE
+        WHEN is_header AND {NAMES} <> {array_of(map(literal, names))}
+            THEN raise_error('the header of ' || file || ' differs from that of the earlier files')
+        WHEN {FIELD_COUNT} <> {len(names)}
+            THEN raise_error('a line of ' || file || ' does not have {len(names)} fields')
+        ELSE NOT is_header
+    END"""
+    lines = located.mapInArrow(mark_headers, "file string, line_text string, is_header boolean").where(is_sound_data)
+    return split_fields(lines, {name: place for place, name in enumerate(names)})

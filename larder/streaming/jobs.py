@@ -22,6 +22,7 @@ from larder.operators.profiling import value_counts
 from larder.operators.reshape import stack_columns
 from larder.plans.grading.prediction import MODEL_TABLE, fit_grade_classifier
 from larder.plans.ingest.updates import SET_ASIDE_TABLE
+from larder.session import session_settings
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.scratch import output_path
 from larder.sources.stores import CatalogSource, FolderStore
@@ -30,6 +31,13 @@ from larder.streaming.arrivals import Arrivals
 WATCHED_COLUMNS = ("additives_tags", "ingredients_tags", "origins_tags", LABEL, "environmental_score_grade")
 # Of two edits of a barcode, the greater by these columns wins.
 EDIT_PRECEDENCE = ("last_modified_datetime", "product_name", LABEL)
+# Counts are kept for every value ever seen, so they live on the executors' disks and not on their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_import_tags(
@@ -57,7 +65,8 @@ def stream_value_profile(
     counts = value_counts(clean_columns(arrivals.read(spark), Layout.standard(language), watched))
     # Running counts only grow, so the greatest one is the latest.
     table = KeyedTable(spark, f"{target}/value_counts", counts.schema, ["column_name", "value"])
-    arrivals.run({"value_counts": counts.writeStream.outputMode("update").foreachBatch(table.upsert)}, target)
+    with session_settings(spark, STATE_ON_DISK):
+        arrivals.run({"value_counts": counts.writeStream.outputMode("update").foreachBatch(table.upsert)}, target)
     return table.read()
 
 
