@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable
 from functools import reduce
 
@@ -19,8 +20,20 @@ def recompose(frames: Iterable[DataFrame], key: str = "id") -> DataFrame:
     return reduce(lambda joined, frame: joined.join(frame, key), frames)
 
 
+class SharedJoins(ChainMap):
+    """A catalog together with stored results of `join_products`, for analyses that would each join the same tables."""
+
+    def __init__(self, catalog: Catalog):
+        super().__init__(catalog)
+        self.joined: dict[tuple[str, ...], DataFrame] = {}
+
+
 def join_products(catalog: Catalog, *names: str) -> DataFrame:
     """The named tables joined with `product_infos`, so that filtering that one table narrows every analysis."""
+    if isinstance(catalog, SharedJoins) and names in catalog.joined:
+        return catalog.joined[names]
+    if isinstance(catalog, SharedJoins) and names[1:] in catalog.joined:
+        return recompose([catalog[names[0]], catalog.joined[names[1:]]])
     return recompose(catalog[name] for name in (*names, "product_infos"))
 
 
@@ -42,6 +55,19 @@ def dedup_tags(df: DataFrame, tag: str) -> DataFrame:
     return df.where(F.col(tag).isNotNull()).distinct()
 
 
+def held_tags(table: DataFrame, tag: str) -> DataFrame:
+    """Each `id` of a tag table once with each of its tags that is neither null nor empty, in a column `tag`."""
+    return table.select("id", F.col(tag_column(table)).alias(tag)).where(F.col(tag) != "").distinct()
+
+
+def without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is null or absent from `known`.
+
+    The distinct keys are stored first, since adaptive execution splits a hot key only in a join of two plain inputs.
+    """
+    return rows.join(stage(known.select(key).distinct(), "known_keys"), key, "left_anti")
+
+
 class Lookup:
     """A table with one row per key, to be joined onto rows among which some keys are very frequent.
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.sql import identifier
 
+# By how much `first_by_id` widens a range of ids that held too few rows.
+WIDENING = 32
+
 
 def ascending(*columns: str) -> list[Column]:
     """Sort keys for byte or number order with nulls last."""
@@ -50,6 +53,20 @@ def preview(table: DataFrame, n: int = 5) -> DataFrame:
     return first_rows(candidates, order, n, "row_no").withColumn("row_no", F.col("row_no").cast("int"))
 
 
+def first_by_id(df: DataFrame, first_id: int, last_id: int, n: int, tiebreak: Sequence[str]) -> DataFrame:
+    """The first `n` rows by `id`, which lies between the two given ones, and then by `tiebreak`.
+
+    A bound on the id reaches the scans under a join, which can then skip nearly all of their tables.
+    """
+    order, width = ascending("id", *tiebreak), WIDENING * max(n, 1)
+    while True:
+        bound = min(first_id + width, last_id)
+        found = df.where(F.col("id") <= bound).orderBy(order).limit(n).toArrow()
+        if len(found) == n or bound == last_id:
+            return df.sparkSession.createDataFrame(found, df.schema)
+        width *= WIDENING
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], by: str, k: int, tiebreak: Sequence[str]) -> DataFrame:
     """The `k` rows with the highest `by` in each group, with their `rank` from 1.
 

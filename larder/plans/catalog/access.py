@@ -55,15 +55,21 @@ def query_tables(
 ) -> DataFrame:
     """Run a statement with named parameters, offering each table to it as the view `<prefix><name>`.
 
-    The views go once the statement is resolved, so that a later statement cannot read the wrong catalog.
+    The views go once the statement is resolved, so that a later statement cannot read the wrong catalog. A view of the
+    caller's that had one of those names is put back.
     """
+    views = [identifier(prefix + name) for name in tables]
+    taken = (view for view in views if spark.catalog.tableExists(view) and spark.catalog.getTable(view).isTemporary)
+    callers_views = {view: spark.table(view) for view in taken}
     try:
-        for name, table in tables.items():
-            table.createOrReplaceTempView(identifier(prefix + name))
+        for view, table in zip(views, tables.values()):
+            table.createOrReplaceTempView(view)
         return spark.sql(sql, dict(parameters or {}))
     finally:
         for name in tables:
             spark.catalog.dropTempView(prefix + name)
+        for view, table in callers_views.items():
+            table.createTempView(view)
 
 
 def user_sql_query(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,12 +65,17 @@ def tag_spelling_variants(
 
     Spellings are alike if they differ only in case, in how accents are encoded, or in spaces around them.
     """
+
+    @F.arrow_udf("string")
+    def fold(tags: pa.Array) -> pa.Array:
+        bare = (tag.strip(" \N{NO-BREAK SPACE}") for tag in tags.to_pylist())
+        return pa.array((unicodedata.normalize("NFC", tag).lower() for tag in bare), pa.string())
+
     tags = {name: df.select(tag_column(df)).toDF("tag") for name, df in open_tables(spark, source, tables).items()}
     spellings = stack_tables(tags).dropna().groupBy("table_name", "tag").agg(F.count("*").alias("mentions"))
-    folded = F.collate(F.btrim("tag", F.lit(" \N{NO-BREAK SPACE}")), "UNICODE_CI")
-    alike = Window.partitionBy("table_name", folded).orderBy(highest_first("mentions", "tag"))
+    alike = Window.partitionBy("table_name", "folded").orderBy(highest_first("mentions", "tag"))
     usual = {f"usual_{column}": F.first(column).over(alike) for column in ("tag", "mentions")}
-    return spellings.withColumns(usual).where("tag <> usual_tag")
+    return spellings.withColumn("folded", fold("tag")).withColumns(usual).where("tag <> usual_tag").drop("folded")
 
 
 def implausible_nutrients(spark: SparkSession, source: CatalogSource) -> DataFrame:

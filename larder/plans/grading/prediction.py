@@ -22,6 +22,7 @@ from larder.models.features import (
 )
 from larder.models.grade_model import PREDICTION, GradeModel, fit_grade_model
 from larder.models.metrics import classification_report
+from larder.operators.joins import without_known
 from larder.operators.normalize import build_table, clean_rows, number_dump
 from larder.sources.dump import DumpSource, dump_beside, open_dump_as_stored
 from larder.sources.literals import literal_table
@@ -147,7 +148,7 @@ def validate_model_on_dump(
     catalog = open_catalog(spark, source)
     model, _ = fit_and_predict(_staged_products(spark, catalog, features), features)
     graded = clean_rows(dump_beside(spark, catalog, dump), ["code", LABEL, *features]).where(is_labelled())
-    unseen = graded.join(catalog["product_infos"].select("code").distinct(), "code", "left_anti")
+    unseen = without_known(graded, catalog["product_infos"], "code")
     return classification_report(model.predict(unseen), LABEL, PREDICTION)
 
 

@@ -18,6 +18,7 @@ from larder.sources.dump import DumpSource, open_dump
 from larder.sources.scratch import stage
 from larder.sources.stores import CatalogSource, open_catalog
 
+ADDED_SUGARS = "added_sugars_100g"
 MINERALS = ("iron_100g", "calcium_100g")
 
 
@@ -62,8 +63,8 @@ def approx_category_medians(
 
 def added_sugars_by_category(spark: SparkSession, source: CatalogSource) -> DataFrame:
     """List each known added sugar content under every category of its product."""
-    products = _categorised(spark, source).where("added_sugars_100g IS NOT NULL")
-    return products.selectExpr("category", "added_sugars_100g AS added_sugars")
+    products = _categorised(spark, source).where(F.col(ADDED_SUGARS).isNotNull())
+    return products.select("category", F.col(ADDED_SUGARS).alias("added_sugars"))
 
 
 def added_sugar_distribution(spark: SparkSession, source: CatalogSource) -> DataFrame:

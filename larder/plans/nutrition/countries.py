@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from larder.nutrients import SUGARS, short_name
 from larder.operators.joins import dedup_tags, join_products, join_tagged, tag_column
 from larder.operators.quantiles import describe_values
-from larder.operators.ranking import ascending, highest_first
+from larder.operators.ranking import first_by_id, highest_first
 from larder.sources.stores import CatalogSource, open_catalog
 
 
 def country_sugar_sample(
     spark: SparkSession, source: CatalogSource, *, nutrient: str = SUGARS, rows: int = 100
 ) -> DataFrame:
-    """Look at the first pairs of sales country and sugar content, in id order. Unknown amounts are shown too."""
+    """Look at the first pairs of sales country and sugar content, in id order. Unknown amounts are shown too.
+
+    Only the lowest ids are read. Their range widens until it holds enough rows, or all there are.
+    """
     catalog = open_catalog(spark, source)
-    country = tag_column(catalog["purchase_places"])
+    places = catalog["purchase_places"]
+    country = tag_column(places)
     sold = join_products(catalog, "purchase_places", "nutritional_values").select("id", country, nutrient)
-    return sold.orderBy(ascending("id", country)).limit(rows).drop("id")
+    first_id, last_id = places.agg(F.min("id"), F.max("id")).first()
+    return first_by_id(sold, first_id or 0, last_id or 0, rows, [country]).drop("id")
 
 
 def mean_sugar_by_country(spark: SparkSession, source: CatalogSource, *, nutrient: str = SUGARS) -> DataFrame:

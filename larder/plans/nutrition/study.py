@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import inspect
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.concurrency import for_each
+from larder.errors import ChoiceError
+from larder.operators.joins import SharedJoins, join_products
 from larder.operators.reshape import stack_tables
 from larder.plans.nutrition.brands import brand_nutriscores, brands_under_sugar_cap
 from larder.plans.nutrition.categories import (
+    ADDED_SUGARS,
     added_sugars_by_category,
     macronutrients_by_category,
     nutrient_rich_products,
@@ -17,7 +21,8 @@ from larder.plans.nutrition.categories import (
 from larder.plans.nutrition.countries import country_sugar_sample, mean_sugar_by_country
 from larder.plans.nutrition.ingredients import top_additives, top_ingredients
 from larder.plans.nutrition.nutrients import missing_nutrient_counts, nutrient_correlation_matrix
-from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
+from larder.sources.scratch import Workspace
+from larder.sources.stores import Catalog, CatalogSource, Target, open_catalog, open_target
 
 ANALYSES = {
     analysis.__name__: analysis
@@ -42,17 +47,37 @@ CONTROL_COLUMNS = ("median_fat", "missing_sugars")
 Options = Mapping[str, Mapping[str, object]]
 
 
+def require_analyses(names: Iterable[str], known: Iterable[str]) -> None:
+    """Refuse to start if a chosen analysis does not exist."""
+    unknown = sorted(set(names).difference(known))
+    if unknown:
+        raise ChoiceError(f"there is no analysis {', '.join(unknown)}; choose from {', '.join(known)}")
+
+
 def publish_nutrition_results(
     spark: SparkSession, source: CatalogSource, target: Target = None, options: Options | None = None
 ) -> dict[str, DataFrame]:
     """Write the result of each of `ANALYSES` as a table of its name, and return the written tables."""
     options = options or {}
-    unknown = sorted(set(options).difference(ANALYSES))
-    if unknown:
-        raise ValueError(f"the nutrition study has no analysis {', '.join(unknown)}")
-    catalog = open_catalog(spark, source)
-    results = for_each(spark, ANALYSES, lambda name: ANALYSES[name](spark, catalog, **options.get(name, {})))
-    return open_target(spark, target).replace_tables(results)
+    require_analyses(options, ANALYSES)
+    with Workspace() as work:
+        catalog = _with_shared_joins(open_catalog(spark, source), options, work)
+        results = for_each(spark, ANALYSES, lambda name: ANALYSES[name](spark, catalog, **options.get(name, {})))
+        return open_target(spark, target).replace_tables(results)
+
+
+def _with_shared_joins(catalog: Catalog, options: Options, work: Workspace) -> SharedJoins:
+    """Join the products with their amounts, and those with their categories, once and only for the chosen nutrients."""
+    nutrients = {ADDED_SUGARS}
+    for name, analysis in ANALYSES.items():
+        choices = inspect.signature(analysis).bind_partial(**options.get(name, {}))
+        choices.apply_defaults()
+        nutrients.update(choices.kwargs.get("nutrients", [choices.kwargs.get("nutrient", ADDED_SUGARS)]))
+    shared, amounts, categorised = SharedJoins(catalog), ("nutritional_values",), ("categories", "nutritional_values")
+    narrow = join_products(shared, *amounts).select("id", "product_name", *sorted(nutrients))
+    shared.joined[amounts] = work.stage(narrow, "amounts")
+    shared.joined[categorised] = work.stage(join_products(shared, *categorised), "categorised")
+    return shared
 
 
 def nutrition_study(
