@@ -7,7 +7,12 @@ from larder.plans.environment.footprints import (
     top_environmental_scores,
 )
 from larder.plans.environment.health import healthy_sustainable_picks, nutrition_environment_crosstab
-from larder.plans.environment.origins import environmental_grades_by_origin, origin_grade_counts, top_origins
+from larder.plans.environment.origins import (
+    environmental_grades_by_origin,
+    origin_adjusted_scores,
+    origin_grade_counts,
+    top_origins,
+)
 from larder.plans.environment.study import environment_study
 
 __all__ = [
@@ -18,6 +23,7 @@ __all__ = [
     "meat_fish_carbon_comparison",
     "meat_fish_carbon_ranking",
     "nutrition_environment_crosstab",
+    "origin_adjusted_scores",
     "origin_grade_counts",
     "top_environmental_scores",
     "top_origins",

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.joins import join_tagged
+from larder.operators.joins import held_tags, join_products, join_tagged
 from larder.operators.ranking import ascending, top_values
+from larder.sources.scratch import stage
 from larder.sources.stores import CatalogSource, open_catalog
 
 # The origins that are compared unless the caller chooses others.
@@ -38,3 +39,25 @@ def origin_grade_counts(spark: SparkSession, source: CatalogSource, *, origins:
     """Count the products of the chosen origins by environmental grade, leaving out those without one."""
     graded = _graded_products(spark, source, origins).where("environmental_grade IS NOT NULL")
     return graded.groupBy("origin", "environmental_grade").count()
+
+
+def origin_adjusted_scores(spark: SparkSession, source: CatalogSource) -> DataFrame:
+    """Compare each origin's environmental scores with what the kinds of product that it supplies would lead to expect.
+
+    A scored product with a category is comparable, and its expected score is the mean of its categories' means.
+    """
+    catalog = open_catalog(spark, source)
+    products = join_products(catalog, "environmental_infos").selectExpr("id", "environmental_score_score AS score")
+    products = stage(products, "products")
+    scored = stage(held_tags(catalog["categories"], "category").join(products.dropna(), "id"), "scored")
+    means = stage(scored.groupBy("category").agg(F.avg("score").alias("mean")), "category_means")
+    expectations = scored.join(means, "category").groupBy("id").agg(F.avg("mean").alias("expected"))
+    supplied = held_tags(catalog["origins"], "origin").join(products, "id").join(expectations, "id", "left")
+    return supplied.groupBy("origin").agg(
+        F.count("*").alias("products"),
+        F.count("score").alias("scored"),
+        F.count("expected").alias("comparable"),
+        F.avg("score").alias("avg_score"),
+        F.avg(F.when(F.col("expected").isNotNull(), F.col("score"))).alias("comparable_score"),
+        F.avg("expected").alias("expected_score"),
+    )

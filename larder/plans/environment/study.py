@@ -13,6 +13,17 @@ from larder.plans.environment.footprints import MEAT_FISH_FOOTPRINT, meat_fish_c
 from larder.plans.environment.origins import ORIGINS, environmental_grades_by_origin, origin_grade_counts, top_origins
 from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
 
+ANALYSES = {
+    analysis.__name__: analysis
+    for analysis in (
+        top_origins,
+        environmental_grades_by_origin,
+        origin_grade_counts,
+        top_environmental_scores,
+        meat_fish_carbon_ranking,
+    )
+}
+
 # What each result contributes to the study's combined table.
 REPORTED_COLUMNS = {
     "top_origins": ("origin", "DOUBLE(count) AS value"),

@@ -1,32 +1,67 @@
-"""Refreshing everything from one new dump."""
+"""Runs that span several studies: everything from one new dump, or any choice of analyses over one catalog."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.concurrency import for_each
 from larder.layout import DEFAULT_LANGUAGE, Layout
+from larder.models.features import FEATURES
 from larder.operators.profiling import row_counts
 from larder.operators.reshape import stack_tables
+from larder.plans.environment.origins import ORIGINS
+from larder.plans.environment.study import ANALYSES as ENVIRONMENT_ANALYSES
 from larder.plans.environment.study import publish_environment_results
 from larder.plans.grading.prediction import publish_grade_results
-from larder.plans.ingest.catalog_import import EXPORT_FOLDER, import_tables
-from larder.plans.nutrition.study import publish_nutrition_results
-from larder.sources.csv_export import export_tables
+from larder.plans.ingest.catalog_import import EXPORT_FOLDER, export_imported, import_tables
+from larder.plans.nutrition.study import ANALYSES as NUTRITION_ANALYSES
+from larder.plans.nutrition.study import Options, publish_nutrition_results, require_analyses
 from larder.sources.dump import DumpSource
 from larder.sources.scratch import output_path
+from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
 
-__all__ = ["dump_to_full_study"]
+__all__ = ["dump_to_chosen_study", "dump_to_full_study", "run_analyses"]
 
 CATALOG_FOLDER = "catalog"
+STUDIES = ("nutrition", "environment")
+SECTIONS = ("grades", *STUDIES, EXPORT_FOLDER)
+ANALYSES = NUTRITION_ANALYSES | ENVIRONMENT_ANALYSES
 
-# What is made from the imported tables, by the folder that it goes to.
-PUBLICATIONS = {
-    "grades": publish_grade_results,
-    "nutrition": publish_nutrition_results,
-    "environment": publish_environment_results,
-    EXPORT_FOLDER: export_tables,
+# A study of salt, calcium, two brands and three origins, which shows how choices are written.
+EXAMPLE_OPTIONS = {
+    "brand_nutriscores": {"brands": ["quorvane", "ozkaret"]},
+    "mean_sugar_by_country": {"nutrient": "salt_100g"},
+    "nutrient_rich_products": {"nutrient": "calcium_100g", "threshold": 0.1, "k": 12},
 }
+EXAMPLE_ORIGINS = ("en:spain", "en:germany", "en:italy")
+
+
+def publish_from_dump(
+    spark: SparkSession,
+    source: DumpSource,
+    target: str,
+    layout: Layout,
+    sections: Sequence[str] = SECTIONS,
+    *,
+    resume: bool = False,
+    options: Options | None = None,
+    features: Sequence[str] = FEATURES,
+    **environment_choices,
+) -> dict[str, dict[str, DataFrame]]:
+    """Import a dump and make `sections` from it. Returns the written tables by their folder under `target`."""
+    require_analyses(options or {}, NUTRITION_ANALYSES)
+    imported = f"{target}/{CATALOG_FOLDER}"
+    catalog = import_tables(spark, source, imported, layout, resume)
+    publishers = {
+        "grades": partial(publish_grade_results, spark, catalog, features=features),
+        "nutrition": partial(publish_nutrition_results, spark, catalog, options=options),
+        "environment": partial(publish_environment_results, spark, catalog, **environment_choices),
+        EXPORT_FOLDER: partial(export_imported, spark, catalog, imported),
+    }
+    return {CATALOG_FOLDER: catalog} | for_each(spark, sections, lambda name: publishers[name](f"{target}/{name}"))
 
 
 def dump_to_full_study(
@@ -34,16 +69,75 @@ def dump_to_full_study(
     source: DumpSource,
     target: str | None = None,
     *,
+    layout: Layout | str | None = None,
     language: str = DEFAULT_LANGUAGE,
     resume: bool = False,
+    options: Options | None = None,
+    origins: Sequence[str] = ORIGINS,
+    origin_count: int = 10,
+    product_count: int = 10,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Import a dump, then publish its CSV exports, both studies, the model report and the predicted grades.
 
-    Returns a manifest of the tables written: `section` (their folder under `target`), `table_name` and `row_count`.
+    The choices are those of `nutrition_study`, `environment_study` and `predict_missing_grades`. Returns a manifest of
+    the tables written: `section` (their folder under `target`), `table_name` and `row_count`.
     """
-    target = output_path(spark, target)
-    catalog = import_tables(spark, source, f"{target}/{CATALOG_FOLDER}", Layout.standard(language), resume)
-    written = for_each(spark, PUBLICATIONS, lambda folder: PUBLICATIONS[folder](spark, catalog, f"{target}/{folder}"))
+    target, layout = output_path(spark, target), Layout.resolve(layout, language)
+    choices = {"origins": origins, "origin_count": origin_count, "product_count": product_count, "features": features}
+    written = publish_from_dump(spark, source, target, layout, resume=resume, options=options, **choices)
     # The exports hold the catalog's rows, and counting them would mean parsing every file again.
-    sections = {CATALOG_FOLDER: catalog} | {name: tables for name, tables in written.items() if name != EXPORT_FOLDER}
-    return stack_tables({name: row_counts(tables) for name, tables in sections.items()}, "section")
+    del written[EXPORT_FOLDER]
+    return stack_tables({name: row_counts(tables) for name, tables in written.items()}, "section")
+
+
+def dump_to_chosen_study(
+    spark: SparkSession,
+    source: DumpSource,
+    target: str | None = None,
+    *,
+    layout: Layout | str | None = None,
+    language: str = DEFAULT_LANGUAGE,
+    options: Options = EXAMPLE_OPTIONS,
+    origins: Sequence[str] = EXAMPLE_ORIGINS,
+    origin_count: int = 10,
+    product_count: int = 10,
+) -> DataFrame:
+    """Import a dump and publish both studies with the caller's own layout, brands, nutrients and origins.
+
+    Whatever `options` leaves out keeps the study's default. Returns the rows of the four results that depend most on
+    the choices, each under its `analysis`, with null in the columns that it does not use.
+    """
+    target, layout = output_path(spark, target), Layout.resolve(layout, language)
+    choices = {"origins": origins, "origin_count": origin_count, "product_count": product_count}
+    written = publish_from_dump(spark, source, target, layout, STUDIES, options=options, **choices)
+    nutrition, environment = (written[study] for study in STUDIES)
+    results = {
+        "brand_nutriscores": nutrition["brand_nutriscores"].toDF("subject", "product_name", "grade", "value"),
+        "mean_sugar_by_country": nutrition["mean_sugar_by_country"].toDF("subject", "value"),
+        "nutrient_rich_products": nutrition["nutrient_rich_products"].toDF("subject", "product_name", "value"),
+        "environmental_grades_by_origin": environment["grades_by_origin"].toDF("subject", "product_name", "grade"),
+    }
+    return stack_tables(results, "analysis")
+
+
+def run_analyses(
+    spark: SparkSession,
+    source: CatalogSource,
+    target: Target = None,
+    *,
+    analyses: Sequence[str],
+    options: Options | None = None,
+) -> DataFrame:
+    """Run any analyses of the two studies, and write each result as a table of its name in place of an earlier one.
+
+    `source` can be `tables:<database>.<prefix>` for a catalog of named tables. Returns each result's row count.
+    """
+    options = options or {}
+    require_analyses([*analyses, *options], ANALYSES)
+    catalog, store = open_catalog(spark, source), open_target(spark, target)
+
+    def publish(name: str) -> DataFrame:
+        return store.replace_table(name, ANALYSES[name](spark, catalog, **options.get(name, {})))
+
+    return row_counts(for_each(spark, dict.fromkeys(analyses), publish))

@@ -20,7 +20,7 @@ from larder.plans.ingest.tables import (
     load_tidy_tags,
     number_products,
 )
-from larder.plans.ingest.updates import merge_dump_updates
+from larder.plans.ingest.updates import merge_dump_tags, merge_dump_updates
 
 __all__ = [
     "clean_cells",
@@ -38,6 +38,7 @@ __all__ = [
     "load_score_tables",
     "load_tag_tables",
     "load_tidy_tags",
+    "merge_dump_tags",
     "merge_dump_updates",
     "number_products",
     "read_dump_cells",

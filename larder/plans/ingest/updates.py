@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.layout import STANDARD_TABLES
-from larder.operators.normalize import clean_rows, has_barcode
+from larder.errors import LayoutError
+from larder.functions import cells
+from larder.functions.sql import array_of, identifier
+from larder.layout import DEFAULT_LANGUAGE, STANDARD_TABLES, STUDY_TABLES, Layout, require_columns
+from larder.operators.normalize import build_table, clean_rows, has_barcode, normalize_tables
 from larder.operators.numbering import assign_row_ids
 from larder.operators.ranking import greatest_per_key
+from larder.operators.reshape import scan_cells, stack_tables, union_all
 from larder.sources.dump import DumpSource, dump_beside
-from larder.sources.scratch import stage
-from larder.sources.stores import CatalogSource, Target, open_catalog, open_target
+from larder.sources.scratch import Workspace, stage
+from larder.sources.stores import CatalogSource, FolderStore, Target, open_catalog, open_target
 
 MERGED_TABLE = "merged_product_infos"
 SET_ASIDE_TABLE = "rows_without_barcode"
@@ -39,6 +45,67 @@ def merge_dump_updates(
     return open_target(spark, target).replace_tables(outputs)[MERGED_TABLE]
 
 
+def merge_dump_tags(
+    spark: SparkSession,
+    source: CatalogSource,
+    target: Target = None,
+    *,
+    dump: DumpSource | None = None,
+    tables: Sequence[str] = STUDY_TABLES,
+    language: str = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """Refresh a whole catalog from a newer dump, so that existing products keep their ids.
+
+    The products are merged as by `merge_dump_updates`. Each one that the dump holds gets the rows of its latest edit in
+    all other `tables`, and the rest keep theirs. `target` receives a complete catalog, and `rows_without_barcode`. The
+    input is never changed, so a rerun gives the same tables. Returns every non-null cell of the other tables.
+    """
+    catalog, store = open_catalog(spark, source), open_target(spark, target)
+    if isinstance(catalog, FolderStore) and isinstance(store, FolderStore) and catalog.root == store.root:
+        raise LayoutError("a merge must not write over the catalog that it reads")
+    rows = dump_beside(spark, catalog, dump)
+    layout = Layout.standard(language).only(*(name for name in tables if name != "product_infos"))
+    with Workspace() as work:
+        winners = work.stage(_latest_edits(rows, layout.columns), "latest_edits")
+        products = work.stage(upsert_products(catalog["product_infos"], winners.select("code", *_DETAILS)), "products")
+        refreshed = products.select("id", "code").join(winners, "code").select("id", *map(identifier, layout.columns))
+        refreshed = work.stage(refreshed, "refreshed")
+        merged = {
+            name: catalog[name].join(refreshed.select("id"), "id", "left_anti").unionByName(new_rows)
+            for name, new_rows in normalize_tables(refreshed, layout).items()
+        }
+        others = {"product_infos": products.drop("action"), SET_ASIDE_TABLE: rows.where(~has_barcode())}
+        written = store.replace_tables(merged | others)
+    filled = stack_tables({name: _filled_cells(written[name]) for name in merged})
+    return filled.select("table_name", "id", "column_name", "text_value", "number_value")
+
+
+def _latest_edits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per barcode, the clean product details of its latest edit and that edit's `columns` as they are read.
+
+    The cells travel as one array, which also settles the last ties.
+    """
+    edit = ["code", _EDIT_TIME, *_DETAILS]
+    require_columns(rows.columns, [*edit, *columns])
+
+    def unpacked(names: Sequence[str]) -> list[str]:
+        return [f"_cells[{rows.columns.index(name)}] AS {identifier(name)}" for name in names]
+
+    all_cells = cells.read_fields(array_of(map(identifier, rows.columns)))
+    packed = rows.where(has_barcode()).selectExpr(f"{all_cells} AS _cells")
+    edits = build_table(packed.selectExpr("_cells", *unpacked(edit)), edit, keep=["_cells"]).select(*edit, "_cells")
+    return greatest_per_key(edits, ["code"]).selectExpr("code", *_DETAILS, *unpacked(columns))
+
+
+def _filled_cells(table: DataFrame) -> DataFrame:
+    def of_type(kind: str, value: str) -> DataFrame:
+        names = [name for name, dtype in table.dtypes if name != "id" and (dtype == "string") == (kind == "string")]
+        filled = scan_cells(table, names, ["id"]).where("value IS NOT NULL")
+        return filled.select("id", "column_name", F.col("value").cast(kind).alias(value))
+
+    return union_all([of_type("string", "text_value"), of_type("double", "number_value")])
+
+
 def upsert_products(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The product table after taking in one row per barcode, with the `action` that each row saw.
 

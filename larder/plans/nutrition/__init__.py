@@ -28,6 +28,7 @@ from larder.plans.nutrition.nutrients import (
     pairwise_nutrient_correlations,
 )
 from larder.plans.nutrition.study import nutrition_study
+from larder.plans.nutrition.substitutes import healthier_substitutes
 
 __all__ = [
     "added_sugar_distribution",
@@ -40,6 +41,7 @@ __all__ = [
     "country_sugar_sample",
     "dump_to_category_macronutrients",
     "energy_regression",
+    "healthier_substitutes",
     "ingredient_pairs",
     "low_sugar_brand_grades",
     "macronutrients_by_category",

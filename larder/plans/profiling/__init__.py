@@ -1,8 +1,11 @@
 """Jobs that describe a dump before it is imported."""
 
+from larder.plans.profiling.allergens import allergen_exposure
 from larder.plans.profiling.contents import grades_by_processing, nutrient_drift, top_tags
+from larder.plans.profiling.growth import catalog_growth
 from larder.plans.profiling.profiles import (
     explore_dump,
+    export_column_profiles,
     profile_clean_values,
     profile_multivalued,
     profile_raw_values,
@@ -17,8 +20,11 @@ from larder.plans.profiling.quality import (
 )
 
 __all__ = [
+    "allergen_exposure",
     "approx_column_cardinality",
+    "catalog_growth",
     "explore_dump",
+    "export_column_profiles",
     "grades_by_processing",
     "nutrient_drift",
     "profile_clean_values",

@@ -11,11 +11,11 @@ from larder.concurrency import for_each
 from larder.layout import DEFAULT_LANGUAGE, Kind, Layout
 from larder.operators.normalize import normalize_tables, number_dump
 from larder.operators.profiling import clean_value_profile, multivalued_ids, raw_value_profile, table_fanout
-from larder.operators.reshape import stack_tables
-from larder.sources.csv_export import export_csv, export_tables
+from larder.operators.reshape import stack_tables, union_all
+from larder.sources.csv_export import export_by_subject, export_csv, export_tables
 from larder.sources.dump import DumpSource, open_dump
 from larder.sources.literals import literal_table
-from larder.sources.scratch import output_path, stage
+from larder.sources.scratch import Workspace, output_path, stage
 
 # Where each export goes: origin holds the raw stage, alpha the cleaned one and beta the recomposed one.
 PROFILE_FOLDERS = {
@@ -94,7 +94,7 @@ def explore_dump(
     tables, profiles = normalize_tables(numbered, layout), profile_dump(numbered, layout)
 
     for_each(spark, profiles, lambda name: _export(profiles[name], name, target))
-    export_tables(spark, tables, f"{target}/{TABLES_FOLDER}")
+    export_tables(spark, tables, f"{target}/{TABLES_FOLDER}", last_id=numbered.count())
 
     subjects = {name: layout.tables if name == "table_fanout" else dump.columns for name in profiles}
     zeros = literal_table(
@@ -109,6 +109,37 @@ def explore_dump(
     return zeros.union(stack_tables(entries, "profile")).groupBy("profile", "subject").sum().toDF(*zeros.columns)
 
 
+def export_column_profiles(
+    spark: SparkSession,
+    source: DumpSource,
+    target: str | None = None,
+    *,
+    layout: Layout | str | None = None,
+    language: str = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """Export each profile of each column or table on its own, so that one can be looked at without reading the others.
+
+    An export is the folder `<stage>/<profile>/subject=<column or table>`. Returns every row read back from them, and a
+    row with count 0 for an export that holds only its header.
+    """
+    target, layout, dump = output_path(spark, target), Layout.resolve(layout, language), open_dump(spark, source)
+    with Workspace() as work:
+        profiles = profile_dump(work.stage(number_dump(dump), "numbered_dump"), layout)
+
+    def export(name: str) -> DataFrame:
+        subject, counted, _ = profiles[name].columns
+        subjects = layout.tables if name == "table_fanout" else dump.columns
+        headers = {subject: [subject if counted == "value" else counted, "count"] for subject in subjects}
+        folder = f"{target}/{PROFILE_FOLDERS[name]}"
+        rows = export_by_subject(profiles[name].withColumnRenamed(subject, "subject"), folder, headers)
+        filled = {row[0] for row in profiles[name].select(subject).distinct().collect()}
+        empty = literal_table(spark, ((other, 0) for other in headers.keys() - filled), "subject string, count bigint")
+        return union_all([rows, empty])
+
+    exports = {f"profile_{name}": rows for name, rows in for_each(spark, profiles, export).items()}
+    return stack_tables(exports, "profile").select("profile", "subject", "value", "id", "count")
+
+
 def _export(profile: DataFrame, name: str, target: str | None) -> DataFrame:
     export_csv(profile, f"{output_path(profile.sparkSession, target)}/{PROFILE_FOLDERS[name]}")
     return profile
