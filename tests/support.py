@@ -2,7 +2,6 @@
 
 import math
 from collections import ChainMap
-from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -44,19 +43,6 @@ def with_tables(spark, folder: str, **replacements: DataFrame) -> ChainMap:
     return ChainMap(replacements, FolderStore(spark, folder))
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows in their delivered order, with times in UTC."""
 
