@@ -66,7 +66,8 @@ def render_messages(
 
     A conversation has one part per `part_span` positions, so nearly always a single one; its parts in order make up
     the whole. `loss_spans` are the ranges [`start`, `stop`) of code points that hold the texts of `loss_roles`, with
-    the end marker if `loss_on_end`. Messages at one position are ordered by `message_id`. Nothing is truncated.
+    the end marker if `loss_on_end`. Messages at one position are ordered by `message_id`, and those without a `seq` form
+    a last part. Nothing is truncated.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     turns = messages.select(

@@ -5,7 +5,8 @@ runs AS (
   SELECT doc_id, number AS first, max(number) OVER three AS last, list(bare) OVER three AS run
   FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines) WHERE bare <> ''
   WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
-later AS (SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1),
+later AS (
+  SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1),
 removed AS (SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number, true AS is_removed FROM later)
 SELECT doc_id,
   CASE WHEN count(line) > 0

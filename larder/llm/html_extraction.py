@@ -195,8 +195,8 @@ def _furniture(page: Page) -> set[Element]:
         if element.tag in ("article", "main"):
             is_furniture = not words.isdisjoint(OTHER_STORY_WORDS | {"ad", "advert", "promo", "sponsored"})
         else:
-            is_header = element.tag == "header" or "header" in words
-            is_page_header = is_header and element.parent not in in_article and words.isdisjoint(ARTICLE_WORDS - {"main"})
+            is_header = (element.tag == "header" or "header" in words) and element.parent not in in_article
+            is_page_header = is_header and words.isdisjoint(ARTICLE_WORDS - {"main"})
             is_furniture = is_page_header or element.tag == "form" or not words.isdisjoint(FURNITURE_WORDS)
         if is_furniture and not (element in wrappers and _may_wrap(element, words)):
             furniture.add(element)

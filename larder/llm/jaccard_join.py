@@ -149,7 +149,7 @@ def _sketch(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[D
 
 
 def _place_in_blocks(nodes: DataFrame, similarity: Similarity, block_texts: int, work: Workspace) -> DataFrame:
-    """Each node that has a candidate, with its shared `buckets` and its `block`: a salted part of its largest bucket."""
+    """Each node with a candidate, its shared `buckets` and its `block`: a salted part of its largest bucket."""
     width = similarity.band_rows * SIGNATURE_TYPE.itemsize
     starts = range(1, similarity.n_bands * width, width)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts))
@@ -172,7 +172,8 @@ def _visits(placed: DataFrame, work: Workspace) -> DataFrame:
     spread = members.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     spread = work.stage(spread.where(F.size("blocks") > 1), "spread")
     reach = members.join(spread, "bucket").groupBy("node", "block").agg(F.collect_set("blocks").alias("blocks"))
-    away = reach.select("node", "block", F.explode(F.array_except(F.flatten("blocks"), F.array("block"))).alias("other"))
+    other_blocks = F.array_except(F.flatten("blocks"), F.array("block"))
+    away = reach.select("node", "block", F.explode(other_blocks).alias("other"))
     visits = away.union(placed.select("node", "block", F.col("block").alias("other")))
     ends = F.least("block", "other"), F.greatest("block", "other")
     return visits.select(*(end.alias(name) for end, name in zip(ends, _TILE)), "node", "block")

@@ -33,7 +33,13 @@ MIN_MARGIN, UNCALIBRATED_MARGIN = 1.0, 10.0
 # The cost of a text of this many characters counts half, since short texts stray far by chance.
 HALF_EVIDENCE_CHARS = 32
 
-_RESULT = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "n_scored": "long", "rejected": "boolean"}
+_RESULT = {
+    "lang_pred": "string",
+    "score": "double",
+    "cross_entropy": "double",
+    "n_scored": "long",
+    "rejected": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ def fit_language_identifier(
     """
     if order < 2 or not 0 < false_rejection_rate < 0.5:
         raise ValueError("order must be at least 2, and false_rejection_rate between 0 and 0.5")
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), readable("text").alias("text"))
+    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable("text").alias("text"))
     # Hashing the text keeps all copies of it on one side.
     labelled = labelled.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_STRIDE)) == 0)
     partial_counts = labelled.mapInArrow(

@@ -85,7 +85,8 @@ def winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         in_window = F.slice("grams", start, window)
         return (start - 1 + F.array_position(in_window, F.array_min(in_window))).cast("int")
 
-    picks = grams.select("*", F.explode(F.array_distinct(F.transform(_starts("grams", window), least_from))).alias("at"))
+    minima = F.array_distinct(F.transform(_starts("grams", window), least_from))
+    picks = grams.select("*", F.explode(minima).alias("at"))
     first = F.greatest(F.col("at") - (window - 1), F.lit(1))
     around = F.slice("lines", first, F.col("at") + min_lines - first)
     return picks.select(*KEY, F.element_at("grams", F.col("at")).alias("fingerprint"), around.alias("around"))

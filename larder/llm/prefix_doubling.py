@@ -58,7 +58,8 @@ def _shared(suffixes: DataFrame, key: list[str]) -> DataFrame:
 
 def _rerank(suffixes: DataFrame, key: list[str], work: Workspace) -> DataFrame:
     """Replace `key` by a `rank` that sorts as it does, and drop the suffixes whose key is unique."""
-    ranking = work.stage(_shared(suffixes, key).orderBy(*key).withColumn("rank", F.monotonically_increasing_id()), "order")
+    in_order = _shared(suffixes, key).orderBy(*key)
+    ranking = work.stage(in_order.withColumn("rank", F.monotonically_increasing_id()), "order")
     ranks = work.stage(suffixes.join(ranking, key).select("text_id", "is_copied", "position", "rank"), "ranks")
     work.release(ranking)
     return ranks
