@@ -8,8 +8,9 @@ its siblings that carry the article on. Whatever declares itself as page furnitu
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,15 +28,17 @@ OTHER_STORY_WORDS = frozenset(
     "comment commentlist comments discussion disqus recommended related replies reply respond responses teaser".split()
 )
 FURNITURE_WORDS = OTHER_STORY_WORDS | frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu menubar modal nav
-    navbar navigation newsletter notice pager pagination popup promo share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr login
+    masthead menu menubar modal nav navbar navigation newsletter notice notification overlay pager pagination popup
+    promo rail share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _LANDMARK_TAGS = ("main", "article", "h1")
 _PROSE_TAGS = HEADING_TAGS | {"p", "pre", "blockquote"}
 _PARAGRAPH_TAGS = _PROSE_TAGS | {"li", "ul", "ol", "dl", "dt", "dd", "figure", "figcaption", "header", "hgroup"}
+_POST_TAGS = {"div", "li", "article", "section"}
+_LISTING_TAGS = {"ul", "ol", "dl", "table", "pre", "figure"}
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -46,7 +49,10 @@ _ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S+)""")
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # What a container's points are multiplied by if its tag, or failing that its name, says it is the article.
 ARTICLE_TAG_FACTOR, ARTICLE_NAME_FACTOR = 4, 1.5
-SIBLING_SHARE = 0.2
+# A container beside the best one needs this share of its points, and these points at least.
+SIBLING_SHARE, MIN_SIBLING_POINTS = 0.2, 4
+# A block that is shorter than this and ends no sentence is a label, such as a name, a date or an imprint.
+MAX_LABEL_CHARS = 60
 MAX_LINK_DENSITY = 0.5
 
 
@@ -79,6 +85,10 @@ class Paragraph(NamedTuple):
         commas = self.text.count(",") + self.text.count("，")
         return min(len(self.text) / 25, 1) + min(len(self.text) / 100, 3) + commas
 
+    @property
+    def is_label(self) -> bool:
+        return len(self.text) < MAX_LABEL_CHARS and self.text[-1] not in ".!?。" and self.owner.tag not in HEADING_TAGS
+
 
 def main_text(source: str) -> str:
     """The article of one page."""
@@ -95,19 +105,28 @@ class _ScoredTree:
 
     def __init__(self, page: Page, paragraphs: list[Paragraph]):
         self.elements = page.elements
-        self.chars, self.link_chars, self.points, self.passed_up = Counter(), Counter(), Counter(), Counter()
+        self.chars, self.link_chars, self.prose_chars = Counter(), Counter(), Counter()
+        self.points, self.passed_up = Counter(), Counter()
+        self.threads = _threads(page, paragraphs)
         for paragraph in paragraphs:
             points, container = paragraph.points, paragraph.owner
             self.chars[container] += len(paragraph.text)
             self.link_chars[container] += paragraph.link_chars
             self.points[container] += points
-            for _ in ANCESTOR_SHARES:
-                container = container.parent.block if container.tag in _PARAGRAPH_TAGS else container
-            for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
-                self.passed_up[ancestor] += share * points
-        for totals in (self.chars, self.link_chars, self.points):
+            if container.tag in _PARAGRAPH_TAGS and not paragraph.is_label:
+                self.prose_chars[container] += len(paragraph.text)
+            if container not in self.threads:
+                self._pass_up(points, container)
+        for totals in (self.chars, self.link_chars, self.prose_chars, self.points):
             _add_to_ancestors(page, totals)
 
+    def _pass_up(self, points: float, owner: Element) -> None:
+        """The first container is the nearest element that is no paragraph or list itself."""
+        nearest = list(islice(_lineage(owner), len(ANCESTOR_SHARES)))
+        container = next((element for element in nearest if element.tag not in _PARAGRAPH_TAGS), nearest[-1])
+        for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
+            self.passed_up[ancestor] += share * points
+
     def link_density(self, element: Element) -> float:
         return min(1.0, self.link_chars[element] / self.chars[element])
 
@@ -125,12 +144,15 @@ class _ScoredTree:
 
     def continues(self, sibling: Element, best: Element) -> bool:
         """Whether an element beside the best container belongs to the same article."""
-        if best.tag in ("article", "main") and sibling.tag not in (best.tag, "h1"):
+        if sibling in self.threads or (best.tag in ("article", "main") and sibling.tag not in (best.tag, "h1")):
+            return False
+        if self.prose_chars[best] and not self.prose_chars[sibling] and sibling.tag not in _LISTING_TAGS:
             return False
         is_alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
-        if sibling.tag in _PARAGRAPH_TAGS | {"table"} or (is_alike and (best.attributes or best.tag == "section")):
+        if sibling.tag in _PARAGRAPH_TAGS | _LISTING_TAGS or (is_alike and (best.attributes or best.tag == "section")):
             return self.link_density(sibling) <= MAX_LINK_DENSITY / 2
-        return self.points[sibling] * (1 - self.link_density(sibling)) >= SIBLING_SHARE * self.points[best]
+        needed = max(MIN_SIBLING_POINTS, SIBLING_SHARE * self.points[best])
+        return self.points[sibling] * (1 - self.link_density(sibling)) >= needed
 
     def is_link_list(self, element: Element) -> bool:
         is_group = element.block is element and element.tag not in _PROSE_TAGS | {"li", "td", "th", "header"}
@@ -174,6 +196,33 @@ def _paragraphs(page: Page, furniture: set[Element]) -> Iterator[Paragraph]:
             yield Paragraph(pieces[0][0].block, text, min(linked, len(text)) if unlinked else len(text))
 
 
+def _threads(page: Page, paragraphs: list[Paragraph]) -> set[Element]:
+    """Reader comments that no name gives away, with all inside them.
+
+    A thread follows some prose, and holds no more than a heading besides its posts: two or more alike elements that
+    each open with a label and go on.
+    """
+    first, sizes = {}, Counter(paragraph.owner for paragraph in paragraphs)
+    _add_to_ancestors(page, sizes)
+    for number, paragraph in enumerate(paragraphs):
+        for element in takewhile(lambda element: element not in first, _lineage(paragraph.owner)):
+            first[element] = number
+    prose = (n for n, paragraph in enumerate(paragraphs) if paragraph.owner.tag == "p" and not paragraph.is_label)
+    first_prose, posts = next(prose, len(paragraphs)), defaultdict(list)
+    for element, number in first.items():
+        if number > first_prose and sizes[element] > 1 and element.tag in _POST_TAGS and paragraphs[number].is_label:
+            posts[element.parent.block, element.tag].append(sizes[element])
+
+    threads = {holder for (holder, _), found in posts.items() if len(found) > 1 and sum(found) + 1 >= sizes[holder]}
+    for holder in list(threads):
+        threads.update(takewhile(lambda element: sizes[element] <= sizes[holder] + 1, _lineage(holder)))
+    threads = {element for element in threads if first[element] > first_prose}
+    for element in page.elements if threads else ():
+        if element.parent in threads:
+            threads.add(element)
+    return threads
+
+
 def _name_words(element: Element) -> set[str]:
     return {word.lower() for name in _NAMES.findall(element.attributes) for word in _NAME_WORDS.findall(name)}
 
