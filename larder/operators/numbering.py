@@ -26,6 +26,8 @@ MAX_ROWS_PER_RANGE = 250_000
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 30
 MIN_SAMPLES = 2_000
+# A boundary need not be a key that occurs, so only the start of a sampled text is fetched.
+BOUNDARY_CHARS = 64
 # A range is crowded once it holds this many times its fair share.
 CROWDING_FACTOR = 2
 # How many leading keys the ranges are cut by, at the first and at the second attempt.
@@ -85,14 +87,20 @@ def _cut_into_ranges(df: DataFrame, keys: Sequence[str], rows: int, tasks: int)
     """Up to `tasks` ranges of about equal size. The size of the sample depends on `tasks` alone."""
     if tasks == 1:
         return _Ranges(F.lit(0), [rows])
-    key = F.expr(f"struct({', '.join(f'{key} IS NULL AS null_{n}, {key} AS key_{n}' for n, key in enumerate(keys))})")
-    sampled = df.select(key).sample(min(1.0, max(MIN_SAMPLES, tasks * SAMPLES_PER_RANGE) / rows), seed=0)
+    kinds = (kind for _, kind in df.selectExpr(*keys).dtypes)
+    shortened = [f"left({key}, {BOUNDARY_CHARS})" if kind == "string" else key for key, kind in zip(keys, kinds)]
+    share = min(1.0, max(MIN_SAMPLES, tasks * SAMPLES_PER_RANGE) / rows)
+    key, sampled = _nulls_last(keys), df.select(_nulls_last(shortened)).sample(share, seed=0)
     sample = sorted(row[0] for row in sampled.collect())
     boundaries = sorted({sample[len(sample) * cut // tasks] for cut in range(1, tasks)})
     of_row = _count_at_most(key, [boundary.asDict() for boundary in boundaries], sampled.dtypes[0][1])
     return _Ranges(of_row, _count_by(df, of_row, len(boundaries) + 1))
 
 
+def _nulls_last(keys: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{key} IS NULL AS null_{n}, {key} AS key_{n}' for n, key in enumerate(keys))})")
+
+
 def _count_at_most(key: Column, boundaries: list, key_type: str) -> Column:
     """How many of the sorted boundaries lie at or below the key, found by binary search."""
     bounds = _constant_array(boundaries, key_type)

@@ -71,8 +71,7 @@ def _several_rows(numbered: DataFrame, lists: Mapping[str, Sequence[str]], layou
 
 def row_counts(tables: Catalog) -> DataFrame:
     """The `row_count` of each `table_name`."""
-    rows = stack_tables({name: df.selectExpr("1 AS row") for name, df in tables.items()})
-    return with_placeholders(rows, "table_name", tables).groupBy("table_name").agg(F.count("row").alias("row_count"))
+    return stack_tables({name: df.selectExpr("count(*) AS row_count") for name, df in tables.items()})
 
 
 def id_statistics(table: DataFrame) -> DataFrame:

@@ -21,7 +21,11 @@ WITH winners AS (
 )
 SELECT * FROM stored ANTI JOIN refreshed USING (id)
 UNION ALL
+-- A single value is repeated on each of the rows that a list beside it gives.
 SELECT table_name, refreshed.id, column_name, if(kind = 'number', NULL, clean) AS text_value, as_number
-FROM ${dump_values} AS cells JOIN ${layout_columns} USING (column_name, kind) JOIN refreshed ON row_id = cells.id
+FROM (
+    SELECT *, unnest(range(if(kind = 'list', 1, count)))
+    FROM ${dump_values} JOIN ${layout_columns} USING (column_name, kind) JOIN ${layout_rows} USING (table_name, id)
+) AS cells JOIN refreshed ON row_id = cells.id
 WHERE (text_value IS NOT NULL OR as_number IS NOT NULL) AND table_name IN ('nutritional_infos', 'environmental_infos',
     'nutritional_values', 'brands_infos', 'categories', 'origins', 'purchase_places', 'ingredients', 'additives')

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,10 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Per session and setting: its own value under None, and then the value that each open `session_settings` block wants.
+_claims: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_claims_lock = threading.Lock()
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set each of `PERFORMANCE_DEFAULTS` unless the session already has a value for it."""
@@ -33,18 +38,34 @@ def apply_defaults(spark: SparkSession) -> None:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block, and then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Change session settings for the length of a `with` block, and then put back what was there.
+
+    Blocks in several threads may overlap; the last one to end restores the session's own value.
+    """
+    block = object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _claims_lock:
+            for key, value in settings.items():
+                _claims.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _claims_lock:
+            for key in settings:
+                _withdraw(spark, key, block)
+
+
+def _withdraw(spark: SparkSession, key: str, block: object) -> None:
+    claims = _claims.get((spark, key), {})
+    if claims.pop(block, None) is None:
+        return
+    *others, value = claims.values()
+    if not others:
+        del _claims[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
