@@ -33,9 +33,17 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def by_partition(findings: DataFrame) -> DataFrame:
+    """Findings as the side of a join that each task hashes its own part of, so that the texts need no sorting.
+
+    They grow with the corpus, and their compressed files understate their size, so they are never broadcast.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every row of `docs` as the struct `row`, beside its key and the one row of `findings` with that key, if any."""
-    return docs.select(*key_columns(), F.struct("*").alias("row")).join(findings, KEY, "left")
+    return docs.select(*key_columns(), F.struct("*").alias("row")).join(by_partition(findings), KEY, "left")
 
 
 def unwrap(attached: DataFrame, **results: Column) -> DataFrame:
