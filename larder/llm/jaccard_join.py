@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.corpus import KEY, MISSING_ID, attach, keyed_texts, readable, unwrap
+from larder.llm.corpus import KEY, MISSING_ID, attach, by_partition, keyed_texts, readable, unwrap
 from larder.llm.minhash import SIGNATURE_TYPE, MinHasher, Similarity, jaccard, prune, sharing_a_band, shingle_sets
 from larder.sources.scratch import Workspace
 
@@ -158,8 +158,8 @@ def _place_in_blocks(nodes: DataFrame, similarity: Similarity, block_texts: int,
     shared = work.stage(members.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
 
     home = F.max(F.struct("count", "bucket"))["bucket"].alias("home")
-    homes = members.join(shared, "bucket").groupBy("node", "load").agg(home, F.collect_list("bucket").alias("buckets"))
-    homes = work.stage(homes, "homes")
+    homes = members.join(by_partition(shared), "bucket").groupBy("node", "load")
+    homes = work.stage(homes.agg(home, F.collect_list("bucket").alias("buckets")), "homes")
     parts = homes.groupBy("home").agg(F.ceil(F.sum("load") / block_texts).alias("n_parts"))
     crowded = work.stage(parts.where(F.col("n_parts") > 1), "crowded")
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("n_parts", F.lit(1)))).alias("block")
@@ -186,7 +186,7 @@ def _tiles_with_texts(
     visits = _visits(_place_in_blocks(nodes, similarity, block_texts, work), work)
     tiles = visits.join(nodes.select("node", "signature", "copies", "first.*"), "node")
     survivors = work.stage(_per_tile(tiles, TileComparer(similarity).survivors, tiles.schema), "survivors")
-    texts = keyed_texts(docs).join(survivors, KEY, "left_semi").dropDuplicates(KEY)
+    texts = keyed_texts(docs).join(by_partition(survivors.select(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
     return survivors.join(texts.withColumn("text", readable("text")), KEY)
 
 
