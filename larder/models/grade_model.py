@@ -87,7 +87,10 @@ def fit_grade_model(
         raise TrainingError("there is no graded product to train on")
 
     label = f"INT(array_position({array_of(map(literal, sizes))}, {LABEL})) - 1 AS label"
-    filled = impute_means(train.selectExpr(label, *features), fill_means)
-    weights = fit_logistic(filled, len(sizes), penalty, max_iterations)
+    filled = impute_means(train.selectExpr(label, *features), fill_means).persist()
+    try:
+        weights = fit_logistic(filled, len(sizes), penalty, max_iterations)
+    finally:
+        filled.unpersist()
     by_grade = {grade: dict(zip([*features, INTERCEPT], row)) for grade, row in zip(sizes, weights.tolist())}
     return GradeModel(by_grade, dict(fill_means), sum(sizes.values()))
