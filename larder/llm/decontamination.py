@@ -4,7 +4,7 @@ A seed is the hash of the words under the ones of a fixed mask; words under its
 position of the corpus are joined with those of the benchmark, and each hit is verified word by word. The masks are
 lossless: wherever the substitutions in a passage fall, some mask fits between them.
 
-The corpus is never shuffled. The benchmark's seeds are broadcast in blocks of a counted size, one scan per block.
+The corpus's seeds are never shuffled. The benchmark's are broadcast in blocks of a counted size, one scan per block.
 """
 
 from __future__ import annotations
