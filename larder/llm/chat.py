@@ -9,8 +9,8 @@ A log has one row per event: `conv_id`; `seq`, which counts the events of a conv
 - `regenerate`: what was written so far is discarded, and the message starts again with this text;
 - `delete`: it is withdrawn, unless an edit or a regeneration follows.
 
-The log is partitioned by conversation and, within it, by message; the output by conversation and part. No task
-therefore needs the whole of a very long conversation.
+The log is shuffled once, by conversation. If it holds a very long conversation, it is folded by message and rendered
+by part instead, so that no task needs the whole of it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from larder.llm.corpus import computed_once
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 
+# A conversation with more events than this is not given to one task.
+MAX_EVENTS_TOGETHER = 100_000
+
 _LAST = 2**63 - 1
 
 
@@ -66,8 +69,8 @@ def render_messages(
 
     A conversation has one part per `part_span` positions, so nearly always a single one; its parts in order make up
     the whole. `loss_spans` are the ranges [`start`, `stop`) of code points that hold the texts of `loss_roles`, with
-    the end marker if `loss_on_end`. Messages at one position are ordered by `message_id`, and those without a `seq` form
-    a last part. Nothing is truncated.
+    the end marker if `loss_on_end`. Messages at one position are ordered by `message_id`, and those without a `seq`
+    form a last part. Nothing is truncated.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     turns = messages.select(
@@ -96,8 +99,15 @@ def render_messages(
     )
 
 
-def format_chats(events: DataFrame, loss_roles: Sequence[str] = ("assistant",), loss_on_end: bool = False) -> DataFrame:
-    """Fold a log and render it; see `fold_events` and `render_messages`."""
+def format_chats(
+    events: DataFrame,
+    loss_roles: Sequence[str] = ("assistant",),
+    loss_on_end: bool = False,
+    max_events_together: int = MAX_EVENTS_TOGETHER,
+) -> DataFrame:
+    """Fold a log and render it; see `fold_events` and `render_messages`. The event limit changes the plan only."""
+    if events.groupBy("conv_id").count().where(F.col("count") > max_events_together).isEmpty():
+        events = events.repartition("conv_id")
     return render_messages(fold_events(events), loss_roles, loss_on_end)
 
 
