@@ -123,7 +123,9 @@ class TileComparer:
 
 
 def _doc_id(doc: Column | str) -> Column:
-    return F.nullif(doc, F.lit(MISSING_ID))
+    """`nullif` would add a projection that keeps Spark from pruning unused texts out of the join below it."""
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    return F.when(doc != MISSING_ID, doc)
 
 
 def _per_tile(tiles: DataFrame, action: Callable[[pa.Table], pa.Table], schema: object) -> DataFrame:
