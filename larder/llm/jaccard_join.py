@@ -8,6 +8,9 @@
    it reaches the threshold falls below the tolerance.
 4. Only nodes that still have a partner fetch their texts, and their pairs are verified on the whole shingle sets.
 
+Where a bucket is larger than a block, its candidates are first verified in bulk (`cliques.py`). Those proven similar
+to each other never meet in a tile, so a huge group of close copies costs linear time.
+
 All functions treat odd rows alike. A text that is null or has no word is similar to nothing. Texts of any length
 are read whole. A null `doc_id` ranks last, and different texts under one id rank by their hash. Repeated rows are
 copies of each other. An empty table gives no rows.
@@ -23,9 +26,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.cliques import clique_links, find_cliques
 from larder.llm.components import connected_components
 from larder.llm.corpus import KEY, MISSING_ID, attach, by_partition, keyed_texts, readable, unwrap
 from larder.llm.minhash import SIGNATURE_TYPE, MinHasher, Similarity, jaccard, prune, sharing_a_band, shingle_sets
+from larder.sources.literals import literal_table
 from larder.sources.scratch import Workspace
 
 DEFAULT_SIMILARITY = Similarity()
@@ -34,6 +39,8 @@ BLOCK_TEXTS = 512
 SHINGLES_PER_TEXT = 1000
 
 _TILE = ["low_block", "high_block"]
+_GROUP = ["clique", "home"]
+_NO_CLIQUE = 0
 
 
 def near_duplicate_classes(
@@ -70,7 +77,8 @@ def similar_pairs(
     """
     with Workspace() as work:
         sketches, nodes = _sketch(docs, similarity, work)
-        tiles = _tiles_with_texts(docs, nodes, similarity, block_texts, work)
+        homes = _find_homes(nodes, similarity, work).withColumn("clique", F.lit(_NO_CLIQUE))
+        tiles = _tiles_with_texts(docs, nodes, _visits(homes, block_texts, work), similarity, work)
         pairs = _per_tile(tiles, TileComparer(similarity).pairs, "left long, right long, jaccard double")
         pairs = pairs.select(_doc_id("left").alias("left_id"), _doc_id("right").alias("right_id"), "jaccard")
         members = sketches.select("doc", "content").join(nodes, "content")
@@ -150,8 +158,8 @@ def _sketch(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[D
     return sketches, work.stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _place_in_blocks(nodes: DataFrame, similarity: Similarity, block_texts: int, work: Workspace) -> DataFrame:
-    """Each node with a candidate, its shared `buckets` and its `block`: a salted part of its largest bucket."""
+def _find_homes(nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Each node with a candidate, its shared `buckets`, and the largest of them as its `home` of `home_size` nodes."""
     width = similarity.band_rows * SIGNATURE_TYPE.itemsize
     starts = range(1, similarity.n_bands * width, width)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts))
@@ -159,46 +167,87 @@ def _place_in_blocks(nodes: DataFrame, similarity: Similarity, block_texts: int,
     members = nodes.select("node", load, F.explode(bands).alias("bucket"))
     shared = work.stage(members.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
 
-    home = F.max(F.struct("count", "bucket"))["bucket"].alias("home")
+    largest = F.max(F.struct("count", "bucket"))
+    home = largest["bucket"].alias("home"), largest["count"].alias("home_size")
     homes = members.join(by_partition(shared), "bucket").groupBy("node", "load")
-    homes = work.stage(homes.agg(home, F.collect_list("bucket").alias("buckets")), "homes")
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("load") / block_texts).alias("n_parts"))
+    return work.stage(homes.agg(*home, F.collect_list("bucket").alias("buckets")), "homes")
+
+
+def _deal(members: DataFrame, group: list[str], block_texts: int, work: Workspace) -> DataFrame:
+    """Give each node a `part` among its group's `n_parts`, each with a load of about `block_texts` at most."""
+    parts = members.groupBy(*group).agg(F.ceil(F.sum("load") / block_texts).alias("n_parts"))
     crowded = work.stage(parts.where(F.col("n_parts") > 1), "crowded")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("n_parts", F.lit(1)))).alias("block")
-    return work.stage(homes.join(crowded, "home", "left").select("node", block, "buckets"), "blocks")
+    counted = members.join(crowded, group, "left").fillna({"n_parts": 1})
+    return counted.withColumn("part", F.pmod(F.xxhash64("node"), F.col("n_parts")))
 
 
-def _visits(placed: DataFrame, work: Workspace) -> DataFrame:
-    """One row per node and tile in which it meets a candidate."""
-    members = placed.select("node", "block", F.explode("buckets").alias("bucket"))
-    spread = members.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    spread = work.stage(spread.where(F.size("blocks") > 1), "spread")
-    reach = members.join(spread, "bucket").groupBy("node", "block").agg(F.collect_set("blocks").alias("blocks"))
+def _cliques(
+    docs: DataFrame, nodes: DataFrame, homes: DataFrame, similarity: Similarity, block_texts: int, work: Workspace
+) -> DataFrame:
+    """The cliques among the nodes whose home is larger than a block."""
+    crowded = homes.where(F.col("home_size") > block_texts)
+    if crowded.isEmpty():
+        return literal_table(docs.sparkSession, [], "node long, copies long, clique long")
+    # One group of copies has several homes. Each follows the largest home that any node of its bucket has.
+    own_homes = crowded.select(F.struct("home_size", "home").alias("own"), F.explode("buckets").alias("home"))
+    crowds = work.stage(own_homes.groupBy("home").agg(F.max("own")["home"].alias("crowd")), "crowds")
+    members = _deal(crowded.join(crowds, "home"), ["crowd"], block_texts, work).join(nodes, "node")
+    members = work.stage(members.select("node", "copies", "first.*", "crowd", "part", "n_parts"), "crowd_members")
+    texts = work.stage(_with_texts(members, docs), "crowd_texts")
+    cliques = find_cliques(texts, similarity, work)
+    work.release(crowds, members, texts)
+    return cliques
+
+
+def _visits(homes: DataFrame, block_texts: int, work: Workspace) -> DataFrame:
+    """One row per node and tile in which it meets a candidate from outside its `clique`.
+
+    A node's `block` is a part of its clique, or else of its home.
+    """
+    clique = F.col("clique")
+    is_loose = clique == _NO_CLIQUE
+    dealt = _deal(homes.withColumn("home", F.when(is_loose, F.col("home")).otherwise(0)), _GROUP, block_texts, work)
+    placed = work.stage(dealt.select("node", F.xxhash64(*_GROUP, "part").alias("block"), clique, "buckets"), "blocks")
+
+    members = placed.select("node", "block", clique, F.explode("buckets").alias("bucket"))
+    spread = members.groupBy("bucket").agg(F.sort_array(F.collect_set(F.struct("block", clique))).alias("present"))
+    spread = spread.where(F.size("present") > 1).withColumn("clique", F.explode(F.array_distinct("present.clique")))
+    unproven = F.filter("present", lambda other: is_loose | (other["clique"] != clique))["block"]
+    spread = work.stage(spread.select("bucket", clique, unproven.alias("blocks")).where(F.size("blocks") > 0), "spread")
+
+    reach = members.join(spread, ["bucket", "clique"]).groupBy("node", "block")
+    reach = reach.agg(F.collect_set("blocks").alias("blocks"))
     other_blocks = F.array_except(F.flatten("blocks"), F.array("block"))
     away = reach.select("node", "block", F.explode(other_blocks).alias("other"))
-    visits = away.union(placed.select("node", "block", F.col("block").alias("other")))
+    visits = away.union(placed.where(is_loose).select("node", "block", F.col("block").alias("other")))
     ends = F.least("block", "other"), F.greatest("block", "other")
     return visits.select(*(end.alias(name) for end, name in zip(ends, _TILE)), "node", "block")
 
 
 def _tiles_with_texts(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_texts: int, work: Workspace
+    docs: DataFrame, nodes: DataFrame, visits: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """The visits that survive the pruning, each with its node's signature, copies and text."""
-    visits = _visits(_place_in_blocks(nodes, similarity, block_texts, work), work)
     tiles = visits.join(nodes.select("node", "signature", "copies", "first.*"), "node")
     survivors = work.stage(_per_tile(tiles, TileComparer(similarity).survivors, tiles.schema), "survivors")
-    texts = keyed_texts(docs).join(by_partition(survivors.select(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
-    return survivors.join(texts.withColumn("text", readable("text")), KEY)
+    return _with_texts(survivors, docs)
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = keyed_texts(docs).join(by_partition(rows.select(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
+    return rows.join(texts.withColumn("text", readable("text")), KEY)
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The key of each document with a link, its `n_rows` and `n_links`, and the key of its class's `leader`."""
     with Workspace() as work:
         sketches, nodes = _sketch(docs, similarity, work)
-        tiles = _tiles_with_texts(docs, nodes, similarity, block_texts, work)
+        homes = _find_homes(nodes, similarity, work)
+        cliques = _cliques(docs, nodes, homes, similarity, block_texts, work)
+        homes = homes.join(cliques.select("node", "clique"), "node", "left").fillna({"clique": _NO_CLIQUE})
+        tiles = _tiles_with_texts(docs, nodes, _visits(homes, block_texts, work), similarity, work)
         links = _per_tile(tiles, TileComparer(similarity).links, "node long, other long, n_links long")
-        links = work.stage(links, "tile_links")
+        links = work.stage(links.unionByName(clique_links(cliques, work)), "verified_links")
 
         facts = links.unionByName(connected_components(links, work), allowMissingColumns=True)
         facts = facts.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
