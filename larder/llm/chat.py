@@ -27,8 +27,9 @@ from larder.llm.corpus import computed_once
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 
-# A conversation with more events than this is not given to one task.
+# A conversation with more events or more bytes of text than this is not given to one task.
 MAX_EVENTS_TOGETHER = 100_000
+MAX_BYTES_TOGETHER = 64 << 20
 
 _LAST = 2**63 - 1
 
@@ -63,32 +64,31 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_messages(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), loss_on_end: bool = False, part_span: int = 4096
+    messages: DataFrame,
+    loss_roles: Sequence[str] = ("assistant",),
+    loss_on_end: bool = False,
+    part_span: int = 4096,
+    ties_by: Sequence[str] = ("message_id",),
 ) -> DataFrame:
     """Write folded messages in ChatML: `conv_id`, `part`, `n_turns`, `text` and `loss_spans`.
 
     A conversation has one part per `part_span` positions, so nearly always a single one; its parts in order make up
     the whole. `loss_spans` are the ranges [`start`, `stop`) of code points that hold the texts of `loss_roles`, with
-    the end marker if `loss_on_end`. Messages at one position are ordered by `message_id`, and those without a `seq`
-    form a last part. Nothing is truncated.
+    the end marker if `loss_on_end`. Messages at one position are ordered by the columns `ties_by`; where ids are
+    arbitrary, `role` and `text` give an order that does not depend on them. Messages without a `seq` form a last
+    part. Nothing is truncated.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    turns = messages.select(
-        "conv_id",
-        F.expr(f"position div {int(part_span)}").alias("part"),
-        "position",
-        "message_id",
-        F.col("role").isin(*loss_roles).alias("has_loss"),
-        F.length(header).alias("header_length"),
-        F.concat(header, escape(F.col("text")), F.lit(TURN_END + "\n")).alias("turn"),
-    )
-    in_order = Window.partitionBy("conv_id", "part").orderBy("position", "message_id")
-    end = F.sum(F.length("turn")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    turn = F.concat(header, escape(F.col("text")), F.lit(TURN_END + "\n"))
+    turns = messages.withColumns({"part": F.expr(f"position div {int(part_span)}"), "length": F.length(turn)})
+    in_order = Window.partitionBy("conv_id", "part").orderBy("position", *ties_by)
+    end = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     span = F.struct(
-        (end - F.length("turn") + F.col("header_length")).cast("int").alias("start"),
+        (end - F.col("length") + F.length(header)).cast("int").alias("start"),
         (end - len("\n" if loss_on_end else TURN_END + "\n")).cast("int").alias("stop"),
     )
-    placed = turns.select("conv_id", "part", F.struct(span.alias("span"), "has_loss", "turn").alias("placed"))
+    fields = span.alias("span"), F.col("role").isin(*loss_roles).alias("has_loss"), turn.alias("turn")
+    placed = turns.select("conv_id", "part", F.struct(*fields).alias("placed"))
     parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("placed")).alias("turns"))
     return parts.select(
         "conv_id",
@@ -104,11 +104,14 @@ def format_chats(
     loss_roles: Sequence[str] = ("assistant",),
     loss_on_end: bool = False,
     max_events_together: int = MAX_EVENTS_TOGETHER,
+    max_bytes_together: int = MAX_BYTES_TOGETHER,
+    ties_by: Sequence[str] = ("message_id",),
 ) -> DataFrame:
-    """Fold a log and render it; see `fold_events` and `render_messages`. The event limit changes the plan only."""
-    if events.groupBy("conv_id").count().where(F.col("count") > max_events_together).isEmpty():
+    """Fold a log and render it; see `fold_events` and `render_messages`. The two limits change the plan only."""
+    is_long = (F.count("*") > max_events_together) | (F.sum(F.octet_length("text")) > max_bytes_together)
+    if events.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").isEmpty():
         events = events.repartition("conv_id")
-    return render_messages(fold_events(events), loss_roles, loss_on_end)
+    return render_messages(fold_events(events), loss_roles, loss_on_end, ties_by=ties_by)
 
 
 def escape(text: Column) -> Column:
