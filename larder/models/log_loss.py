@@ -14,10 +14,28 @@ SCHEMA = "place bigint, value double"
 def task_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce rows of a class number and features to their loss, gradient and Hessian, laid end to end."""
     sums = np.zeros(1 + weights.size + weights.size**2)
-    for batch in batches:
-        labels, *features = (column.to_numpy() for column in batch.columns)
-        sums += _batch_sums(weights, labels, np.stack([*features, np.ones(batch.num_rows)]))
-    yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums})
+    for labels, terms in map(_labels_and_terms, batches):
+        sums += _batch_sums(weights, labels, terms)
+    yield _as_batch(sums)
+
+
+def task_losses(trials: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce such rows to their loss alone, under each of several sets of weights."""
+    losses = np.zeros(len(trials))
+    for labels, terms in map(_labels_and_terms, batches):
+        for number, weights in enumerate(trials):
+            scores = weights @ terms
+            losses[number] += (np.logaddexp.reduce(scores) - scores[labels, np.arange(len(labels))]).sum()
+    yield _as_batch(losses)
+
+
+def _labels_and_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    labels, *features = (column.to_numpy() for column in batch.columns)
+    return labels.astype(np.int64), np.stack([*features, np.ones(batch.num_rows)])
+
+
+def _as_batch(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums})
 
 
 def _batch_sums(weights: np.ndarray, labels: np.ndarray, terms: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ catalog. Worse, a few amounts in the wrong unit stall it percents above the mini
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,8 @@ cloudpickle.register_pickle_by_value(log_loss)
 
 # The fit has converged once a further step promises less than this share of the objective.
 TOLERANCE = 1e-10
+# The shares of an overshooting step that one pass tries together.
+STEP_SHARES = 0.5 ** np.arange(1, 21)
 
 
 def fit_logistic(train: DataFrame, classes: int, penalty: float, max_iterations: int) -> np.ndarray:
@@ -38,16 +41,28 @@ def fit_logistic(train: DataFrame, classes: int, penalty: float, max_iterations:
             best, weights, step = objective, weights - step, _newton_step(gradient, hessian)
             promised_gain = np.vdot(gradient, step) / 2
         else:
-            step, promised_gain = step / 2, promised_gain / 2
+            share = _best_share(train, weights, step, penalty)
+            step, promised_gain = share * step, share * promised_gain
         if promised_gain <= TOLERANCE * best:
             return weights
     raise TrainingError(f"the fit did not converge within {max_iterations} iterations")
 
 
+def _summed(train: DataFrame, reduce_task: Callable) -> np.ndarray:
+    parts = train.mapInArrow(reduce_task, log_loss.SCHEMA)
+    return parts.groupBy("place").sum("value").toArrow().sort_by("place").column(1).to_numpy()
+
+
+def _best_share(train: DataFrame, weights: np.ndarray, step: np.ndarray, penalty: float) -> float:
+    """Which of `STEP_SHARES` gives the lowest objective, from one pass without derivatives."""
+    trials = weights - STEP_SHARES[:, None, None] * step
+    losses = _summed(train, partial(log_loss.task_losses, trials))
+    return STEP_SHARES[np.argsort(losses + penalty * (trials[..., :-1] ** 2).sum(axis=(1, 2)) / 2)[0]]
+
+
 def _evaluate(train: DataFrame, weights: np.ndarray, penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
     """The objective at `weights` with its gradient and Hessian. Only their sums leave the tasks."""
-    parts = train.mapInArrow(partial(log_loss.task_sums, weights), log_loss.SCHEMA)
-    sums = parts.groupBy("place").sum("value").toArrow().sort_by("place").column(1).to_numpy()
+    sums = _summed(train, partial(log_loss.task_sums, weights))
     (loss,), gradient, hessian = np.split(sums, [1, 1 + weights.size])
 
     strength = np.full_like(weights, penalty)
