@@ -38,10 +38,10 @@ def predict_languages(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 
 
-def deduplicate_lines(spark: SparkSession, source: str, *, min_lines: int = 3) -> DataFrame:
-    """Give every document's text without the runs of lines that already occur earlier in the corpus."""
+def deduplicate_lines(spark: SparkSession, source: str, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Give every document's text without the long runs of lines that already occur earlier in the corpus."""
     docs = FolderStore(spark, source)["documents"].select("doc_id", "text")
-    return remove_repeated_lines(docs, min_lines).select("doc_id", "text", "n_removed_lines")
+    return remove_repeated_lines(docs, min_lines, min_words=min_words).select("doc_id", "text", "n_removed_lines")
 
 
 def group_near_duplicates(spark: SparkSession, source: str, *, threshold: float = 0.8) -> DataFrame:

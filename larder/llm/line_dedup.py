@@ -1,9 +1,14 @@
 """Removing repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken, 2003), in Spark SQL functions only.
 
-Short groups of consecutive lines are hashed, and the least hash of every window of groups is a fingerprint. Two
-equal runs of `min_lines` lines are thus sure to share one. The positions of shared fingerprints are joined, and each is
-extended backwards and forwards to every run of `min_lines` lines around it. Positions are never compared in pairs: the
-extended runs are grouped, and all but the earliest of a group go. Overlapping runs add up to the whole repeat.
+A run is long if it has `min_lines` lines or `min_words` words; in prose, a single line can be a whole passage. Two
+equal long runs are sure to share a fingerprint, the least hash of a window that lies inside both:
+
+- for `min_lines` lines, the window holds the hashes of their grams, which are short groups of consecutive lines;
+- for fewer, it holds the hashes of as many single lines as it takes to reach `min_words`.
+
+The positions of shared fingerprints are joined, and each is extended backwards and forwards to the long runs through
+it. Positions are never compared in pairs: the extended runs are grouped, and all but the earliest of a group go.
+Overlapping runs add up to the whole repeat.
 """
 
 from __future__ import annotations
@@ -24,23 +29,26 @@ from larder.llm.corpus import (
 )
 from larder.sources.scratch import Workspace
 
+MIN_LINES, MIN_WORDS = 3, 50
 _LINE_PADDING = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int | None = None) -> DataFrame:
-    """Delete every run of at least `min_lines` lines that already occurs earlier in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int | None = None, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete every run of lines that already occurs earlier, if it has at least `min_lines` lines or `min_words` words.
 
     Returns `docs` with the remaining `text`, `removed_spans` (ranges [`start`, `stop`) of line numbers from 0) and
-    `n_removed_lines`; these replace columns of the same names. `gram_lines` is the number of lines behind one
-    fingerprint, by default half a run. It changes the cost, never the result.
+    `n_removed_lines`; these replace columns of the same names. `gram_lines` is the number of lines in a gram, by
+    default half of `min_lines`. It changes the cost, never the result.
 
     "Earlier" goes by `doc_id`, null last, and then by line, so a run can also repeat within a document. Different
     texts under one id are ordered by their hash. Rows that agree in id and text are one document and get the same
-    result. Lines are compared without outer spaces, tabs and carriage returns. Blank lines are skipped in the
-    comparison and go only from inside a run. Null and empty texts stay as they are, texts of any length are read
-    whole, and an empty table stays empty.
+    result. Spaces, tabs and carriage returns separate words, and lines are compared without the outer ones. Blank
+    lines are skipped in the comparison and go only from inside a run. Null and empty texts stay as they are, texts of
+    any length are read whole, and an empty table stays empty.
     """
-    attached = attach(docs, repeated_line_runs(docs, min_lines, gram_lines))
+    attached = attach(docs, repeated_line_runs(docs, min_lines, gram_lines, min_words))
     lines_if_cut = F.when(F.col("spans").isNotNull(), F.split("row.text", "\n"))
     attached = attached.select("row", "spans", computed_once(lines_if_cut).alias("lines"))
     kept = F.transform(gaps(F.col("spans"), F.size("lines")), lambda gap: F.slice("lines", gap["first"], gap["length"]))
@@ -49,17 +57,20 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int |
     return unwrap(attached, text=text, removed_spans=spans, n_removed_lines=covered(spans))
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int | None = None) -> DataFrame:
+def repeated_line_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int | None = None, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The key of every document that repeats earlier runs of lines, with the line ranges as `spans`."""
     gram_lines = (min_lines + 1) // 2 if gram_lines is None else gram_lines
-    if not 1 <= gram_lines <= min_lines:
-        raise ValueError("gram_lines must lie between 1 and min_lines")
+    if not 1 <= gram_lines <= min_lines or min_words < 1:
+        raise ValueError("gram_lines must lie between 1 and min_lines, and min_words must be positive")
     with Workspace() as work:
-        positions = work.stage(winnow(docs, min_lines, gram_lines), "fingerprints")
+        positions = work.stage(winnow(docs, min_lines, gram_lines, min_words), "fingerprints")
         counts = positions.groupBy("fingerprint").count()
         shared = work.stage(counts.where(F.col("count") > 1).select("fingerprint"), "shared")
         matches = positions.join(shared, "fingerprint", "left_semi")
-        runs = work.stage(matches.select(*KEY, F.inline(_extensions(F.col("around"), min_lines))), "runs")
+        runs = work.stage(matches.select(*KEY, F.inline(_extensions(min_lines, min_words))), "runs")
+        work.release(positions, shared)
 
         place = F.struct(*KEY, "start")
         extremes = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
@@ -68,44 +79,82 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int | No
         return work.keep(merge_spans(later), "line_runs")
 
 
-def winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """One row per selected position: the key, the `fingerprint`, and the lines that a run `around` it can reach."""
+def winnow(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per selected position: the key, the `fingerprint`, whether it `is_gram` or a single line, the lines
+    that a run `around` it can reach, and where among them it is `at`."""
+    hashes = F.transform(_starts("lines", gram_lines), lambda at: _hash(F.slice("lines", at, gram_lines)))
+    grams = _filled_lines(docs, min_words).select("*", computed_once(hashes).alias("grams"))
     window = min_lines - gram_lines + 1
-    numbered = F.transform(
-        F.split("text", "\n"),
-        lambda line, at: F.struct(at.alias("number"), F.xxhash64(F.btrim(line, F.lit(_LINE_PADDING))).alias("hash")),
+
+    def least_gram(start: Column) -> Column:
+        return _place_of_least(F.slice("grams", start, window), start)
+
+    def least_line(start: Column) -> Column:
+        enough = F.filter(_lengths(1, min_lines), lambda length: _words(F.slice("lines", start, length)) >= min_words)
+        return _place_of_least(F.slice("lines", start, F.get(enough, 0))["hash"], start)
+
+    minima = {
+        True: F.transform(_starts("grams", window), least_gram),
+        False: F.transform(_starts("lines", 1), least_line),
+    }
+    kinds = (F.struct(F.lit(kind).alias("is_gram"), F.array_distinct(at).alias("at")) for kind, at in minima.items())
+    picks = grams.select(*KEY, "lines", F.inline(F.array(*kinds))).withColumn("at", F.explode("at")).dropna(subset="at")
+
+    at, size = F.col("at"), F.when(F.col("is_gram"), gram_lines).otherwise(1)
+    longest = F.when(F.col("is_gram"), min_lines).otherwise(min_lines - 1)
+    first = F.greatest(at + size - longest, F.lit(1))
+    return picks.select(
+        *KEY,
+        _hash(F.slice("lines", at, size)).alias("fingerprint"),
+        "is_gram",
+        F.slice("lines", first, at + longest - first).alias("around"),
+        (at - first + 1).alias("at"),
     )
-    filled = F.filter(numbered, lambda line: line["hash"] != F.xxhash64(F.lit("")))
-    lines = keyed_texts(docs).select(*KEY, computed_once(filled).alias("lines")).where(F.size("lines") >= min_lines)
 
-    hashes = F.transform(_starts("lines", gram_lines), lambda at: F.xxhash64(F.slice("lines", at, gram_lines)["hash"]))
-    grams = lines.select("*", computed_once(hashes).alias("grams"))
 
-    def least_from(start: Column) -> Column:
-        in_window = F.slice("grams", start, window)
-        return (start - 1 + F.array_position(in_window, F.array_min(in_window))).cast("int")
+def _filled_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """The key and the non-blank `lines` of each row: their `number`, `hash`, and `words` counted up to `min_words`."""
+
+    def describe(line: Column, number: Column) -> Column:
+        words = F.size(F.split(line, f"[{_LINE_PADDING}]+", min_words)).alias("words")
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words))
 
-    minima = F.array_distinct(F.transform(_starts("grams", window), least_from))
-    picks = grams.select("*", F.explode(minima).alias("at"))
-    first = F.greatest(F.col("at") - (window - 1), F.lit(1))
-    around = F.slice("lines", first, F.col("at") + min_lines - first)
-    return picks.select(*KEY, F.element_at("grams", F.col("at")).alias("fingerprint"), around.alias("around"))
+    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_LINE_PADDING)))
+    return keyed_texts(docs).select(*KEY, computed_once(F.array_compact(F.transform(bare, describe))).alias("lines"))
 
 
 def _starts(values: Column | str, length: int) -> Column:
-    """Where a slice of this length can start in an array that has room for one."""
-    return F.sequence(F.lit(1), F.size(values) - (length - 1))
+    """Where a slice of this length can start in an array; null if it has no room for one."""
+    return F.when(F.size(values) >= length, F.sequence(F.lit(1), F.size(values) - (length - 1)))
+
+
+def _lengths(least: int, beyond: int) -> Column:
+    return F.lit(list(range(least, beyond))).cast("array<int>")
+
+
+def _place_of_least(window: Column, start: Column) -> Column:
+    return (start - 1 + F.array_position(window, F.array_min(window))).cast("int")
+
+
+def _hash(lines: Column) -> Column:
+    return F.xxhash64(lines["hash"])
+
+
+def _words(lines: Column) -> Column:
+    return F.aggregate(lines["words"], F.lit(0), lambda total, words: total + words)
+
 
+def _extensions(min_lines: int, min_words: int) -> Column:
+    """Every long run that a fingerprint stands for, from those that end with it to those that it starts."""
 
-def _extensions(around: Column, min_lines: int) -> Column:
-    """Every run of `min_lines` lines through a fingerprint, from the one that ends with it to the one it starts."""
+    def runs_of(length: Column) -> Column:
+        starts = F.sequence(F.greatest(F.col("at") - length + 1, F.lit(1)), F.col("at"))
+        return F.transform(starts, lambda start: F.slice("around", start, length))
 
-    def run_from(start: Column) -> Column:
-        return F.struct(
-            F.col("fingerprint"),
-            F.xxhash64(F.slice(around, start, min_lines)["hash"]).alias("run"),
-            F.element_at(around, start)["number"].alias("start"),
-            (F.element_at(around, start + (min_lines - 1))["number"] + 1).alias("stop"),
-        )
+    def describe(run: Column) -> Column:
+        start, stop = run[0]["number"], F.element_at(run, -1)["number"] + 1
+        return F.struct("fingerprint", _hash(run).alias("run"), start.alias("start"), stop.alias("stop"))
 
-    return F.transform(_starts(around, min_lines), run_from)
+    lengths = F.when(F.col("is_gram"), _lengths(min_lines, min_lines + 1)).otherwise(_lengths(1, min_lines))
+    runs = F.flatten(F.transform(lengths, runs_of))
+    return F.transform(F.filter(runs, lambda run: (F.size(run) == min_lines) | (_words(run) >= min_words)), describe)
