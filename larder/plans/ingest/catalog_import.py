@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.errors import LayoutError
 from larder.functions.sql import identifier
 from larder.layout import DEFAULT_LANGUAGE, STANDARD_LAYOUT, Kind, Layout, require_columns
 from larder.operators.normalize import clean_value, normalize_tables, number_dump
@@ -34,10 +35,11 @@ def import_tables(
     def finish(name: str, table: DataFrame) -> DataFrame:
         rules = [(layout.kind(column).value, clean_value(column, layout)) for column in layout.tables[name]]
         recipe = repr((version, rules, layout.tidy_tags))
-        if not (resume and store.is_sealed(name, recipe) and store.is_imported(name)):
-            store.import_table(name, table, version)
-            store.seal(name, recipe)
-        return store[name]
+        if resume and store.is_sealed(name, recipe) and store.is_imported(name):
+            return store[name]
+        stored = store.import_table(name, table, version)
+        store.seal(name, recipe)
+        return stored
 
     numbered = _store_numbered(spark, source, target, layout, version, resume)
     return map_tables(spark, normalize_tables(numbered, layout), finish)

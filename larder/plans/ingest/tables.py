@@ -9,7 +9,7 @@ from larder.operators.cleaning import clean_columns, explode_tags
 from larder.operators.normalize import build_table, normalize_tables, number_dump
 from larder.operators.reshape import stack_columns, stack_tables
 from larder.plans.ingest.catalog_import import NUMBERED_TABLE
-from larder.sources.dump import DumpSource, open_dump_as_stored
+from larder.sources.dump import DumpSource, dump_version, open_dump_as_stored
 from larder.sources.scratch import stage
 from larder.sources.stores import Target, open_target
 
@@ -20,12 +20,14 @@ RETAIL_LAYOUT = "retail code labels_tags stores no_nutrition_data"
 def load_tables(spark: SparkSession, source: DumpSource, target: Target, layout: Layout) -> dict[str, DataFrame]:
     """Write the layout's tables in place of earlier versions, and return them.
 
-    Unlike a full import, this reads only the dump columns that the tables and their ids depend on.
+    Unlike a full import, this reads only the dump columns that the tables and their ids depend on. Tables that the
+    target folder holds from another dump cannot be opened together with the new ones.
     """
+    version = dump_version(spark, source)
     numbered = number_dump(open_dump_as_stored(spark, source), layout.columns)
     if len(layout.tables) > 1:
         numbered = stage(numbered, NUMBERED_TABLE)
-    return open_target(spark, target).replace_tables(normalize_tables(numbered, layout))
+    return open_target(spark, target).import_tables(normalize_tables(numbered, layout), version)
 
 
 def _load_standard_table(spark: SparkSession, source: DumpSource, target: Target, name: str) -> DataFrame:
@@ -70,9 +72,9 @@ def load_nutritional_values(spark: SparkSession, source: DumpSource, target: Tar
 
 def load_score_tables(spark: SparkSession, source: DumpSource, target: Target = None) -> DataFrame:
     """Write the tables of processing, environmental and nutrition scores. Returns their columns side by side."""
-    layout = STANDARD_LAYOUT.only(*SCORE_TABLES)
+    layout, version = STANDARD_LAYOUT.only(*SCORE_TABLES), dump_version(spark, source)
     numbered = stage(number_dump(open_dump_as_stored(spark, source), layout.columns), NUMBERED_TABLE)
-    open_target(spark, target).replace_tables(normalize_tables(numbered, layout))
+    open_target(spark, target).import_tables(normalize_tables(numbered, layout), version)
     return build_table(numbered, layout.columns, layout)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,8 @@ def merge_dump_tags(
             for name, new_rows in normalize_tables(refreshed, layout).items()
         }
         others = {"product_infos": products.drop("action"), SET_ASIDE_TABLE: rows.where(~has_barcode())}
-        written = store.replace_tables(merged | others)
+        # The ids are those of no single dump, so the merged tables go only with each other.
+        written = store.import_tables(merged | others, uuid.uuid4().hex)
     filled = stack_tables({name: _filled_cells(written[name]) for name in merged})
     return filled.select("table_name", "id", "column_name", "text_value", "number_value")
 

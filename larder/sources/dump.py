@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.errors import MissingTableError
 from larder.sources import filesystem
@@ -52,9 +51,10 @@ def open_dump_lines(spark: SparkSession, source: DumpSource) -> DataFrame:
 
 
 def dump_version(spark: SparkSession, source: DumpSource) -> str:
-    """A text that changes whenever the dump's files do. A DataFrame counts as new every time."""
+    """A text that changes whenever the dump's files do. A DataFrame is scanned for a checksum of its rows."""
     if isinstance(source, DataFrame):
-        return uuid.uuid4().hex
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+        return repr((source.columns, *source.agg(F.count("*"), checksum).first()))
     return repr(filesystem.listing(spark, _locate(spark, source, DUMP_TABLE)))
 
 

@@ -44,6 +44,14 @@ class TableStore(Mapping[str, DataFrame]):
         """Store several tables side by side, and return the stored tables once every write has ended."""
         return map_tables(self.spark, tables, self.replace_table)
 
+    def import_table(self, name: str, df: DataFrame, dump_version: str) -> DataFrame:
+        """`replace_table` for a table whose ids come from that version of a dump, which a store may keep track of."""
+        return self.replace_table(name, df)
+
+    def import_tables(self, tables: Catalog, dump_version: str) -> dict[str, DataFrame]:
+        """`import_table` for several tables side by side."""
+        return map_tables(self.spark, tables, lambda name, df: self.import_table(name, df, dump_version))
+
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
@@ -51,8 +59,8 @@ class TableStore(Mapping[str, DataFrame]):
 class FolderStore(TableStore):
     """Tables kept as `<root>/<name>.parquet`, each a file or a folder of files.
 
-    An import records under `<root>/_imports` which dump each table's ids come from. One store never opens two tables
-    whose records differ. Tables without a record go with any other.
+    Imports, loads and merges record under `<root>/_imports` which dump each table's ids come from. One store never
+    opens two tables whose records differ. Tables without a record go with any other.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,14 +89,15 @@ class FolderStore(TableStore):
         return self._opened[name]
 
     def replace_table(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name))
-        self._opened[name] = self.spark.read.schema(df.schema).parquet(self.path(name))
+        self._opened[name] = self._write(name, df)
         return self._opened[name]
 
     def import_table(self, name: str, df: DataFrame, dump_version: str) -> DataFrame:
-        """`replace_table` for a table whose ids come from that version of a dump. Until it ends, none can open it."""
+        """Replace the table and record its dump. Until that is done none can open it, and then it is checked anew."""
+        self._opened.pop(name, None)
+        self._dump_versions.pop(name, None)
         filesystem.write_note(self.spark, self._record_path(name), "")
-        table = self.replace_table(name, df)
+        table = self._write(name, df)
         filesystem.write_note(self.spark, self._record_path(name), hashlib.sha256(dump_version.encode()).hexdigest())
         return table
 
@@ -96,6 +105,10 @@ class FolderStore(TableStore):
         """Whether the last `import_table` of this table ran to its end."""
         return bool(filesystem.read_note(self.spark, self._record_path(name)))
 
+    def _write(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
     def _record_path(self, name: str) -> str:
         return f"{self.root}/_imports/{name}"
 
