@@ -1,16 +1,18 @@
 WITH lines AS (
   SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
   FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
-triples AS (
-  SELECT doc_id, list(number) OVER three AS numbers, list(bare) OVER three AS texts
+pairs AS (
+  SELECT doc_id, list(number) OVER two AS numbers, list(bare) OVER two AS texts
   FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines) WHERE bare <> ''
-  WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+  WINDOW two AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)),
 runs AS (
   SELECT doc_id, numbers[1] AS first, numbers[size] AS last, texts[:size] AS run
-  FROM (SELECT *, generate_subscripts(texts, 1) AS size FROM triples)),
+  FROM (SELECT *, generate_subscripts(texts, 1) AS size FROM pairs)),
 later AS (
-  SELECT * FROM runs WHERE len(run) = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^ \t\r]+')) >= 50
-  QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1),
+  SELECT * FROM runs
+  QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1
+    AND (len(run) = 2 OR len(regexp_extract_all(array_to_string(run, ' '), '[^ \t\r]+')) >= 50
+      OR count(*) OVER (PARTITION BY run) >= 10)),
 removed AS (SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number, true AS is_removed FROM later)
 SELECT doc_id,
   CASE WHEN count(line) > 0

@@ -9,7 +9,7 @@ from larder.llm.decontamination import flag_contamination
 from larder.llm.html_extraction import extract_main_text
 from larder.llm.jaccard_join import near_duplicate_classes
 from larder.llm.language_id import fit_language_identifier, identify_languages
-from larder.llm.line_dedup import remove_repeated_lines
+from larder.llm.line_dedup import MIN_COPIES, MIN_LINES, MIN_WORDS, remove_repeated_lines
 from larder.llm.minhash import Similarity
 from larder.llm.packing import pack_documents
 from larder.llm.substring_dedup import remove_repeated_substrings
@@ -38,10 +38,18 @@ def predict_languages(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 
 
-def deduplicate_lines(spark: SparkSession, source: str, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """Give every document's text without the long runs of lines that already occur earlier in the corpus."""
+def deduplicate_lines(
+    spark: SparkSession,
+    source: str,
+    *,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_copies: int = MIN_COPIES,
+) -> DataFrame:
+    """Give every document's text without the runs of lines and the frequent lines that already occur earlier."""
     docs = FolderStore(spark, source)["documents"].select("doc_id", "text")
-    return remove_repeated_lines(docs, min_lines, min_words=min_words).select("doc_id", "text", "n_removed_lines")
+    cut = remove_repeated_lines(docs, min_lines, min_words=min_words, min_copies=min_copies)
+    return cut.select("doc_id", "text", "n_removed_lines")
 
 
 def group_near_duplicates(spark: SparkSession, source: str, *, threshold: float = 0.8) -> DataFrame:

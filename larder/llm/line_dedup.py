@@ -9,6 +9,9 @@ equal long runs are sure to share a fingerprint, the least hash of a window that
 The positions of shared fingerprints are joined, and each is extended backwards and forwards to the long runs through
 it. Positions are never compared in pairs: the extended runs are grouped, and all but the earliest of a group go.
 Overlapping runs add up to the whole repeat.
+
+A short line on its own can repeat by chance, so it takes `min_copies` occurrences to show that it is boilerplate.
+Winnowing can skip such a line, and so every line is counted for this.
 """
 
 from __future__ import annotations
@@ -29,15 +32,22 @@ from larder.llm.corpus import (
 )
 from larder.sources.scratch import Workspace
 
-MIN_LINES, MIN_WORDS = 3, 50
+MIN_LINES, MIN_WORDS, MIN_COPIES = 2, 50, 10
 _LINE_PADDING = " \t\r"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int | None = None, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    gram_lines: int | None = None,
+    min_words: int = MIN_WORDS,
+    min_copies: int | None = MIN_COPIES,
 ) -> DataFrame:
     """Delete every run of lines that already occurs earlier, if it has at least `min_lines` lines or `min_words` words.
 
+    A line of any length that occurs at least `min_copies` times in the corpus is boilerplate, and goes wherever it
+    already occurs earlier. With None, lines go only as part of a long run.
+
     Returns `docs` with the remaining `text`, `removed_spans` (ranges [`start`, `stop`) of line numbers from 0) and
     `n_removed_lines`; these replace columns of the same names. `gram_lines` is the number of lines in a gram, by
     default half of `min_lines`. It changes the cost, never the result.
@@ -48,7 +58,7 @@ def remove_repeated_lines(
     lines are skipped in the comparison and go only from inside a run. Null and empty texts stay as they are, texts of
     any length are read whole, and an empty table stays empty.
     """
-    attached = attach(docs, repeated_line_runs(docs, min_lines, gram_lines, min_words))
+    attached = attach(docs, repeated_line_runs(docs, min_lines, gram_lines, min_words, min_copies))
     lines_if_cut = F.when(F.col("spans").isNotNull(), F.split("row.text", "\n"))
     attached = attached.select("row", "spans", computed_once(lines_if_cut).alias("lines"))
     kept = F.transform(gaps(F.col("spans"), F.size("lines")), lambda gap: F.slice("lines", gap["first"], gap["length"]))
@@ -58,9 +68,13 @@ def remove_repeated_lines(
 
 
 def repeated_line_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int | None = None, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    gram_lines: int | None = None,
+    min_words: int = MIN_WORDS,
+    min_copies: int | None = MIN_COPIES,
 ) -> DataFrame:
-    """The key of every document that repeats earlier runs of lines, with the line ranges as `spans`."""
+    """The key of every document that repeats earlier runs of lines or boilerplate, with the line ranges as `spans`."""
     gram_lines = (min_lines + 1) // 2 if gram_lines is None else gram_lines
     if not 1 <= gram_lines <= min_lines or min_words < 1:
         raise ValueError("gram_lines must lie between 1 and min_lines, and min_words must be positive")
@@ -76,7 +90,22 @@ def repeated_line_runs(
         extremes = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
         repeated = work.stage(extremes.where(F.col("earliest") != F.col("latest")).drop("latest"), "repeated")
         later = runs.join(repeated, ["fingerprint", "run"]).where(place != F.col("earliest"))
-        return work.keep(merge_spans(later), "line_runs")
+        spans = later.select(*KEY, "start", "stop")
+        if min_copies is not None:
+            spans = spans.unionByName(_later_boilerplate(docs, min_copies, work))
+        return work.keep(merge_spans(spans), "line_runs")
+
+
+def _later_boilerplate(docs: DataFrame, min_copies: int, work: Workspace) -> DataFrame:
+    """The key and range [`start`, `stop`) of all but the earliest copy of each line that occurs `min_copies` times."""
+    place = F.struct(*KEY, "number")
+    lines = _filled_lines(docs, min_words=1).select(*KEY, F.inline("lines")).drop("words")
+    # A document that was delivered more than once counts once.
+    lines = work.stage(lines.distinct(), "lines")
+    counts = lines.groupBy("hash").agg(F.count("*").alias("copies"), F.min(place).alias("earliest"))
+    frequent = work.stage(counts.where(F.col("copies") >= min_copies).drop("copies"), "frequent")
+    later = lines.join(frequent, "hash").where(place != F.col("earliest"))
+    return later.select(*KEY, F.col("number").alias("start"), (F.col("number") + 1).alias("stop"))
 
 
 def winnow(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int = MIN_WORDS) -> DataFrame:
