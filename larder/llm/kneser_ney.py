@@ -96,11 +96,12 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(keys[places] == wanted, values[places], default)
 
 
-def estimate_models(counts: DataFrame, order: int, max_entries: int) -> dict[str, CharacterModel]:
+def estimate_models(counts: DataFrame, order: int, max_entries: int | None) -> dict[str, CharacterModel]:
     """One model per `lang` from rows of `lang`, a `gram` of `order` characters, and its occurrences `n`.
 
-    Every count enters the estimates. If the models would hold more than `max_entries` n-grams in all, each language
-    keeps its most frequent ones within an equal share, and the rest fall back on shorter n-grams.
+    Every count enters the estimates, and without `max_entries` every n-gram is kept. If the models would hold more
+    than that in all, each language keeps its most frequent ones within its share, and the rest fall back on shorter
+    n-grams. What a small language leaves of an equal share goes to the larger ones.
     """
     with Workspace() as work:
         entries = work.stage(_adjusted_counts(counts, order), "ngrams")
@@ -135,17 +136,27 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     return adjusted.withColumns({"length": F.length("gram"), "context_total": F.sum("count").over(context)})
 
 
-def _estimation_rules(summary: list[Row], max_entries: int) -> list[tuple[str, int, float, int]]:
+def _estimation_rules(summary: list[Row], max_entries: int | None) -> list[tuple[str, int, float, int]]:
     """Per language and length, the discount and the lowest frequency band that fits into the model."""
     band_sizes, once, twice = defaultdict(Counter), Counter(), Counter()
     for row in summary:
         band_sizes[row.lang][row.band] += row.size
         once[row.lang, row.length] += row.seen_1
         twice[row.lang, row.length] += row.seen_2
-    rules = []
+    least_bands, rules = _least_bands(band_sizes, max_entries), []
     for (lang, length), singles in once.items():
-        bands, sizes = zip(*sorted(band_sizes[lang].items(), reverse=True))
-        n_fitting = int(np.searchsorted(np.cumsum(sizes), max_entries // len(band_sizes), "right"))
         discount = float(np.clip((singles + 1) / (singles + 2 * twice[lang, length] + 2), *_DISCOUNT_RANGE))
-        rules.append((lang, length, discount, bands[n_fitting - 1] if n_fitting else bands[0] + 1))
+        rules.append((lang, length, discount, least_bands[lang]))
     return rules
+
+
+def _least_bands(band_sizes: dict[str, Counter], max_entries: int | None) -> dict[str, int]:
+    """The lowest band that each language keeps. From the smallest up, each may fill an equal share of the room left."""
+    totals = {lang: sizes.total() for lang, sizes in band_sizes.items()}
+    room, least = sum(totals.values()) if max_entries is None else max_entries, {}
+    for lang in sorted(totals, key=lambda lang: (totals[lang], lang)):
+        bands, sizes = zip(*sorted(band_sizes[lang].items(), reverse=True))
+        n_fitting = int(np.searchsorted(np.cumsum(sizes), room // (len(totals) - len(least)), "right"))
+        least[lang] = bands[n_fitting - 1] if n_fitting else bands[0] + 1
+        room -= sum(sizes[:n_fitting])
+    return least

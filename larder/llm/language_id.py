@@ -83,13 +83,14 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 4, false_rejection_rate: float = 0.001, max_entries: int = 1_000_000
+    docs: DataFrame, order: int = 4, false_rejection_rate: float = 0.001, max_entries: int | None = None
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row with a non-null `lang`. No other column is read.
 
     About `false_rejection_rate` of texts like these will be rejected, but never one within `MIN_MARGIN`.
-    `max_entries` bounds the n-grams in all models together, and so the size of what is broadcast, at up to 32 bytes
-    each. Repeated rows each count. Without any labelled text the identifier knows no language.
+    The models hold every n-gram seen, and are collected and broadcast at up to 32 bytes each. Where that is too much,
+    `max_entries` prunes them to so many n-grams in all, which changes the scores. Repeated rows each count. Without any
+    labelled text the identifier knows no language.
     """
     if order < 2 or not 0 < false_rejection_rate < 0.5:
         raise ValueError("order must be at least 2, and false_rejection_rate between 0 and 0.5")
