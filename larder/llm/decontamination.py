@@ -10,6 +10,7 @@ The corpus's seeds are never shuffled. The benchmark's are broadcast in blocks o
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -29,30 +30,48 @@ def _ones(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
 
 
+def _require_lossless(masks: tuple[str, ...], window: int, substitutions: int) -> None:
+    placed = [{shift + one for one in _ones(mask)} for mask in masks for shift in range(window - len(mask) + 1)]
+    for replaced in combinations(range(window), substitutions):
+        if not any(ones.isdisjoint(replaced) for ones in placed):
+            raise ValueError(f"the masks would miss a passage of {window} words with substitutions at {replaced}")
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """What counts as a leak: `window` consecutive words of an item, of which at most `substitutions` were replaced.
 
-    An item with fewer words must occur whole and unchanged, and one with under `min_words` is no evidence at all.
+    An item with fewer words must occur whole. From `short_window` words on, one of them may be replaced, unless
+    `substitutions` is 0; `short_masks` find these. An item with under `min_words` can occur by chance, and is counted
+    in a warning instead of being searched. With a `min_words` of 1, every item is searched.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: tuple[str, ...] = ("1111101", "1011000111")
+    short_window: int = 8
+    short_masks: tuple[str, ...] = ("1111101", "110111")
 
     def __post_init__(self) -> None:
-        if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
+        masks = (*self.masks, *self.short_masks)
+        if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in masks):
             raise ValueError("a mask is made of 0 and 1, and starts and ends with 1")
-        if not min(map(len, self.masks)) <= self.min_words <= self.window:
-            raise ValueError("min_words must lie between the shortest mask and the window")
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(self._fits(mask, set(replaced)) for mask in self.masks):
-                raise ValueError(f"the masks would miss a passage with substitutions at {replaced}")
+        if not 1 <= self.min_words <= self.window or self.short_window < 1:
+            raise ValueError("min_words must lie between 1 and the window, and short_window must be positive")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        _require_lossless(self.short_masks, self.short_window, self.short_substitutions)
+
+    @property
+    def short_substitutions(self) -> int:
+        """How many words may be replaced in an item that reaches `short_window` but not `window`."""
+        return min(self.substitutions, 1)
 
-    def _fits(self, mask: str, replaced: set[int]) -> bool:
-        shifts = range(self.window - len(mask) + 1)
-        return any(replaced.isdisjoint(shift + offset for offset in _ones(mask)) for shift in shifts)
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks that are lossless for an item of this length."""
+        if n_words >= self.window:
+            return self.masks
+        return self.short_masks if n_words >= self.short_window else ("1" * n_words,)
 
 
 DEFAULT_RULE = OverlapRule()
@@ -79,14 +98,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, seeds_per_block: int = SEEDS_PER_BLOCK
 ) -> DataFrame:
-    """Every verified window: the document's key, the `item_id`, and the document's words [`start`, `stop`)."""
+    """Every verified window: the document's key, the `item_id`, and the document's words [`start`, `stop`).
+
+    A warning tells how many items were too short to be searched, if any.
+    """
     with Workspace() as work:
         items = benchmark.select("item_id", "text").distinct()
-        item_seeds = work.stage(_seeds(items, ["item_id"], rule).withColumnRenamed("place", "in_item"), "seeds")
+        sizes = dict(items.groupBy(_window_size(F.size(_words()), rule)).count().collect())
+        if n_short := sum(count for size, count in sizes.items() if 0 < size < rule.min_words):
+            warnings.warn(f"benchmark items not searched, having under {rule.min_words} words: {n_short}", stacklevel=2)
+        # Every mask costs a seed per word of the corpus, so only those that some item needs are used.
+        searched = [size for size in sizes if size >= rule.min_words] or [rule.window]
+        masks = sorted({mask for size in searched for mask in rule.masks_for(size)})
+        item_seeds = work.stage(_item_seeds(items, masks, rule), "seeds")
         n_blocks = max(1, math.ceil(item_seeds.count() / seeds_per_block))
         block = F.pmod(F.xxhash64("item_id", "seed", "in_item"), F.lit(n_blocks))
-        doc_seeds = _seeds(keyed_texts(docs), KEY, rule)
-        windows = F.inline(_verified_windows(F.col("place"), F.col("in_item"), rule))
+        doc_seeds = _seeds(keyed_texts(docs), KEY, masks, rule)
+        windows = F.inline(_verified_windows(F.col("place"), F.col("in_item"), masks, rule))
         found = []
         for number in range(n_blocks):
             hits = doc_seeds.join(F.broadcast(item_seeds.where(block == number)), "seed")
@@ -99,28 +127,47 @@ def _leaked_spans(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> D
         return work.keep(merge_spans(find_overlaps(docs, benchmark, rule)), "leaks")
 
 
-def _seeds(texts: DataFrame, keys: list[str], rule: OverlapRule) -> DataFrame:
-    """One row per word and mask: the `seed`, and its `place` (`position`, `n_words`, and the words `around` it)."""
-    hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+
+
+def _window_size(n_words: Column, rule: OverlapRule) -> Column:
+    return F.least(n_words, F.lit(rule.window))
+
+
+def _item_seeds(items: DataFrame, masks: list[str], rule: OverlapRule) -> DataFrame:
+    """The seeds of each item under those of `masks` that its length calls for, with their place `in_item`."""
+    size, is_needed = _window_size(F.col("place.n_words"), rule), F.lit(False)
+    for number, mask in enumerate(masks):
+        served = [n_words for n_words in range(1, rule.window + 1) if mask in rule.masks_for(n_words)]
+        is_needed |= (F.col("mask") == number) & size.isin(served)
+    seeds = _seeds(items, ["item_id"], masks, rule).where(is_needed)
+    return seeds.select("item_id", "seed", F.col("place").alias("in_item"))
+
+
+def _seeds(texts: DataFrame, keys: list[str], masks: list[str], rule: OverlapRule) -> DataFrame:
+    """One row per word and `mask` number: the `seed`, and its `place` (`position`, `n_words`, the words `around`)."""
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
     worded = texts.select(*keys, computed_once(hashes).alias("words")).where(F.size("words") >= rule.min_words)
-    starts = F.sequence(F.lit(0), F.size("words") - min(map(len, rule.masks)))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - min(map(len, masks)), F.lit(0)))
     placed = worded.select("*", F.explode(starts).alias("position"))
 
     position = F.col("position")
-    seeds = (F.xxhash64(F.lit(mask), *(F.get("words", position + one) for one in _ones(mask))) for mask in rule.masks)
+    seeds = (F.xxhash64(F.lit(mask), *(F.get("words", position + one) for one in _ones(mask))) for mask in masks)
     around = F.slice("words", _first_around(position, rule) + 1, 2 * rule.window - 1)
     place = F.struct(position, F.size("words").alias("n_words"), around.alias("around"))
-    return placed.select(*keys, F.explode(F.array(*seeds)).alias("seed"), place.alias("place"))
+    return placed.select(*keys, F.posexplode(F.array(*seeds)).alias("mask", "seed"), place.alias("place"))
 
 
 def _first_around(position: Column, rule: OverlapRule) -> Column:
     return F.greatest(position - (rule.window - 1), F.lit(0))
 
 
-def _verified_windows(in_doc: Column, in_item: Column, rule: OverlapRule) -> Column:
+def _verified_windows(in_doc: Column, in_item: Column, masks: list[str], rule: OverlapRule) -> Column:
     """The windows over a hit that lie inside both texts and differ in few enough words."""
-    size = F.least(in_item["n_words"], F.lit(rule.window))
-    allowed = F.when(size == rule.window, rule.substitutions).otherwise(0)
+    size = _window_size(in_item["n_words"], rule)
+    allowed_if_short = F.when(size >= rule.short_window, rule.short_substitutions).otherwise(0)
+    allowed = F.when(size == rule.window, rule.substitutions).otherwise(allowed_if_short)
 
     def is_inside(place: Column, back: Column) -> Column:
         return (place["position"] - back).between(0, place["n_words"] - size)
@@ -136,5 +183,5 @@ def _verified_windows(in_doc: Column, in_item: Column, rule: OverlapRule) -> Col
     def window(back: Column) -> Column:
         return F.struct((in_doc["position"] - back).alias("start"), (in_doc["position"] - back + size).alias("stop"))
 
-    steps_back = F.lit(list(range(rule.window - min(map(len, rule.masks)) + 1)))
+    steps_back = F.lit(list(range(rule.window - min(map(len, masks)) + 1)))
     return F.transform(F.filter(steps_back, is_overlap), window)
