@@ -15,9 +15,18 @@ from larder.sources.stores import Catalog
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
+def join_large(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the catalog, by sorting and merging, so that neither is ever broadcast.
+
+    Left to itself, Spark judges a table by its compressed files. Ids and grades take about two bytes a row there, so
+    millions of them pass for a small table, and then fill hundreds of megabytes of memory in a single process.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def recompose(frames: Iterable[DataFrame], key: str = "id") -> DataFrame:
     """Every combination of one row from each frame with the same key, which appears once."""
-    return reduce(lambda joined, frame: joined.join(frame, key), frames)
+    return reduce(lambda joined, frame: join_large(joined, frame, key), frames)
 
 
 class SharedJoins(ChainMap):

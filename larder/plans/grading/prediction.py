@@ -22,7 +22,7 @@ from larder.models.features import (
 )
 from larder.models.grade_model import PREDICTION, GradeModel, fit_grade_model
 from larder.models.metrics import classification_report
-from larder.operators.joins import without_known
+from larder.operators.joins import join_large, without_known
 from larder.operators.normalize import build_table, clean_rows, number_dump
 from larder.sources.dump import DumpSource, dump_beside, open_dump_as_stored
 from larder.sources.literals import literal_table
@@ -173,10 +173,9 @@ def complete_grade_table(
     catalog = open_catalog(spark, source)
     _, predicted = fit_and_predict(_staged_products(spark, catalog, features, "id"), features)
     origin = F.when(~is_unlabelled(), "given").when(F.col(PREDICTION).isNotNull(), "predicted").otherwise("missing")
-    completed = (
-        catalog["nutritional_infos"]
-        .join(predicted.select("id", PREDICTION), "id", "left")
-        .select("id", LABEL, origin.alias("grade_source"), F.coalesce(LABEL, PREDICTION).alias("final_grade"))
+    grades = join_large(catalog["nutritional_infos"], predicted.select("id", PREDICTION), "id", "left")
+    completed = grades.select(
+        "id", LABEL, origin.alias("grade_source"), F.coalesce(LABEL, PREDICTION).alias("final_grade")
     )
     return open_target(spark, target).replace_table(COMPLETED_TABLE, completed)
 
