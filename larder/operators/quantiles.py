@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.joins import join_large
 from larder.operators.reshape import stack_columns
 
 MEDIAN = {"median": 0.5}
@@ -43,7 +44,7 @@ def describe_values(cells: DataFrame, keys: Sequence[str], quantiles: Mapping[st
     holds_a_position = " OR ".join(f"(below < ceil({at}) AND floor({at}) <= through)" for at in positions.values())
     wanted_bands = _describe_bands(histogram).where(f"known_count = 0 OR {holds_a_position}").drop("through")
 
-    values = histogram.join(wanted_bands, ["band", "key"]).selectExpr(
+    values = join_large(histogram, wanted_bands, ["band", "key"]).selectExpr(
         "*", f"below + {_running_total('if(value IS NULL, 0, count)', 'band, key', 'value')} AS through"
     )
     return (
