@@ -74,7 +74,7 @@ def without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 
     The distinct keys are stored first, since adaptive execution splits a hot key only in a join of two plain inputs.
     """
-    return rows.join(stage(known.select(key).distinct(), "known_keys"), key, "left_anti")
+    return join_large(rows, stage(known.select(key).distinct(), "known_keys"), key, "left_anti")
 
 
 class Lookup:
