@@ -1,25 +1,33 @@
 """Exact nearest neighbours in a few dimensions, by branch and bound over ever finer grids.
 
-A query is paired with grid cells, not with candidates. Any point of a cell bounds its answer from above, and the box
-around a cell's points bounds that cell from below, so each round leaves only the few cells that can hold the answer.
-Cells are split until they hold few points, and only then are distances to single candidates taken.
+A pool's candidates are cut into cells until each fits a task. A query first visits one cell, its home, and what it
+finds there bounds its answer from above. The box around a cell's points bounds that cell from below, so few queries
+have to visit another. Queries meet single candidates only inside a task: such pairs are never shuffled or stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from operator import add
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators import cell_search
+from larder.operators.joins import join_large
 from larder.operators.reshape import union_all
 from larder.sources.scratch import Workspace
 
+# Tasks receive this helper's code with their work, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(cell_search)
+
 # Each round cuts a cell into this many parts along every axis.
 SPLITS = 4
-POINTS_PER_CELL = 256
+# One search holds at most this many points, and about this many queries.
+POINTS_PER_CELL = 20_000
+QUERIES_PER_SEARCH = 20_000
 # Cells are now narrower than the precision of a double.
 MAX_DEPTH = 28
 
@@ -39,45 +47,117 @@ def nearest_neighbours(
     Candidates within `tolerance` of the least distance tie, and the lowest id wins.
     """
 
-    def cell(depth: int) -> Column:
-        steps = (F.floor(F.col(axis) / extent * float(SPLITS**depth)) if depth else F.lit(0) for axis in axes)
-        return F.array(*steps).cast("array<bigint>")
+    def located(table: DataFrame) -> DataFrame:
+        return table.select("id", *pool, *(F.col(axis).cast("double") for axis in axes)).dropna(subset=list(axes))
 
-    def length(offsets: Iterable[Column]) -> Column:
-        return F.sqrt(reduce(add, (offset * offset for offset in offsets)))
+    with Workspace() as work:
+        points = located(candidates).groupBy(*pool, *axes).agg(F.min("id").alias("id"))
+        grid = _Grid(points, pool, axes, extent, points_per_cell, work)
+        homes = grid.homes(located(queries))
+        met = grid.search(homes, tolerance)
+        if grid.levels:
+            reaches = met.groupBy("id").agg((F.min("distance") + tolerance).alias("reach"))
+            met = met.union(grid.search(grid.others_in_reach(homes, reaches, tolerance), tolerance))
+
+        tied = met.withColumn("least", F.min("distance").over(Window.partitionBy("id")))
+        tied = tied.where(F.col("distance") <= F.col("least") + tolerance)
+        choice = F.min("neighbour_id").alias("neighbour_id"), F.min_by("distance", "neighbour_id").alias("distance")
+        return work.keep(tied.groupBy("id").agg(*choice), "neighbours")
 
-    def distance_to(point: str) -> Column:
-        return length(F.col(f"query.{axis}") - F.col(f"{point}.{axis}") for axis in axes)
 
-    def outside_box(axis: str) -> Column:
-        at = F.col(f"query.{axis}")
-        return F.greatest(F.col(f"low.{axis}") - at, at - F.col(f"high.{axis}"), F.lit(0.0))
+class _Grid:
+    """The points of each pool in cells of bounded size. A `cell` is its depth, followed by its step along each axis.
 
-    def corner(extreme) -> Column:
-        return F.struct(*(extreme(axis).alias(axis) for axis in axes))
+    Attributes:
+        roots: The one `cell` of depth 0 of each pool, and whether it `is_small` enough to stay whole.
+        levels: For each depth, the cells that had to be cut, each with the array of its `parts`.
+        points: Each point with the small `cell` that holds it.
+    """
 
-    per_query = Window.partitionBy("id")
-    summary = F.count("*").alias("size"), corner(F.min).alias("low"), corner(F.max).alias("high")
-    with Workspace() as work:
-        points = work.stage(candidates.groupBy(*pool, *axes).agg(F.min("id").alias("neighbour_id")), "points")
-        open_cells, met = queries.select("id", *pool, F.struct(*axes).alias("query"), cell(0).alias("parent")), []
+    def __init__(
+        self, points: DataFrame, pool: Sequence[str], axes: Sequence[str], extent: float, limit: int, work: Workspace
+    ):
+        self.pool, self.key, self.axes, self.extent, self.work = list(pool), [*pool, "cell"], axes, extent, work
+
+        def corner(extreme) -> Column:
+            return F.struct(*(extreme(axis).alias(axis) for axis in axes))
+
+        summary = corner(F.min).alias("low"), corner(F.max).alias("high"), F.min(F.struct(*axes)).alias("sample")
+        parts = F.collect_list(F.struct("cell", "is_small", "low", "high", "sample")).alias("parts")
+        self.levels, placed = [], []
         for depth in range(MAX_DEPTH + 1):
-            cells = points.groupBy(*pool, cell(max(depth - 1, 0)).alias("parent"), cell(depth).alias("cell"))
-            cells = work.stage(cells.agg(*summary, F.min(F.struct(*axes)).alias("sample")), "cells")
-            reach = F.min(distance_to("sample")).over(per_query) + tolerance
-            near = open_cells.join(cells, [*pool, "parent"]).withColumn("reach", reach)
-            near = near.where(length(map(outside_box, axes)) <= F.col("reach"))
-            is_small = (F.col("size") <= points_per_cell) | F.lit(depth == MAX_DEPTH)
-            near = work.stage(near.select("id", *pool, "query", "cell", is_small.alias("is_small")), "near_cells")
-
-            located = points.select(*pool, cell(depth).alias("cell"), "neighbour_id", F.struct(*axes).alias("point"))
-            met.append(near.where("is_small").join(located, [*pool, "cell"]))
-            open_cells = near.where("NOT is_small").select("id", *pool, "query", F.col("cell").alias("parent"))
-            if open_cells.isEmpty():
+            points = work.stage(points, "points").withColumn("cell", self._cell(depth))
+            is_small = (F.count("*") <= limit) | F.lit(depth == MAX_DEPTH)
+            cells = points.groupBy(*self.key, self._cell(max(depth - 1, 0)).alias("parent"))
+            cells = cells.agg(is_small.alias("is_small"), *summary)
+            if depth:
+                cells = work.stage(cells, "cells")
+                self.levels.append(work.stage(cells.groupBy(*pool, F.col("parent").alias("cell")).agg(parts), "parts"))
+            else:
+                cells = self.roots = work.stage(cells.select(*self.key, "is_small"), "cells")
+            crowded = cells.where("NOT is_small").select(*self.key)
+            placed.append(points.join(crowded, self.key, "left_anti"))
+            if crowded.isEmpty():
                 break
-
-        pairs = union_all(met).select("id", "neighbour_id", distance_to("point").alias("distance"))
-        tied = pairs.withColumn("least", F.min("distance").over(per_query))
-        tied = tied.where(F.col("distance") <= F.col("least") + tolerance)
-        choice = F.min("neighbour_id").alias("neighbour_id"), F.min_by("distance", "neighbour_id").alias("distance")
-        return work.keep(tied.groupBy("id").agg(*choice), "neighbours")
+            points = points.join(crowded, self.key, "left_semi").drop("cell")
+        self.points = union_all(placed)
+
+    def homes(self, queries: DataFrame) -> DataFrame:
+        """Each query with the one small `cell` that it reaches by always entering the nearest part."""
+        gaps = F.transform("parts", lambda part: F.struct(self._gap(part).alias("gap"), part.alias("part")))
+        rooted = queries.join(self.roots, self.pool)
+        return self._descend(rooted, lambda cut: cut.withColumn("part", F.array_min(gaps)["part"]))
+
+    def others_in_reach(self, homes: DataFrame, reaches: DataFrame, tolerance: float) -> DataFrame:
+        """Each query with every small `cell` besides its home that can hold a point within its `reach`."""
+
+        def to_sample(part: Column) -> Column:
+            return _length(F.col(axis) - part["sample"][axis] for axis in self.axes)
+
+        def enter(cut: DataFrame) -> DataFrame:
+            reach = F.least("reach", F.array_min(F.transform("parts", to_sample)) + tolerance)
+            entered = cut.withColumn("reach", reach).withColumn("part", F.explode("parts"))
+            return entered.where(self._gap(F.col("part")) <= F.col("reach"))
+
+        in_cut_pools = homes.where(F.col("cell") != self._cell(0)).withColumnRenamed("cell", "home")
+        rooted = join_large(in_cut_pools, reaches, "id").withColumns({"cell": self._cell(0), "is_small": F.lit(False)})
+        return self._descend(self.work.stage(rooted, "reaches"), enter).where("cell <> home")
+
+    def search(self, visits: DataFrame, tolerance: float) -> DataFrame:
+        """The `contenders` of each query in each `cell` that it visits. A much visited cell is searched in slices."""
+        loads = visits.groupBy(*self.key).agg(F.ceil(F.count("*") / QUERIES_PER_SEARCH).alias("slices"))
+        loads = self.work.stage(loads.withColumn("cell_no", F.monotonically_increasing_id()), "loads")
+
+        def sliced(table: DataFrame, slice_of_row: str):
+            rows = table.join(loads, self.key).withColumn("slice", F.expr(slice_of_row))
+            return rows.select(F.col("cell_no").alias("cell"), "slice", "id", *self.axes).groupBy("cell", "slice")
+
+        asking = sliced(visits, "pmod(xxhash64(id), slices)")
+        offered = sliced(self.points, "explode(sequence(0L, slices - 1))")
+        ids = (table.schema["id"].dataType.simpleString() for table in (visits, self.points))
+        schema = "id {}, neighbour_id {}, distance double".format(*ids)
+        met = asking.cogroup(offered).applyInArrow(partial(cell_search.contenders, self.axes, tolerance), schema)
+        return self.work.stage(met, "contenders")
+
+    def _descend(self, visits: DataFrame, enter: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lead queries from their roots down to small cells. `enter` picks each `part` to go on with from `parts`."""
+        arrived = [visits.where("is_small")]
+        for level in self.levels:
+            entered = enter(visits.where("NOT is_small").join(level, self.key))
+            entered = entered.withColumns({name: F.col("part")[name] for name in ("cell", "is_small")})
+            visits = self.work.stage(entered.select(visits.columns), "visits")
+            arrived.append(visits.where("is_small"))
+        return union_all(arrived)
+
+    def _cell(self, depth: int) -> Column:
+        steps = (F.floor(F.col(axis) / self.extent * float(SPLITS**depth)) for axis in self.axes if depth)
+        return F.array(F.lit(depth), *steps).cast("array<bigint>")
+
+    def _gap(self, part: Column) -> Column:
+        """How far a query lies outside the box around a part's points."""
+        low, high = part["low"], part["high"]
+        return _length(F.greatest(low[axis] - F.col(axis), F.col(axis) - high[axis], F.lit(0.0)) for axis in self.axes)
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(add, (offset * offset for offset in offsets)))

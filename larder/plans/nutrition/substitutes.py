@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.models.features import GRADES, LABEL, is_labelled
 from larder.nutrients import MACRONUTRIENTS
-from larder.operators.joins import held_tags, join_products
+from larder.operators.joins import held_tags, join_large, join_products
 from larder.operators.nearest import nearest_neighbours
 from larder.sources.scratch import Workspace
 from larder.sources.stores import CatalogSource, open_catalog
@@ -32,7 +32,7 @@ def healthier_substitutes(
     graded = join_products(catalog, "nutritional_infos", "nutritional_values").where(is_labelled()).where(possible)
     with Workspace() as work:
         products = work.stage(graded.select("id", F.col(LABEL).alias("grade"), *nutrients), "products")
-        members = work.stage(held_tags(catalog["categories"], "category").join(products, "id"), "members")
+        members = work.stage(join_large(held_tags(catalog["categories"], "category"), products, "id"), "members")
         categories = members.groupBy("category").agg(F.count("*").alias("size"), F.min("grade").alias("best"))
         improvable = members.join(work.stage(categories, "categories"), "category").where("best < grade")
         narrowest = F.min(F.struct("size", "category"))["category"].alias("category")
@@ -44,6 +44,6 @@ def healthier_substitutes(
         offers = offers.join(work.stage(seekers.select(*pool).distinct(), "pools"), pool, "left_semi")
         found = nearest_neighbours(seekers, offers, pool, nutrients, MAX_GRAMS, DISTANCE_TOLERANCE)
         substitutes = products.selectExpr("id AS neighbour_id", "grade AS substitute_grade")
-        advice = seekers.join(found, "id").join(substitutes, "neighbour_id")
+        advice = join_large(join_large(seekers, found, "id"), substitutes, "neighbour_id")
         columns = "id", f"grade AS {LABEL}", "category", "neighbour_id AS substitute_id", "substitute_grade", "distance"
         return work.keep(advice.selectExpr(*columns), "substitutes")
