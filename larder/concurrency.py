@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Every action under way holds threads, plans and task code in the process that submits it.
 MAX_CONCURRENT_ACTIONS = 8
 
+# How many of those actions the current thread may have under way.
+_allowance = ContextVar("allowance", default=MAX_CONCURRENT_ACTIONS)
+
 Result = TypeVar("Result")
 
 
@@ -18,8 +23,11 @@ def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str],
     """Call `action` for every name and return the results by name.
 
     The call returns, or raises the first failure, only once every action has ended. The actions inherit the
-    caller's job group and tags, so cancelling the caller cancels them too.
+    caller's job group and tags, so cancelling the caller cancels them too. Actions that call `for_each` themselves
+    divide the caller's allowance among them, so at most `MAX_CONCURRENT_ACTIONS` run at once however calls are nested.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    names, allowance = list(names), _allowance.get()
+    threads = max(1, min(allowance, len(names)))
+    with ThreadPoolExecutor(threads, initializer=_allowance.set, initargs=(allowance // threads,)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
     return {name: future.result() for name, future in futures.items()}

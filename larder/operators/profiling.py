@@ -70,8 +70,11 @@ def _several_rows(numbered: DataFrame, lists: Mapping[str, Sequence[str]], layou
 
 
 def row_counts(tables: Catalog) -> DataFrame:
-    """The `row_count` of each `table_name`."""
-    return stack_tables({name: df.selectExpr("count(*) AS row_count") for name, df in tables.items()})
+    """The `row_count` of each `table_name`, counted a few tables at a time. One plan would start all counts at once."""
+    if not tables:
+        raise ValueError("there is nothing to combine")
+    spark = next(iter(tables.values())).sparkSession
+    return summarise_tables(spark, tables, lambda table: table.selectExpr("count(*) AS row_count"))
 
 
 def id_statistics(table: DataFrame) -> DataFrame:
